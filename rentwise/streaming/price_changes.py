@@ -1,0 +1,182 @@
+"""Streaming price-change detection with per-listing state and three-month retention.
+
+State per listing id holds the position, price and month of its last
+processed observation and a buffer of observations not yet released. Rows may
+arrive late by up to the watermark delay, so an observation is only compared
+with its predecessor once the watermark has passed it; until then no earlier
+row of the same id can still arrive. This places late rows by event time, not
+arrival, and makes the output independent of micro-batch boundaries.
+Positions at or before the last processed one are ignored, which drops
+redeliveries and replays after a restart.
+
+An id's state is removed once the watermark enters the third month after its
+last observation's month: no later row could produce a change against it.
+Only the id, position, price and (for update messages) the row's JSON are
+kept in state; the comparison itself is plain Python per id, called by
+Spark once per key and micro-batch through ``applyInPandasWithState``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+# Task code of this module is shipped by value, so executors need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RETENTION_MONTHS = 3
+
+STATE_SCHEMA = (
+    "has_last boolean, last_ts long, last_part int, last_off long, last_price double, "
+    "last_month int, pend_ts array<long>, pend_part array<int>, pend_off array<long>, "
+    "pend_price array<double>, pend_value array<string>"
+)
+OUTPUT_SCHEMA = (
+    "id string, ts_us long, partition int, offset long, price double, previous_price double, "
+    "prev_month int, value string"
+)
+_OUT_COLS = ["id", "ts_us", "partition", "offset", "price", "previous_price", "prev_month", "value"]
+
+
+def month_index(c):
+    """Months since year 0 of a date column: year * 12 + month - 1."""
+    return (F.year(c) * 12 + F.month(c) - 1).cast("int")
+
+
+def _month_of_micros(ts_us: int) -> int:
+    d = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=ts_us)
+    return d.year * 12 + d.month - 1
+
+
+def _month_start_ms(index: int) -> int:
+    d = dt.datetime(index // 12, index % 12 + 1, 1, tzinfo=dt.timezone.utc)
+    return int(d.timestamp() * 1000)
+
+
+def _same(a, b) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    return a == b
+
+
+def _opt(x):
+    return None if x is None or (isinstance(x, float) and pd.isna(x)) else x
+
+
+def change_step(
+    retention_months: int = RETENTION_MONTHS,
+):
+    """The per-id state function for ``applyInPandasWithState``."""
+
+    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (id_,) = key
+        if state.exists:
+            (has_last, last_ts, last_part, last_off, last_price, last_month,
+             p_ts, p_part, p_off, p_price, p_val) = state.get
+            pend = [
+                (int(t), int(pa), int(o), _opt(pr), v)
+                for t, pa, o, pr, v in zip(p_ts, p_part, p_off, p_price, p_val)
+            ]
+        else:
+            has_last, last_ts, last_part, last_off, last_price, last_month = (
+                False, None, None, None, None, None,
+            )
+            pend = []
+        seen = {(t, pa, o) for t, pa, o, _, _ in pend}
+        for pdf in pdfs:
+            cols = (pdf["ts_us"], pdf["partition"], pdf["offset"], pdf["price"], pdf["value"], pdf["valid"])
+            for t, pa, o, pr, v, ok in zip(*cols):
+                if not ok:
+                    continue  # malformed messages and heartbeats only move event time
+                pos = (int(t), int(pa), int(o))
+                if has_last and pos <= (last_ts, last_part, last_off):
+                    continue
+                if pos in seen:
+                    continue
+                seen.add(pos)
+                pend.append((*pos, _opt(None if pd.isna(pr) else float(pr)), v))
+        wm_ms = state.getCurrentWatermarkMs()
+        pend.sort(key=lambda p: p[:3])
+        out = []
+        rest = []
+        for t, pa, o, pr, v in pend:
+            if t >= wm_ms * 1000:
+                rest.append((t, pa, o, pr, v))
+                continue
+            m = _month_of_micros(t)
+            if has_last and not _same(pr, last_price) and last_month >= m - (retention_months - 1):
+                out.append((id_, t, pa, o, pr, last_price, last_month, v))
+            has_last, last_ts, last_part, last_off, last_price, last_month = True, t, pa, o, pr, m
+
+        def save(buffer):
+            state.update(
+                (has_last, last_ts, last_part, last_off, last_price, last_month,
+                 [p[0] for p in buffer], [p[1] for p in buffer], [p[2] for p in buffer],
+                 [p[3] for p in buffer], [p[4] for p in buffer])
+            )
+
+        if rest:
+            save(rest)
+            state.setTimeoutTimestamp(max(rest[0][0] // 1000, wm_ms))
+        elif has_last:
+            expire_ms = _month_start_ms(last_month + retention_months)
+            if expire_ms <= wm_ms:
+                state.remove()
+            else:
+                save([])
+                state.setTimeoutTimestamp(expire_ms)
+        elif state.exists:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=_OUT_COLS)
+
+    return step
+
+
+def stream_price_changes(obs: DataFrame, retention_months: int = RETENTION_MONTHS) -> DataFrame:
+    """Price changes of a watermarked stream of decoded messages.
+
+    ``obs`` needs ``valid``, ``id``, ``observed_at`` (carrying the watermark),
+    ``partition``, ``offset``, ``price`` and ``value`` (the listing's JSON, or
+    null when not needed). Rows with ``valid`` false are skipped by the state
+    function rather than filtered, so that they still advance event time.
+    """
+    rows = obs.select(
+        "id",
+        F.unix_micros("observed_at").alias("ts_us"),
+        "partition",
+        "offset",
+        "price",
+        "value",
+        F.coalesce(F.col("valid"), F.lit(False)).alias("valid"),
+        "observed_at",
+    )
+    changes = rows.groupBy("id").applyInPandasWithState(
+        change_step(retention_months),
+        OUTPUT_SCHEMA,
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    pm = F.col("prev_month")
+    prev_month = F.make_date(F.floor(pm / 12).cast("int"), (pm % 12 + 1).cast("int"), F.lit(1))
+    return changes.select(
+        "id",
+        F.timestamp_micros("ts_us").alias("observed_at"),
+        "partition",
+        "offset",
+        "price",
+        "previous_price",
+        prev_month.alias("previous_month"),
+        F.concat((pm % 12).cast("string"), F.lit("-"), F.col("id")).alias("update_key"),
+        "value",
+    )
