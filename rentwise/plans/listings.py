@@ -311,3 +311,60 @@ def listing_json_of_ad(ad: Column) -> Column:
         ad["id"], ad["title"], a["price"], a["location"], ad["description"], ad["url"],
         ad["date"], a["furnished"], a["petsallowed"],
     )
+
+
+# Reference SQL (DuckDB) over the stored tables, registered as views by name.
+FLAT_LISTINGS_SQL = """
+SELECT p.poll_id, CAST(g.i - 1 AS INTEGER) AS position, p.polled_at,
+       p.ads[g.i].id AS id, p.ads[g.i].title AS title, p.ads[g.i].description AS description,
+       p.ads[g.i].url AS url, p.ads[g.i].attributes.location AS location, p.ads[g.i].date AS date,
+       p.ads[g.i].attributes.price AS price, p.ads[g.i].attributes.furnished AS furnished,
+       p.ads[g.i].attributes.petsallowed AS petsallowed,
+       p.ads[g.i].location_id AS location_id, p.ads[g.i].category_id AS category_id
+FROM search_pages p, generate_series(1, coalesce(len(p.ads), 0)) AS g(i)
+"""
+
+SEARCH_LISTINGS_SQL = f"""
+SELECT * FROM ({FLAT_LISTINGS_SQL}) f
+WHERE location_id = {SEARCH_LOCATION} AND category_id = {SEARCH_CATEGORY}
+"""
+
+REGION_LISTINGS_SQL = f"""
+WITH RECURSIVE locs(location_id) AS (
+  SELECT location_id FROM ad_locations WHERE location_id = {REGION_LOCATION}
+  UNION
+  SELECT l.location_id FROM ad_locations l JOIN locs ON l.parent_id = locs.location_id
+), cats(category_id) AS (
+  SELECT category_id FROM ad_categories WHERE category_id = {REGION_CATEGORY}
+  UNION
+  SELECT c.category_id FROM ad_categories c JOIN cats ON c.parent_id = cats.category_id
+)
+SELECT * FROM ({FLAT_LISTINGS_SQL}) f
+WHERE location_id IN (SELECT location_id FROM locs) AND category_id IN (SELECT category_id FROM cats)
+"""
+
+NEWEST_LISTINGS_SQL = f"""
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY polled_at DESC, poll_id DESC, position ASC) AS rn
+    FROM ({FLAT_LISTINGS_SQL}) f) r
+  WHERE rn = 1
+)
+SELECT CAST(row_number() OVER (ORDER BY date DESC NULLS LAST, id ASC NULLS LAST) AS INTEGER) AS rank,
+       id, title, price, date, polled_at
+FROM cur ORDER BY date DESC NULLS LAST, id ASC NULLS LAST LIMIT 20
+"""
+
+STATE_KEYS_SQL = """
+SELECT state_key,
+       TRY_CAST(split_part(state_key, '-', 1) AS INTEGER) AS month0,
+       CASE WHEN strpos(state_key, '-') > 0 THEN substr(state_key, strpos(state_key, '-') + 1) END AS id,
+       coalesce(
+         CASE WHEN strpos(state_key, '-') > 0 THEN substr(state_key, strpos(state_key, '-') + 1) END = id
+         AND TRY_CAST(split_part(state_key, '-', 1) AS INTEGER) = month(month) - 1, false) AS consistent
+FROM listing_state
+"""
+
+EXPIRED_STATE_SQL = """
+SELECT * FROM listing_state WHERE month >= DATE '2023-12-01'
+"""
