@@ -10,13 +10,15 @@ round is two map-side-combined passes:
    queried just below and just above the target's position, which brackets the
    target between two data values;
 2. the values under the bracket are counted, and the values inside it are
-   grouped by value and fetched only if there are at most ``max_collect``
-   distinct ones; the exact order statistic is then read off on the driver.
+   grouped by value; the smallest ``max_collect`` distinct values with their
+   counts (a distributed top-k) come to the driver, where the exact order
+   statistic is read off if it is among them.
 
-If the bracket holds too many distinct values it becomes the new range and the
-round repeats; each round shrinks the range by roughly the sketch accuracy, so
-even very large columns finish in a few rounds. Nothing unbounded reaches the
-driver.
+Otherwise the bracket, with its lower end moved past the values just seen,
+becomes the new range and the round repeats. The sketch shrinks the range by
+roughly its accuracy per round and the top-k step always consumes values, so
+the search ends even when large runs of equal values defeat the sketch.
+Nothing unbounded reaches the driver.
 
 Positions are 1-based over the non-null, non-NaN values sorted ascending; the
 q-quantile is the value at position ``ceil(q * n)``. Infinities are ordinary
@@ -54,14 +56,15 @@ class _Search:
     m: int  # values inside [lo, hi]
     lo: float | None = None  # None: unbounded
     hi: float | None = None
-    below: int = 0  # values under lo
+    below: int = 0  # values under the range
+    lo_open: bool = False  # whether lo itself is excluded
     result: float | None = None
 
 
-def _within(v: Column, lo: float | None, hi: float | None) -> Column:
+def _within(v: Column, lo: float | None, hi: float | None, lo_open: bool = False) -> Column:
     cond = v.isNotNull()
     if lo is not None:
-        cond = cond & (v >= F.lit(lo))
+        cond = cond & ((v > F.lit(lo)) if lo_open else (v >= F.lit(lo)))
     if hi is not None:
         cond = cond & (v <= F.lit(hi))
     return cond
@@ -101,47 +104,51 @@ def exact_order_statistics(
             p_lo = max(0.0, local / s.m - slack)
             p_hi = min(1.0, local / s.m + slack)
             probs.append((p_lo, p_hi))
-            inside = F.when(_within(v, s.lo, s.hi), v)
+            inside = F.when(_within(v, s.lo, s.hi, s.lo_open), v)
             sketches.append(F.percentile_approx(inside, [p_lo, p_hi], accuracy).alias(f"b{i}"))
         brackets = df.agg(*sketches).collect()[0]
-        # Pass 2: values under each bracket, and values inside it.
+        # Pass 2: values of the current range under each bracket, and inside it.
         tallies = []
         for i, s in enumerate(active):
             v = valid_value(F.col(f"`{s.column}`"))
             b_lo, b_hi = (float(x) for x in brackets[f"b{i}"])
-            lo = s.lo if probs[i][0] == 0.0 else b_lo
-            hi = s.hi if probs[i][1] == 1.0 else b_hi
-            under = _within(v, s.lo, s.hi)
-            if lo is not None:
-                under = under & (v < F.lit(lo))
+            in_range = _within(v, s.lo, s.hi, s.lo_open)
+            if probs[i][0] > 0.0 and (s.lo is None or b_lo > s.lo):
+                tallies.append(F.count_if(in_range & (v < F.lit(b_lo))).alias(f"u{i}"))
+                s.lo, s.lo_open = b_lo, False
             else:
-                under = F.lit(False)
-            tallies.append(F.count_if(under).alias(f"u{i}"))
-            tallies.append(F.count_if(_within(v, lo, hi)).alias(f"m{i}"))
-            s.lo, s.hi = lo, hi
+                tallies.append(F.lit(0).alias(f"u{i}"))
+            if probs[i][1] < 1.0 and (s.hi is None or b_hi < s.hi):
+                s.hi = b_hi
+            tallies.append(F.count_if(_within(v, s.lo, s.hi, s.lo_open)).alias(f"m{i}"))
         row = df.agg(*tallies).collect()[0]
+        # Pass 3: the smallest distinct values of each range, bounded.
         for i, s in enumerate(active):
             s.below += int(row[f"u{i}"])
             s.m = int(row[f"m{i}"])
             v = valid_value(F.col(f"`{s.column}`"))
-            found = (
+            smallest = (
                 df.select(v.alias("v"))
-                .where(_within(F.col("v"), s.lo, s.hi))
+                .where(_within(F.col("v"), s.lo, s.hi, s.lo_open))
                 .groupBy("v")
                 .count()
-                .limit(max_collect + 1)
+                .orderBy("v")
+                .limit(max_collect)
                 .collect()
             )
-            if len(found) > max_collect:
-                continue  # too many distinct values: narrow again next round
             pos = s.below
-            for r in sorted(found, key=lambda r: r["v"]):
-                pos += r["count"]
-                if pos >= s.rank:
+            for r in smallest:
+                if pos + r["count"] >= s.rank:
                     s.result = float(r["v"])
                     break
-            if s.result is None:
+                pos += r["count"]
+            if s.result is not None:
+                continue
+            if len(smallest) < max_collect:
                 raise AssertionError(f"selection for {s.column} lost its target")
+            s.m -= pos - s.below
+            s.below = pos
+            s.lo, s.lo_open = float(smallest[-1]["v"]), True
 
 
 def _walk(values: list, ranks: Sequence[int]) -> list[float]:
