@@ -73,7 +73,11 @@ def decode_messages(envelopes: DataFrame) -> DataFrame:
     value = F.col("value")
     text = value.cast("string")
     doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    df = envelopes.withColumn("_doc", doc)
+    # The parsed document comes out of a generator: a later filter (on ``valid``
+    # above all) is then evaluated on the parsed column instead of being pushed
+    # below it with the parse inlined, which would parse each message again for
+    # every reference. Fields are derived above it, so unused ones are pruned.
+    df = envelopes.select("*", F.inline(F.array(F.struct(doc.alias("_doc")))))
     d = F.col("_doc")
     id_ = F.try_variant_get(d, "$.id", "variant")
     has_id = (

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.jsontext import fingerprint, listing_json_of
 from rentwise.functions.months import month_number0, state_key, utc_date, utc_month
+from rentwise.workspace import checkpoint_root
 
 ORDER = ("observed_at", "partition", "offset")
 RETENTION_MONTHS = 3
@@ -30,6 +31,17 @@ def _order() -> Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint folder and read it from there.
+
+    Used where a plan reads the same decoded observations in two branches:
+    the JSON is then parsed once, and the lineage is cut, so a lost executor
+    re-reads the checkpoint instead of re-decoding the topic.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def first_sightings(obs: DataFrame) -> DataFrame:
     """First observation of every (month, id), by (observed_at, partition, offset)."""
     first = (
@@ -170,14 +182,17 @@ def with_previous(
     rows = df.withColumn("_b", b)
     record = F.struct(*[F.col(c) for c in ORDER + tuple(c for c in carry if c not in ORDER)])
     within = Window.partitionBy(key, "_b").orderBy(*[F.col(c) for c in ORDER])
-    rows = rows.withColumn("_prev_in", F.lag(record).over(within))
-    last = rows.groupBy(key, "_b").agg(F.max(record).alias("_last"))
+    rows = rows.withColumn("_rec", record).withColumn("_prev_in", F.lag("_rec").over(within))
+    # The summaries come from the windowed rows, which are already partitioned
+    # by (key, bucket): the aggregate needs no shuffle and both sides of the
+    # join below share one exchange of the input.
+    last = rows.groupBy(key, "_b").agg(F.max("_rec").alias("_last"))
     across = Window.partitionBy(key).orderBy("_b")
     edges = last.select(key, "_b", F.lag("_last").over(across).alias("_prev_bucket"))
     return (
         rows.join(edges, [key, "_b"])
         .withColumn("prev", F.coalesce("_prev_in", "_prev_bucket"))
-        .drop("_b", "_prev_in", "_prev_bucket")
+        .drop("_b", "_rec", "_prev_in", "_prev_bucket")
     )
 
 
@@ -191,8 +206,14 @@ def price_changes(
 
     For one id the fingerprint changes exactly when the price changes (null
     counts as a value), so prices are compared directly and digests are only
-    computed for emitted rows. ``keep_fields`` keeps the whole listing.
+    computed for emitted rows. ``keep_fields`` keeps the whole listing. The
+    observations are materialized once because the bucketed lag reads them
+    in two branches.
     """
+    needed = ["id", *ORDER, "price", "month"]
+    if keep_fields:
+        needed += [c for c in obs.columns if c not in needed]
+    obs = materialize(obs.select(*needed))
     with_prev = with_previous(obs, "id", ["price", "month"], bucket_seconds)
     p = F.col("prev")
     emitted = with_prev.where(

@@ -202,7 +202,10 @@ def changed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lookup_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    obs = _obs(spark, tables_dir, dedupe=False)
+    # State and snapshot read the same observations: decode them once.
+    obs = T.materialize(
+        _obs(spark, tables_dir, dedupe=False).select("id", "month", *T.ORDER, "price")
+    )
     state = T.rebuild_state(obs, STATE_CUT)
     snap = T.snapshot(obs, STATE_CUT)
     return T.lookup_tracked(state, snap, "id", ["observed_at", "partition", "offset", "price"])
