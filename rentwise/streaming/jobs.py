@@ -108,14 +108,15 @@ def _start(
     fmt: str = "parquet",
     partition_by: tuple[str, ...] = (),
     name: str | None = None,
+    continuous: bool = False,
 ) -> StreamingQuery:
     w = (
         df.writeStream.format(fmt)
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
     )
+    w = w.trigger(processingTime="15 seconds") if continuous else w.trigger(availableNow=True)
     if partition_by:
         w = w.partitionBy(*partition_by)
     if name:
@@ -195,19 +196,26 @@ def run_archive(spark: SparkSession, source: TopicSource, paths: ConsumerPaths)
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(paths.out("archive")).select(*ARCHIVE_COLUMNS)
 
 
-def start_consumer(spark: SparkSession, source: TopicSource, paths: ConsumerPaths) -> list[StreamingQuery]:
-    """Start the consumer's four queries: quarantine, archive, first sightings and updates."""
+def start_consumer(
+    spark: SparkSession, source: TopicSource, paths: ConsumerPaths, continuous: bool = False
+) -> list[StreamingQuery]:
+    """Start the consumer's four queries: quarantine, archive, first sightings and updates.
+
+    Each has its own checkpoint. ``continuous`` keeps them running with a
+    15-second trigger, the producer's polling interval; otherwise they process
+    what is available and stop.
+    """
     updates = price_change_stream(source.read(spark), with_value=True).select(
         "partition", "offset", F.col("update_key").alias("key"), "value"
     )
     return [
         _start(quarantine_rows(decoded_stream(source.read(spark))), paths.out("quarantine"),
-               paths.checkpoint("quarantine")),
+               paths.checkpoint("quarantine"), continuous=continuous),
         _start(archive_rows(decoded_stream(source.read(spark))), paths.out("archive"),
-               paths.checkpoint("archive"), partition_by=("month",)),
+               paths.checkpoint("archive"), partition_by=("month",), continuous=continuous),
         _start(first_seen_stream(source.read(spark)), paths.out("first_seen"),
-               paths.checkpoint("first_seen")),
-        _start(updates, paths.out("updates"), paths.checkpoint("updates")),
+               paths.checkpoint("first_seen"), continuous=continuous),
+        _start(updates, paths.out("updates"), paths.checkpoint("updates"), continuous=continuous),
     ]
 
 
@@ -294,15 +302,14 @@ def finish_input(
     """Release rows held back for late data at the end of a bounded replay.
 
     A heartbeat past the lateness bound moves the watermark beyond every
-    message; a second one starts the micro-batch in which that watermark is in
-    force and the held-back rows are processed. ``run`` restarts the query
-    from its checkpoint each time.
+    message; a second one, read in the next micro-batch, starts the batch in
+    which that watermark is in force and the held-back rows are processed.
+    ``run`` restarts the queries from their checkpoints.
     """
     if not source.heartbeat_path:
         raise ValueError("the source has no heartbeat folder")
     at = last_event + dt.timedelta(seconds=LATENESS_SECONDS + 1)
     write_heartbeat(spark, source.heartbeat_path, at)
-    run()
     write_heartbeat(spark, source.heartbeat_path, at + dt.timedelta(seconds=1))
     return run()
 

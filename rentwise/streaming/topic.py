@@ -46,7 +46,11 @@ def read_topic(
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         df = reader.load(source)
     if heartbeat_path:
-        beats = spark.readStream.schema(TOPIC_SCHEMA).parquet(heartbeat_path)
+        # One heartbeat file per micro-batch, so that consecutive heartbeats
+        # written together still arrive in separate batches.
+        beats = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(
+            heartbeat_path
+        )
         df = df.unionByName(beats)
     return df
 
@@ -68,7 +72,7 @@ def watermarked(
 
 
 def write_heartbeat(spark: SparkSession, heartbeat_path: str, at: dt.datetime) -> None:
-    """Append one heartbeat stamped ``at`` to the heartbeat folder."""
+    """Append one heartbeat stamped ``at`` to the heartbeat folder, as one file."""
     row = [(None, None, HEARTBEAT_TOPIC, 0, 0, at, 0)]
     spark.createDataFrame(row, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(
         heartbeat_path
