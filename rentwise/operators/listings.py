@@ -50,6 +50,12 @@ def _price(doc: Column) -> Column:
     )
 
 
+def _date(doc: Column) -> Column:
+    """ISO-8601 text to timestamp; other JSON types and unreadable text give null."""
+    v = F.try_variant_get(doc, "$.date", "variant")
+    return F.when(_kind(v) == "STRING", F.try_variant_get(v, "$", "timestamp"))
+
+
 def _flag(doc: Column, name: str) -> Column:
     f = F.try_variant_get(doc, f"$.{name}", "variant")
     kind = _kind(f)
@@ -99,7 +105,7 @@ def decode_messages(envelopes: DataFrame) -> DataFrame:
         "description": _text_field(d, "description"),
         "url": _text_field(d, "url"),
         "location": _text_field(d, "location"),
-        "date": F.try_variant_get(d, "$.date", "timestamp"),
+        "date": _date(d),
         "price": _price(d),
         "furnished": _flag(d, "furnished"),
         "petsallowed": _flag(d, "petsallowed"),

@@ -30,6 +30,7 @@ RECORD_SCHEMA = "object_key string, record_no bigint, fields array<string>"
 
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(sys.maxsize)  # long comment fields are legitimate
     for batch in batches:
         keys, nos, fields = [], [], []
         for key, content in zip(batch["object_key"], batch["content"]):
