@@ -254,16 +254,17 @@ def search_in_region(
     return flat.join(locs, "location_id", "left_semi").join(cats, "category_id", "left_semi")
 
 
-def current_versions(flat: DataFrame) -> DataFrame:
+def current_versions(flat: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each id's row from its latest poll (ties: greater poll_id, then smaller position).
 
     One map-side-combined aggregate per id, so a heavily repeated ad never
-    gathers its rows in one task.
+    gathers its rows in one task. ``columns`` limits what is carried along.
     """
     order = F.struct(
         F.col("polled_at"), F.col("poll_id"), (-F.col("position")).alias("neg_position"),
     )
-    payload = F.struct(*[F.col(c) for c in flat.columns if c != "id"])
+    keep = [c for c in (columns or flat.columns) if c != "id"]
+    payload = F.struct(*[F.col(c) for c in keep])
     return (
         flat.groupBy("id")
         .agg(F.max_by(payload, order).alias("cur"))
@@ -274,7 +275,7 @@ def current_versions(flat: DataFrame) -> DataFrame:
 def newest_listings(flat: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` current versions with the latest ``date`` (ties by id; null dates last)."""
     top = (
-        current_versions(flat)
+        current_versions(flat, ["title", "price", "date", "polled_at"])
         .orderBy(F.col("date").desc_nulls_last(), F.col("id").asc_nulls_last())
         .limit(n)
     )

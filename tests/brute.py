@@ -118,3 +118,61 @@ def first_seen(obs):
         if k not in best or key < best[k][0]:
             best[k] = (key, o)
     return {(k[0], k[1], v[1]["partition"], v[1]["offset"], fingerprint(v[1]["id"], v[1]["price"])) for k, v in best.items()}
+
+
+def decode_full(value: bytes | None):
+    """(reason, all nine fields) of one message value."""
+    reason, f = decode(value)
+    if reason:
+        return reason, None
+    doc = json.loads(value.decode("utf-8"))
+
+    def text(k):
+        v = doc.get(k)
+        if v is None:
+            return None
+        return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"), sort_keys=True)
+
+    def flag(k):
+        v = doc.get(k)
+        if isinstance(v, bool):
+            return v
+        if isinstance(v, (int, float)) and v in (0, 1):
+            return bool(v)
+        return None
+
+    date = doc.get("date")
+    parsed = None
+    if isinstance(date, str):
+        try:
+            parsed = dt.datetime.fromisoformat(date.replace("Z", "+00:00"))
+        except ValueError:
+            parsed = None
+    return None, {
+        "id": f["id"], "title": text("title"), "description": text("description"), "url": text("url"),
+        "location": text("location"), "date": parsed, "price": f["price"],
+        "furnished": flag("furnished"), "petsallowed": flag("petsallowed"),
+    }
+
+
+def full_observations(tables_dir: str):
+    t = pq.read_table(f"{tables_dir}/rent_messages.parquet").to_pylist()
+    seen, out = set(), []
+    for r in t:
+        k = (r["topic"], r["partition"], r["offset"])
+        if k in seen:
+            continue
+        seen.add(k)
+        reason, f = decode_full(r["value"])
+        if reason is None:
+            out.append({**f, "observed_at": r["timestamp"], "partition": r["partition"], "offset": r["offset"]})
+    return out
+
+
+def last_by(rows, key, order):
+    best = {}
+    for r in rows:
+        k = key(r)
+        if k not in best or order(r) > order(best[k]):
+            best[k] = r
+    return best
