@@ -44,17 +44,6 @@ OUTPUT_SCHEMA = (
     "id string, ts_us long, partition int, offset long, price double, previous_price double, "
     "prev_month int, value string"
 )
-_OUT_COLS = ["id", "ts_us", "partition", "offset", "price", "previous_price", "prev_month", "value"]
-
-
-def month_index(c):
-    """Months since year 0 of a date column: year * 12 + month - 1."""
-    return (F.year(c) * 12 + F.month(c) - 1).cast("int")
-
-
-def _month_of_micros(ts_us: int) -> int:
-    d = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=ts_us)
-    return d.year * 12 + d.month - 1
 
 
 def _month_start_ms(index: int) -> int:
@@ -62,82 +51,90 @@ def _month_start_ms(index: int) -> int:
     return int(d.timestamp() * 1000)
 
 
-def _same(a, b) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    return a == b
+_POS = ["ts_us", "partition", "offset"]
+_ROW = _POS + ["price", "value"]
 
 
-def _opt(x):
-    return None if x is None or (isinstance(x, float) and pd.isna(x)) else x
+def _months(ts_us: pd.Series) -> pd.Series:
+    t = pd.to_datetime(ts_us, unit="us")
+    return (t.dt.year * 12 + t.dt.month - 1).astype("int64")
 
 
-def change_step(
-    retention_months: int = RETENTION_MONTHS,
-):
-    """The per-id state function for ``applyInPandasWithState``."""
+def change_step(retention_months: int = RETENTION_MONTHS):
+    """The per-id state function for ``applyInPandasWithState``, vectorized with pandas."""
 
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (id_,) = key
+        has_last, last = False, None
+        parts = []
         if state.exists:
             (has_last, last_ts, last_part, last_off, last_price, last_month,
              p_ts, p_part, p_off, p_price, p_val) = state.get
-            pend = [
-                (int(t), int(pa), int(o), _opt(pr), v)
-                for t, pa, o, pr, v in zip(p_ts, p_part, p_off, p_price, p_val)
-            ]
-        else:
-            has_last, last_ts, last_part, last_off, last_price, last_month = (
-                False, None, None, None, None, None,
-            )
-            pend = []
-        seen = {(t, pa, o) for t, pa, o, _, _ in pend}
+            last = (last_ts, last_part, last_off, last_price, last_month)
+            if p_ts:
+                parts.append(pd.DataFrame({"ts_us": p_ts, "partition": p_part, "offset": p_off,
+                                           "price": p_price, "value": p_val}))
         for pdf in pdfs:
-            cols = (pdf["ts_us"], pdf["partition"], pdf["offset"], pdf["price"], pdf["value"], pdf["valid"])
-            for t, pa, o, pr, v, ok in zip(*cols):
-                if not ok:
-                    continue  # malformed messages and heartbeats only move event time
-                pos = (int(t), int(pa), int(o))
-                if has_last and pos <= (last_ts, last_part, last_off):
-                    continue
-                if pos in seen:
-                    continue
-                seen.add(pos)
-                pend.append((*pos, _opt(None if pd.isna(pr) else float(pr)), v))
-        wm_ms = state.getCurrentWatermarkMs()
-        pend.sort(key=lambda p: p[:3])
-        out = []
-        rest = []
-        for t, pa, o, pr, v in pend:
-            if t >= wm_ms * 1000:
-                rest.append((t, pa, o, pr, v))
-                continue
-            m = _month_of_micros(t)
-            if has_last and not _same(pr, last_price) and last_month >= m - (retention_months - 1):
-                out.append((id_, t, pa, o, pr, last_price, last_month, v))
-            has_last, last_ts, last_part, last_off, last_price, last_month = True, t, pa, o, pr, m
-
-        def save(buffer):
-            state.update(
-                (has_last, last_ts, last_part, last_off, last_price, last_month,
-                 [p[0] for p in buffer], [p[1] for p in buffer], [p[2] for p in buffer],
-                 [p[3] for p in buffer], [p[4] for p in buffer])
-            )
-
-        if rest:
+            # Malformed messages and heartbeats only move event time.
+            parts.append(pdf.loc[pdf["valid"].astype(bool), _ROW])
+        rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=_ROW)
+        rows = rows.astype({"ts_us": "int64", "partition": "int64", "offset": "int64", "price": "float64"})
+        if has_last and len(rows):
+            lt, lp, lo = int(last[0]), int(last[1]), int(last[2])
+            ts, pa, of = rows["ts_us"], rows["partition"], rows["offset"]
+            newer = (ts > lt) | ((ts == lt) & ((pa > lp) | ((pa == lp) & (of > lo))))
+            rows = rows[newer]  # already processed: redeliveries and replays
+        rows = rows.drop_duplicates(_POS).sort_values(_POS, kind="stable").reset_index(drop=True)
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        ready = rows[rows["ts_us"] < wm_us]
+        rest = rows[rows["ts_us"] >= wm_us]
+        out = None
+        if len(ready):
+            months = _months(ready["ts_us"])
+            prev_price = ready["price"].shift(1)
+            prev_month = months.shift(1)
+            has_prev = pd.Series(True, index=ready.index)
+            first = ready.index[0]
+            has_prev[first] = has_last
+            if has_last:
+                prev_price[first] = last[3] if last[3] is not None else float("nan")
+                prev_month[first] = last[4]
+            same = (ready["price"] == prev_price) | (ready["price"].isna() & prev_price.isna())
+            emit = has_prev & ~same & (prev_month >= months - (retention_months - 1))
+            if emit.any():
+                e = ready[emit]
+                out = pd.DataFrame({
+                    "id": id_, "ts_us": e["ts_us"], "partition": e["partition"], "offset": e["offset"],
+                    "price": e["price"], "previous_price": prev_price[emit],
+                    "prev_month": prev_month[emit].astype("int64"), "value": e["value"],
+                })
+            tail = ready.iloc[-1]
+            has_last = True
+            lp_ = None if pd.isna(tail["price"]) else float(tail["price"])
+            last = (int(tail["ts_us"]), int(tail["partition"]), int(tail["offset"]), lp_, int(months.iloc[-1]))
+
+        def save(buffer: pd.DataFrame) -> None:
+            state.update((
+                has_last, *(last if last else (None,) * 5),
+                buffer["ts_us"].tolist(), buffer["partition"].tolist(), buffer["offset"].tolist(),
+                [None if pd.isna(x) else float(x) for x in buffer["price"]], buffer["value"].tolist(),
+            ))
+
+        wm_ms = wm_us // 1000
+        if len(rest):
             save(rest)
-            state.setTimeoutTimestamp(max(rest[0][0] // 1000, wm_ms))
+            state.setTimeoutTimestamp(max(int(rest["ts_us"].iloc[0]) // 1000, wm_ms))
         elif has_last:
-            expire_ms = _month_start_ms(last_month + retention_months)
+            expire_ms = _month_start_ms(last[4] + retention_months)
             if expire_ms <= wm_ms:
                 state.remove()
             else:
-                save([])
+                save(rest)
                 state.setTimeoutTimestamp(expire_ms)
         elif state.exists:
             state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=_OUT_COLS)
+        if out is not None:
+            yield out
 
     return step
 
