@@ -3,7 +3,7 @@
     python -m rentwise ratings-clean --input CSV_GLOB --output DIR [--relative-error 0] [--legacy-layout]
     python -m rentwise ratings-ingest --catalog PARQUET --downloads PARQUET --raw-zone DIR
     python -m rentwise ratings-from-downloads --catalog P --downloads P --raw-zone DIR --output DIR --reports DIR
-    python -m rentwise producer --pages PARQUET --sink DIR
+    python -m rentwise producer --pages PARQUET [--sink DIR] [--kafka SERVERS/TOPIC]
     python -m rentwise consumer --source DIR_OR_BROKERS [--format parquet|kafka] --output DIR --checkpoints DIR
     python -m rentwise price-recheck --state DIR --refreshes PARQUET --as-of ISO_TIME --state-root DIR --updates DIR
 
@@ -41,7 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     d.add_argument("--reports", required=True)
     pr = sub.add_parser("producer", help="publish search results as keyed messages")
     pr.add_argument("--pages", required=True)
-    pr.add_argument("--sink", required=True)
+    pr.add_argument("--sink", help="folder for JSON message files")
+    pr.add_argument("--kafka", help="<bootstrap servers>/<topic>")
     co = sub.add_parser("consumer", help="decode, archive, first sightings and updates")
     co.add_argument("--source", required=True)
     co.add_argument("--format", default="parquet")
@@ -49,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     co.add_argument("--output", required=True)
     co.add_argument("--checkpoints", required=True)
     co.add_argument("--continuous", action="store_true", help="keep running instead of stopping")
+    co.add_argument("--updates-kafka", help="send updates to <bootstrap servers>/<topic>")
     rc = sub.add_parser("price-recheck", help="one round of the price re-check loop")
     rc.add_argument("--state", required=True, help="state table used when the state root is empty")
     rc.add_argument("--refreshes", required=True)
@@ -83,12 +85,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "producer":
         from rentwise.plans.listings import run_producer
 
-        run_producer(spark.read.parquet(args.pages), args.sink)
+        run_producer(spark.read.parquet(args.pages), args.sink, args.kafka)
     elif args.job == "consumer":
         from rentwise.streaming import jobs
 
-        source = jobs.TopicSource(args.source, args.format)
-        paths = jobs.ConsumerPaths(args.output, args.checkpoints)
+        source = jobs.TopicSource(args.source, args.format, topic=args.topic)
+        paths = jobs.ConsumerPaths(args.output, args.checkpoints, args.updates_kafka)
         if args.continuous:
             for q in jobs.start_consumer(spark, source, paths, continuous=True):
                 q.awaitTermination()

@@ -136,11 +136,15 @@ def listing_producer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_producer(pages)
 
 
-def run_producer(pages: DataFrame, sink_path: str | None = None) -> DataFrame:
+def run_producer(
+    pages: DataFrame, sink_path: str | None = None, kafka: str | None = None
+) -> DataFrame:
     """Flatten the producer's result pages and publish one keyed message per ad.
 
     Pages of other searches are ignored. With ``sink_path`` the messages are
-    also appended as JSON files (``key``, ``value``) for a file-fed topic.
+    appended as JSON files (``key``, ``value``) for a file-fed topic; with
+    ``kafka`` (``<bootstrap servers>/<topic>``) they are sent to a Kafka topic.
+    Both can be run per poll tick (one page batch) or over many polls at once.
     """
     mine = pages.where(
         (F.col("location_id") == SEARCH_LOCATION) & (F.col("category_id") == SEARCH_CATEGORY)
@@ -148,6 +152,12 @@ def run_producer(pages: DataFrame, sink_path: str | None = None) -> DataFrame:
     messages = L.publish_messages(L.flatten_listings(mine))
     if sink_path:
         messages.write.mode("append").json(sink_path)
+    if kafka:
+        servers, topic = kafka.rsplit("/", 1)
+        (
+            messages.select("key", "value").write.format("kafka")
+            .option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+        )
     return messages
 
 

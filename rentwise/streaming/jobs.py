@@ -43,11 +43,12 @@ class TopicSource:
     fmt: str = "parquet"
     max_files_per_trigger: int | None = None
     heartbeat_path: str | None = None
+    topic: str = "rent"
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_topic(
-            spark, self.location, self.fmt, max_files_per_trigger=self.max_files_per_trigger,
-            heartbeat_path=self.heartbeat_path,
+            spark, self.location, self.fmt, topic=self.topic,
+            max_files_per_trigger=self.max_files_per_trigger, heartbeat_path=self.heartbeat_path,
         )
 
 
@@ -110,12 +111,17 @@ def _start(
     name: str | None = None,
     continuous: bool = False,
 ) -> StreamingQuery:
-    w = (
-        df.writeStream.format(fmt)
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    """Start an append-mode query writing to files at ``path``, or to Kafka.
+
+    For ``fmt='kafka'`` the ``path`` is ``<bootstrap servers>/<topic>`` and the
+    rows must carry ``key`` and ``value``.
+    """
+    w = df.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
+    if fmt == "kafka":
+        servers, topic = path.rsplit("/", 1)
+        w = w.option("kafka.bootstrap.servers", servers).option("topic", topic)
+    else:
+        w = w.option("path", path)
     w = w.trigger(processingTime="15 seconds") if continuous else w.trigger(availableNow=True)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -133,10 +139,15 @@ def _await(queries: list[StreamingQuery]) -> None:
 
 @dataclass
 class ConsumerPaths:
-    """Output and checkpoint folders of the consumer's streaming queries."""
+    """Output and checkpoint folders of the consumer's streaming queries.
+
+    ``updates_kafka`` (``<bootstrap servers>/<topic>``) sends the update
+    messages to a Kafka topic instead of Parquet files.
+    """
 
     output_root: str
     checkpoint_root: str
+    updates_kafka: str | None = None
 
     def out(self, name: str) -> str:
         return os.path.join(self.output_root, name)
@@ -215,7 +226,10 @@ def start_consumer(
                paths.checkpoint("archive"), partition_by=("month",), continuous=continuous),
         _start(first_seen_stream(source.read(spark)), paths.out("first_seen"),
                paths.checkpoint("first_seen"), continuous=continuous),
-        _start(updates, paths.out("updates"), paths.checkpoint("updates"), continuous=continuous),
+        _start(updates, paths.updates_kafka, paths.checkpoint("updates"), fmt="kafka",
+               continuous=continuous)
+        if paths.updates_kafka
+        else _start(updates, paths.out("updates"), paths.checkpoint("updates"), continuous=continuous),
     ]
 
 
