@@ -44,11 +44,13 @@ class TopicSource:
     max_files_per_trigger: int | None = None
     heartbeat_path: str | None = None
     topic: str = "rent"
+    max_offsets_per_trigger: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_topic(
             spark, self.location, self.fmt, topic=self.topic,
             max_files_per_trigger=self.max_files_per_trigger, heartbeat_path=self.heartbeat_path,
+            max_offsets_per_trigger=self.max_offsets_per_trigger,
         )
 
 

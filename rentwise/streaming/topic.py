@@ -29,17 +29,23 @@ def read_topic(
     topic: str = "rent",
     max_files_per_trigger: int | None = None,
     heartbeat_path: str | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Raw envelopes from the start of the topic, as a streaming DataFrame."""
+    """Raw envelopes from the start of the topic, as a streaming DataFrame.
+
+    ``max_files_per_trigger`` (files) and ``max_offsets_per_trigger`` (Kafka)
+    bound the size of each micro-batch.
+    """
     if fmt == "kafka":
-        df = (
+        reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", source)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
-            .load()
-            .select(*TOPIC_SCHEMA.fieldNames())
         )
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        df = reader.load().select(*TOPIC_SCHEMA.fieldNames())
     else:
         reader = spark.readStream.schema(TOPIC_SCHEMA).format(fmt)
         if max_files_per_trigger:
