@@ -177,9 +177,9 @@ def column_quartiles(
     """(rows, n, quantiles) of one column; the quantiles are None when n is 0.
 
     ``rows`` counts all rows of ``df`` and ``n`` the non-null, non-NaN values.
-    Exact quantiles first try one pass that groups the values; if the column
-    has at most ``max_collect`` distinct values those counts decide directly,
-    otherwise the sketch-bracketed selection takes over.
+    For exact quantiles, a column with few distinct values (by an approximate
+    count) is grouped by value and decided from the counts directly; otherwise
+    the sketch-bracketed selection takes over.
     """
     v = valid_value(F.col(f"`{column}`"))
     if relative_error != 0.0:
@@ -192,19 +192,25 @@ def column_quartiles(
         row = df.agg(*aggs).collect()[0]
         n = int(row["n"])
         return int(row["rows"]), n, [float(x) for x in row["q"]] if n else None
-    grouped = (
-        df.select(v.alias("v")).groupBy("v").count().limit(max_collect + 2).collect()
-    )
-    if len(grouped) <= max_collect + 1:
-        rows = sum(r["count"] for r in grouped)
-        values = [(r["v"], r["count"]) for r in grouped if r["v"] is not None]
-        n = sum(c for _, c in values)
-        if not n:
-            return rows, 0, None
-        return rows, n, _walk(values, [rank_of(p, n) for p in probabilities])
-    narrowed = df.select(F.col(f"`{column}`"))
-    row = narrowed.agg(F.count(F.lit(1)).alias("rows"), F.count(v).alias("n")).collect()[0]
+    # One pass: counts and an approximate distinct count decide the method, so
+    # a column with many distinct values never pays for a full distinct shuffle.
+    row = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(v).alias("n"),
+        F.approx_count_distinct(v, 0.05).alias("d"),
+    ).collect()[0]
     rows, n = int(row["rows"]), int(row["n"])
+    if n == 0:
+        return rows, 0, None
+    if row["d"] <= max_collect // 2:
+        grouped = (
+            df.select(v.alias("v")).where(F.col("v").isNotNull()).groupBy("v").count()
+            .limit(max_collect + 1).collect()
+        )
+        if len(grouped) <= max_collect:
+            values = [(r["v"], r["count"]) for r in grouped]
+            return rows, n, _walk(values, [rank_of(p, n) for p in probabilities])
+    narrowed = df.select(F.col(f"`{column}`"))
     targets = [(column, rank_of(p, n)) for p in probabilities]
     got = exact_order_statistics(narrowed, targets, {column: n}, max_collect=max_collect)
     return rows, n, [got[t] for t in targets]
