@@ -286,3 +286,29 @@ def recheck_rounds(
     return joined.where(F.col("old_fingerprint") != F.col("new_fingerprint")).select(
         "day", "state_key", "check_id", "old_fingerprint", "new_fingerprint", "price"
     )
+
+
+def monthly_price_history(obs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per listing and UTC month: observations, first, last, lowest and highest price, changes.
+
+    ``obs`` are distinct deliveries; ``changes`` is the output of
+    ``price_changes`` over the same observations, counted in the month of the
+    changed observation. Both sides are map-side-combined aggregates on
+    (id, month), joined on that key.
+    """
+    history = obs.groupBy("id", "month").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.min_by("price", _order()).alias("first_price"),
+        F.max_by("price", _order()).alias("last_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+    counted = (
+        changes.withColumn("month", utc_month(F.col("observed_at")))
+        .groupBy("id", "month")
+        .agg(F.count(F.lit(1)).alias("changes"))
+    )
+    return history.join(counted, ["id", "month"], "left").select(
+        "id", "month", "observations", "first_price", "last_price", "min_price", "max_price",
+        F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes"),
+    )

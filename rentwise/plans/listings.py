@@ -263,6 +263,12 @@ def publish_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.update_messages(T.price_changes(_obs(spark, tables_dir, dedupe=False), keep_fields=True))
 
 
+def listing_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price history of every listing: first, last, lowest, highest price and changes."""
+    obs = T.materialize(_obs(spark, tables_dir).select("id", "month", *T.ORDER, "price"))
+    return T.monthly_price_history(obs, T.price_changes(obs))
+
+
 def price_recheck_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily re-check rounds from the state dump to the end of the refresh log."""
     return T.recheck_rounds(

@@ -111,3 +111,24 @@ def test_publish_and_guarded(spark, sf001):
                           lambda f: (-f["polled_at"].timestamp(), -f["poll_id"], -f["position"]))
     got_g = {(r.month, r.id): (r.poll_id, r.position, r.value) for r in P.guarded_publish_listings(spark, sf001).collect()}
     assert got_g == {k: (f["poll_id"], f["position"], want[(f["poll_id"], f["position"])][1]) for k, f in first.items()}
+
+
+def test_price_history(spark, sf001, obs):
+    changes = brute.price_changes(obs)
+    by_key: dict = {}
+    for o in obs:
+        by_key.setdefault((o["id"], _month(o["observed_at"])), []).append(o)
+    changed_at = {(p, off) for p, off, *_ in changes}
+    want = {}
+    for k, rows in by_key.items():
+        rows.sort(key=ORDER)
+        prices = [r["price"] for r in rows if r["price"] is not None]
+        want[k] = (
+            len(rows), rows[0]["price"], rows[-1]["price"], min(prices, default=None), max(prices, default=None),
+            sum(1 for r in rows if (r["partition"], r["offset"]) in changed_at),
+        )
+    got = {
+        (r.id, r.month): (r.observations, r.first_price, r.last_price, r.min_price, r.max_price, r.changes)
+        for r in P.listing_price_history(spark, sf001).collect()
+    }
+    assert got == want
