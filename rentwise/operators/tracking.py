@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions.jsontext import fingerprint, listing_json_of
-from rentwise.functions.months import month_number0, state_key, utc_date, utc_month
+from rentwise.functions.months import state_key, utc_date, utc_month
 from rentwise.workspace import checkpoint_root
 
 ORDER = ("observed_at", "partition", "offset")

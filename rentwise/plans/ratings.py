@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentwise.operators import cleaning, outliers
 from rentwise.operators.quantiles import quartiles_frame
