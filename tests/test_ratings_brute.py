@@ -8,6 +8,7 @@ import json
 import math
 
 import duckdb
+import pytest
 import pyarrow.parquet as pq
 
 from rentwise.operators import outliers
@@ -18,6 +19,11 @@ from rentwise.schemas import RATING_COLUMNS, RATING_MEASURES
 EPS = 1e-4
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 def _valid(values):
     return sorted(v for v in values if v is not None and not math.isnan(v))
 
@@ -29,10 +35,10 @@ def _admissible(sorted_vals, q, value):
     return any(abs(p - target) <= slack for p in positions)
 
 
-def test_approx_quartiles_and_fences_admissible(spark, sf001):
-    cast = ratings.cast_ratings(spark, sf001).collect()
-    quart = {r.column_name: r for r in ratings.rating_quartiles_approx(spark, sf001).collect()}
-    fences = {r.column_name: r for r in ratings.iqr_fences_approx(spark, sf001).collect()}
+def test_approx_quartiles_and_fences_admissible(spark, tables):
+    cast = ratings.cast_ratings(spark, tables).collect()
+    quart = {r.column_name: r for r in ratings.rating_quartiles_approx(spark, tables).collect()}
+    fences = {r.column_name: r for r in ratings.iqr_fences_approx(spark, tables).collect()}
     for c in RATING_MEASURES:
         vals = _valid([None if r[c] is None else float(r[c]) for r in cast])
         assert quart[c].n == len(vals)
@@ -42,8 +48,8 @@ def test_approx_quartiles_and_fences_admissible(spark, sf001):
         assert f.iqr == f.q3 - f.q1 and f.lower == f.q1 - 1.5 * f.iqr and f.upper == f.q3 + 1.5 * f.iqr
 
 
-def test_approx_filter_is_an_admissible_sequential_filter(spark, sf001):
-    cleaned = spark.read.parquet(f"{sf001}/building_evaluations.parquet").transform(clean_ratings)
+def test_approx_filter_is_an_admissible_sequential_filter(spark, tables):
+    cleaned = spark.read.parquet(f"{tables}/building_evaluations.parquet").transform(clean_ratings)
     rows = cleaned.collect()
     steps = outliers.fit_fences(cleaned, RATING_MEASURES, 1.5, EPS)
     kept = rows
@@ -52,7 +58,7 @@ def test_approx_filter_is_an_admissible_sequential_filter(spark, sf001):
         assert _admissible(vals, 0.25, f.q1) and _admissible(vals, 0.75, f.q3)
         kept = [r for r in kept if r[f.column] is not None and not math.isnan(r[f.column])
                 and f.lower <= r[f.column] <= f.upper]
-    got = ratings.filter_outliers_approx(spark, sf001).collect()
+    got = ratings.filter_outliers_approx(spark, tables).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, kept), key=repr)
 
 
@@ -94,13 +100,13 @@ def _norm(rows):
     return sorted((tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows), key=repr)
 
 
-def test_downloads_job_matches_cleaning_sql(spark, sf001):
-    scanned = _brute_scan(sf001)
+def test_downloads_job_matches_cleaning_sql(spark, tables):
+    scanned = _brute_scan(tables)
     con = duckdb.connect()
     cols = ", ".join(f"{c} VARCHAR" for c in RATING_COLUMNS)
     con.execute(f"CREATE TABLE building_evaluations ({cols})")
     con.executemany(f"INSERT INTO building_evaluations VALUES ({', '.join('?' * len(RATING_COLUMNS))})", scanned)
     want = con.execute(ratings.EXACT_SURVIVORS_SQL).fetchall()
-    got = ingest.ratings_clean_from_downloads_job(spark, sf001).collect()
+    got = ingest.ratings_clean_from_downloads_job(spark, tables).collect()
     assert _norm(got) == _norm(want)
     assert len(got) > 0

@@ -8,9 +8,14 @@ import brute
 from rentwise.plans import listings
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def obs(sf001):
-    return brute.observations(sf001)
+def obs(tables):
+    return brute.observations(tables)
 
 
 def test_known_fingerprints():
@@ -19,29 +24,29 @@ def test_known_fingerprints():
     assert brute.fingerprint("1002", None).startswith("4b7d32113368fa08")
 
 
-def test_decode_matches(spark, sf001, obs):
-    got = listings.decode_listings(spark, sf001).where("valid").select("partition", "offset", "id", "price").collect()
+def test_decode_matches(spark, tables, obs):
+    got = listings.decode_listings(spark, tables).where("valid").select("partition", "offset", "id", "price").collect()
     assert sorted((r.partition, r.offset, r.id, r.price) for r in got) == sorted(
         (o["partition"], o["offset"], o["id"], o["price"]) for o in obs
     )
 
 
-def test_fingerprints_match(spark, sf001, obs):
-    got = {(r.partition, r.offset): r.fingerprint for r in listings.fingerprint_listings(spark, sf001).collect()}
+def test_fingerprints_match(spark, tables, obs):
+    got = {(r.partition, r.offset): r.fingerprint for r in listings.fingerprint_listings(spark, tables).collect()}
     assert got == {(o["partition"], o["offset"]): brute.fingerprint(o["id"], o["price"]) for o in obs}
 
 
-def test_first_seen_matches(spark, sf001, obs):
+def test_first_seen_matches(spark, tables, obs):
     got = {
         (r.month, r.id, r.partition, r.offset, r.fingerprint)
-        for r in listings.first_seen_listings(spark, sf001).collect()
+        for r in listings.first_seen_listings(spark, tables).collect()
     }
     assert got == brute.first_seen(obs)
 
 
-def test_price_changes_match(spark, sf001, obs):
+def test_price_changes_match(spark, tables, obs):
     got = {
         (r.partition, r.offset, r.price, r.previous_price, r.previous_month, r.update_key)
-        for r in listings.price_changes(spark, sf001).collect()
+        for r in listings.price_changes(spark, tables).collect()
     }
     assert got == brute.price_changes(obs)
