@@ -54,3 +54,43 @@ def write_state_version(state: DataFrame, root: str) -> DataFrame:
     state.write.mode("errorifexists").partitionBy("month").parquet(target)
     back = spark.read.parquet(target)
     return back.select(*state.columns)
+
+
+def _month_dirs(spark: SparkSession, root: str, version: int) -> list[str]:
+    jvm, fs, _ = _fs_and_path(spark, root)
+    path = jvm.org.apache.hadoop.fs.Path(version_path(root, version))
+    return [
+        st.getPath().getName()
+        for st in fs.listStatus(path)
+        if st.isDirectory() and st.getPath().getName().startswith("month=")
+    ]
+
+
+def read_month_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """Current state of a month-scoped store: each month from its latest committed version.
+
+    Versions of this layout hold only the months they changed, so an update
+    rewrites the touched months and nothing else.
+    """
+    latest: dict[str, int] = {}
+    for v in committed_versions(spark, root):
+        for month_dir in _month_dirs(spark, root, v):
+            latest[month_dir] = v
+    if not latest:
+        return None
+    by_version: dict[int, list[str]] = {}
+    for month_dir, v in latest.items():
+        by_version.setdefault(v, []).append(f"{version_path(root, v)}/{month_dir}")
+    parts = [
+        spark.read.option("basePath", version_path(root, v)).parquet(*paths)
+        for v, paths in sorted(by_version.items())
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_months(state: DataFrame, root: str, version: int) -> None:
+    """Write the months present in ``state`` as ``version`` of a month-scoped store."""
+    state.write.mode("overwrite").partitionBy("month").parquet(version_path(root, version))

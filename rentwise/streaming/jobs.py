@@ -22,7 +22,7 @@ from rentwise.functions.jsontext import fingerprint, listing_json_of
 from rentwise.functions.months import state_key, utc_month
 from rentwise.operators.listings import DELIVERY, decode_messages
 from rentwise.schemas import TOPIC_SCHEMA
-from rentwise.sources.state_store import committed_versions, read_current_state, version_path
+from rentwise.sources.state_store import committed_versions, read_month_state, write_months
 from rentwise.streaming.price_changes import stream_price_changes
 from rentwise.streaming.topic import (
     LATENESS_SECONDS,
@@ -198,10 +198,9 @@ QUARANTINE_SCHEMA = (
 
 def run_archive(spark: SparkSession, source: TopicSource, paths: ConsumerPaths) -> DataFrame:
     """Valid deliveries to the month-partitioned archive, invalid ones to quarantine."""
-    decoded = decoded_stream(source.read(spark))
     qs = [
-        _start(archive_rows(decoded), paths.out("archive"), paths.checkpoint("archive"),
-               partition_by=("month",)),
+        _start(archive_rows(decoded_stream(source.read(spark))), paths.out("archive"),
+               paths.checkpoint("archive"), partition_by=("month",)),
         _start(quarantine_rows(decoded_stream(source.read(spark))), paths.out("quarantine"),
                paths.checkpoint("quarantine")),
     ]
@@ -241,49 +240,51 @@ def run_consumer(spark: SparkSession, source: TopicSource, paths: ConsumerPaths)
     return spark.read.schema(UPDATE_SCHEMA).parquet(paths.out("updates"))
 
 
-def state_upsert_batch(state_root: str, initial_state: DataFrame) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function that turns each micro-batch into a new state version.
+def state_upsert_batch(state_root: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function applying each micro-batch to a month-scoped state store.
 
-    The version written for batch ``b`` is number ``b + 1``; a replayed batch
-    finds its version already committed and writes nothing, so the state table
-    is exactly-once. New (month, id) keys are inserted with the batch's first
-    sighting; existing keys whose fingerprint differs from the batch's last
-    observation take the new fingerprint and keep their month.
+    Each (month, id) holds the fingerprint and time of its latest observation
+    by event time: a new key is inserted, an existing key takes a newer
+    observation's fingerprint and time and keeps its month, and a late row never
+    overwrites a newer one, so the result does not depend on batch boundaries.
+    Only the months the batch touches are rewritten, as version ``batch id + 1``;
+    a replayed batch finds its version committed and writes nothing, so the
+    store is exactly-once.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = version_path(state_root, batch_id + 1)
-        done = committed_versions(spark, state_root)
-        if batch_id + 1 in done:
+        if batch_id + 1 in committed_versions(spark, state_root):
             return
-        current = read_current_state(spark, state_root)
-        if current is None:
-            current = initial_state
-        current = current.select("month", "id", "fingerprint", "observed_at")
         order = F.struct("timestamp", "partition", "offset")
         last = (
             batch.groupBy("month", "id")
             .agg(F.max_by(F.struct("timestamp", "price"), order).alias("l"))
             .select("month", "id", F.col("l.timestamp").alias("observed_at"), F.col("l.price").alias("price"))
             .withColumn("fingerprint", fingerprint(F.col("id"), F.col("price")))
-        )
-        merged = (
-            current.withColumn("_p", F.lit(0))
-            .unionByName(last.select("month", "id", "fingerprint", "observed_at").withColumn("_p", F.lit(1)))
-            .groupBy("month", "id")
-            .agg(
-                F.max_by(F.struct("fingerprint", "observed_at"), F.col("_p")).alias("n"),
-                F.min_by(F.struct("fingerprint", "observed_at"), F.col("_p")).alias("o"),
-                F.count(F.lit(1)).alias("_c"),
+            .drop("price")
+        ).persist()
+        try:
+            months = [r[0] for r in last.select("month").distinct().collect()]
+            if not months:
+                return
+            current = read_month_state(spark, state_root)
+            cols = ["month", "id", "fingerprint", "observed_at"]
+            base = current.select(*cols).where(F.col("month").isin(months))
+            merged = (
+                base.withColumn("_p", F.lit(0))
+                .unionByName(last.select(*cols).withColumn("_p", F.lit(1)))
+                .groupBy("month", "id")
+                .agg(
+                    F.max_by(F.struct("fingerprint", "observed_at"), F.struct("observed_at", "_p")).alias("v")
+                )
             )
-        )
-        keep_old = (F.col("_c") == 2) & (F.col("n.fingerprint") == F.col("o.fingerprint"))
-        chosen = F.when(keep_old, F.col("o")).otherwise(F.col("n"))
-        new_state = merged.select("month", "id", chosen.alias("v")).select(
-            state_key(F.col("month"), F.col("id")).alias("state_key"), "month", "id", "v.*"
-        )
-        new_state.write.mode("overwrite").partitionBy("month").parquet(target)
+            new_months = merged.select(
+                state_key(F.col("month"), F.col("id")).alias("state_key"), "month", "id", "v.*"
+            )
+            write_months(new_months, state_root, batch_id + 1)
+        finally:
+            last.unpersist()
 
     return apply
 
@@ -295,18 +296,25 @@ def run_state_upsert(
     state_root: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Maintain the fingerprint state table from the stream; returns the latest version."""
+    """Maintain the fingerprint state table from the stream; returns the current state.
+
+    An empty store is first seeded with ``initial_state`` as version 0.
+    """
+    if not committed_versions(spark, state_root):
+        write_months(initial_state.select("state_key", "month", "id", "fingerprint", "observed_at"),
+                     state_root, 0)
     decoded = decoded_stream(source.read(spark)).where(F.col("valid"))
     q = (
         decoded.select("month", "id", "timestamp", "partition", "offset", "price")
-        .writeStream.foreachBatch(state_upsert_batch(state_root, initial_state))
+        .writeStream.foreachBatch(state_upsert_batch(state_root))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     _await([q])
-    state = read_current_state(spark, state_root)
-    return state if state is not None else initial_state
+    return read_month_state(spark, state_root).select(
+        "state_key", "month", "id", "fingerprint", "observed_at"
+    )
 
 
 def finish_input(

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+import datetime as dt
+
 import pytest
 
+import brute
+
 import timeline
 from rentwise.operators import listings as L
 from rentwise.operators import tracking as T
@@ -70,3 +74,22 @@ def test_consumer_updates_match_batch(spark, feed):
     env = spark.createDataFrame([tuple(r[f] for f in TOPIC_SCHEMA.fieldNames()) for r in rows], TOPIC_SCHEMA)
     expected = T.update_messages(T.price_changes(L.observations(env), keep_fields=True))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_state_upsert_stream(spark, feed, scratch):
+    source, paths, deliver, n = feed
+    initial = spark.createDataFrame(
+        [("9-A", dt.date(2023, 10, 1), "A", "stale", dt.datetime(2023, 10, 1, tzinfo=dt.timezone.utc)),
+         ("8-Z", dt.date(2023, 9, 1), "Z", "kept", dt.datetime(2023, 9, 1, tzinfo=dt.timezone.utc))],
+        "state_key string, month date, id string, fingerprint string, observed_at timestamp",
+    )
+    root = os.path.join(scratch, "state")
+    deliver(0, 2)
+    jobs.run_state_upsert(spark, source, initial, root, paths.checkpoint("state"))
+    deliver(2, n)
+    state = {(r.month, r.id): r.fingerprint for r in
+             jobs.run_state_upsert(spark, source, initial, root, paths.checkpoint("state")).collect()}
+    last = {}
+    for off, ts, id_, price in timeline.EVENTS:
+        last[(dt.date(ts.year, ts.month, 1), id_)] = brute.fingerprint(id_, price)
+    assert state == {**last, (dt.date(2023, 9, 1), "Z"): "kept"}
