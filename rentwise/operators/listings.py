@@ -245,12 +245,26 @@ def descendants(tree: DataFrame, id_col: str, root: int, max_depth: int = 64) ->
     return found
 
 
+# Largest id set broadcast to the listing scan; larger sets are joined by shuffle.
+BROADCAST_MAX_IDS = 1_000_000
+
+
+def _small_side(ids: DataFrame) -> DataFrame:
+    """Broadcast an id set only after counting it (it is already materialized)."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_MAX_IDS else ids
+
+
 def search_in_region(
     flat: DataFrame, locations: DataFrame, categories: DataFrame, location_id: int, category_id: int
 ) -> DataFrame:
-    """Ads in a location subtree and a category subtree; ids outside the trees never match."""
-    locs = descendants(locations, "location_id", location_id)
-    cats = descendants(categories, "category_id", category_id)
+    """Ads in a location subtree and a category subtree; ids outside the trees never match.
+
+    Most ads share a few location ids, so a shuffle join would send them to one
+    task; the subtree id sets are broadcast instead when their counted size
+    allows, and the listings are filtered where they are read.
+    """
+    locs = _small_side(descendants(locations, "location_id", location_id))
+    cats = _small_side(descendants(categories, "category_id", category_id))
     return flat.join(locs, "location_id", "left_semi").join(cats, "category_id", "left_semi")
 
 

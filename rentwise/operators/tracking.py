@@ -176,7 +176,10 @@ def with_previous(
     task. Instead rows are windowed per (key, time bucket), and the first row
     of each bucket takes the last row of the key's nearest earlier bucket,
     found from one summary row per (key, bucket). The largest group a task
-    sorts is then one key's rows within one bucket.
+    sorts is then one key's rows within one bucket: for listings that is one
+    sighting per poll (every 15 seconds, so a few hundred per hour) plus
+    redeliveries, however large a share of all messages one listing has.
+    Narrower buckets bound it further for faster producers.
     """
     b = _bucket(F.col("observed_at"), bucket_seconds)
     rows = df.withColumn("_b", b)
