@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Largest list of selected resources broadcast against the downloads.
+BROADCAST_MAX_RESOURCES = 100_000
+
 RAW_SCHEMA = (
     "url string, fetched_at timestamp, length bigint, sha256 string, content binary, object_key string"
 )
@@ -19,13 +22,18 @@ RAW_SCHEMA = (
 def select_payloads(resources: DataFrame, downloads: DataFrame) -> DataFrame:
     """One payload per object key: the latest successful download of a selected resource.
 
-    Ties on fetch time go to the smaller URL. The resources side is a short
-    list, and only the download rows of its URLs reach the aggregate.
+    Ties on fetch time go to the smaller URL. The selected resources are a
+    catalog-sized list: after counting them they are broadcast, so the
+    download bodies are filtered where they are read and only those of
+    selected URLs reach the aggregate.
     """
     ok = downloads.where(F.col("http_status") == 200).select(
         "url", F.col("fetched_at").alias("download_at"), "body"
     )
-    keyed = resources.select("object_key", "url").distinct().join(ok, "url")
+    wanted = resources.select("object_key", "url").distinct()
+    if wanted.count() <= BROADCAST_MAX_RESOURCES:
+        wanted = F.broadcast(wanted)
+    keyed = ok.join(wanted, "url")
     rank = F.struct((-F.unix_micros("download_at")).alias("newest"), F.col("url"))
     best = (
         keyed.groupBy("object_key")
