@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.operators.listings import DELIVERY, decode_messages, distinct_deliveries
+from rentwise.operators.tracking import materialize
 from rentwise.functions.months import utc_month
 from rentwise.sources.tables import read_table, table_path
 from rentwise.streaming import jobs
@@ -98,9 +99,14 @@ def backfill_archive(envelopes: DataFrame, archive_path: str, quarantine_path: s
     Invalid deliveries are merged into the quarantine table the same way.
     """
     spark = envelopes.sparkSession
-    decoded = decode_messages(distinct_deliveries(envelopes)).withColumn(
-        "month", utc_month(F.col("timestamp"))
-    ).withColumn("observed_at", F.col("timestamp"))
+    # Decoded once: the month list, the archive merge and the quarantine merge
+    # all read it.
+    decoded = materialize(
+        decode_messages(distinct_deliveries(envelopes))
+        .withColumn("month", utc_month(F.col("timestamp")))
+        .withColumn("observed_at", F.col("timestamp"))
+        .select(*jobs.ARCHIVE_COLUMNS, "valid", "timestamp", "key", "value", "reason")
+    )
     valid = decoded.where(F.col("valid")).select(*jobs.ARCHIVE_COLUMNS)
     invalid = jobs.quarantine_rows(decoded)
     if _exists(spark, archive_path):
