@@ -32,3 +32,20 @@ def test_single_headerless_file(spark, scratch):
     with open(os.path.join(out, parts[0]), encoding="utf-8") as fh:
         assert fh.readline().startswith("1,R,1990")
     assert read_ratings_csv(spark, out, header=False).count() == 5
+
+
+def test_cleaning_job_from_headed_csv(spark, sf001, scratch):
+    from rentwise.plans.ratings import run_ratings_clean
+
+    raw = spark.read.parquet(f"{sf001}/building_evaluations.parquet")
+    src = os.path.join(scratch, "raw_csv")
+    write_csv(raw, src)
+    from_csv = run_ratings_clean(spark, src, os.path.join(scratch, "a"))
+    from_table = run_ratings_clean(
+        spark, f"{sf001}/building_evaluations.parquet", os.path.join(scratch, "b"), input_format="parquet"
+    )
+    assert from_csv.written.count() > 0
+    assert sorted(map(tuple, from_csv.written.collect()), key=repr) == sorted(
+        map(tuple, from_table.written.collect()), key=repr
+    )
+    assert from_csv.profile.collect() == from_table.profile.collect()
