@@ -25,6 +25,8 @@ from rentwise.workspace import fresh_dir
 
 ORDER = ("observed_at", "partition", "offset")
 RETENTION_MONTHS = 3
+# Largest number of rows of one key that a single task sorts for a window.
+MAX_GROUP_ROWS = 2_000_000
 
 
 def _order() -> Column:
@@ -170,12 +172,18 @@ def _bucket(ts: Column, bucket_seconds: int) -> Column:
 
 
 def with_previous(
-    df: DataFrame, key: str, carry: list[str], bucket_seconds: int = 3600
+    df: DataFrame,
+    key: str,
+    carry: list[str],
+    bucket_seconds: int = 3600,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Adds ``prev``: struct of ``carry`` from the previous row of the same ``key`` by ORDER.
 
     A plain ``lag`` over ``partitionBy(key)`` sorts all rows of a key in one
-    task. Instead rows are windowed per (key, time bucket), and the first row
+    task. One map-side-combined count per key finds the largest key first: if
+    it has at most ``max_group_rows`` rows the plain window is used (one
+    shuffle). Otherwise rows are windowed per (key, time bucket), and the first row
     of each bucket takes the last row of the key's nearest earlier bucket,
     found from one summary row per (key, bucket). The largest group a task
     sorts is then one key's rows within one bucket: for listings that is one
@@ -183,9 +191,13 @@ def with_previous(
     redeliveries, however large a share of all messages one listing has.
     Narrower buckets bound it further for faster producers.
     """
+    record = F.struct(*[F.col(c) for c in ORDER + tuple(c for c in carry if c not in ORDER)])
+    largest = df.groupBy(key).count().agg(F.max("count")).collect()[0][0]
+    if largest is None or largest <= max_group_rows:
+        whole = Window.partitionBy(key).orderBy(*[F.col(c) for c in ORDER])
+        return df.withColumn("prev", F.lag(record).over(whole))
     b = _bucket(F.col("observed_at"), bucket_seconds)
     rows = df.withColumn("_b", b)
-    record = F.struct(*[F.col(c) for c in ORDER + tuple(c for c in carry if c not in ORDER)])
     within = Window.partitionBy(key, "_b").orderBy(*[F.col(c) for c in ORDER])
     rows = rows.withColumn("_rec", record).withColumn("_prev_in", F.lag("_rec").over(within))
     # The summaries come from the windowed rows, which are already partitioned
@@ -206,6 +218,7 @@ def price_changes(
     retention_months: int = RETENTION_MONTHS,
     bucket_seconds: int = 3600,
     keep_fields: bool = False,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Observations whose id-and-price fingerprint differs from the id's previous, unexpired one.
 
@@ -219,7 +232,7 @@ def price_changes(
     if keep_fields:
         needed += [c for c in obs.columns if c not in needed]
     obs = materialize(obs.select(*needed))
-    with_prev = with_previous(obs, "id", ["price", "month"], bucket_seconds)
+    with_prev = with_previous(obs, "id", ["price", "month"], bucket_seconds, max_group_rows)
     p = F.col("prev")
     emitted = with_prev.where(
         p.isNotNull()

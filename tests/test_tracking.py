@@ -26,18 +26,21 @@ def obs(spark):
     return L.observations(df, dedupe=False)
 
 
-def test_price_changes(obs):
+@pytest.mark.parametrize("max_group_rows", [0, 10**9], ids=["bucketed", "whole-key"])
+def test_price_changes(obs, max_group_rows):
     got = {
         (r.offset, r.price, r.previous_price, r.previous_month, r.update_key)
-        for r in T.price_changes(obs, bucket_seconds=86_400 * 3).collect()
+        for r in T.price_changes(obs, bucket_seconds=86_400 * 3, max_group_rows=max_group_rows).collect()
     }
     assert got == timeline.CHANGES
 
 
-def test_price_changes_small_buckets_same(obs):
-    a = T.price_changes(obs, bucket_seconds=3600).collect()
-    b = T.price_changes(obs, bucket_seconds=86_400 * 400).collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+def test_bucketed_lag_matches_whole_key_lag(spark, sf001):
+    obs = L.observations(spark.read.parquet(f"{sf001}/rent_messages.parquet"), dedupe=False)
+    whole = T.price_changes(obs, max_group_rows=10**9).collect()
+    for seconds in (600, 3600, 86_400 * 40):
+        bucketed = T.price_changes(obs, bucket_seconds=seconds, max_group_rows=0).collect()
+        assert sorted(map(tuple, bucketed)) == sorted(map(tuple, whole))
 
 
 def test_first_sightings(obs):
