@@ -2,9 +2,8 @@
 
 Each query streams ``rent_messages`` from a fresh checkpoint under the
 session's checkpoint folder, waits until everything available is processed,
-and returns what the sink holds. Queries whose operators hold rows back for
-late data append a heartbeat after the last message and run once more from
-the checkpoint, which also exercises the restart path.
+and returns what the sink holds. The archive backfill is the batch twin of
+the streaming archive.
 """
 
 from __future__ import annotations
@@ -23,7 +22,11 @@ from rentwise.streaming import jobs
 from rentwise.workspace import fresh_dir
 
 
-def _setup(spark: SparkSession, tables_dir: str, name: str) -> tuple[jobs.TopicSource, jobs.ConsumerPaths]:
+def replay_setup(
+    spark: SparkSession, tables_dir: str, name: str
+) -> tuple[jobs.TopicSource, jobs.ConsumerPaths]:
+    """A topic source over the stored ``rent_messages`` table with a heartbeat folder,
+    and fresh output and checkpoint folders for one run of job ``name``."""
     run = fresh_dir(spark, name)
     heartbeat = os.path.join(run, "heartbeat")
     jobs.prepare_heartbeats(spark, heartbeat)
@@ -37,41 +40,32 @@ def as_glob(path: str) -> str:
     return os.path.join(head, f"[{tail[0]}]{tail[1:]}")
 
 
-def _last_event(spark: SparkSession, tables_dir: str) -> dt.datetime:
+def last_event(spark: SparkSession, tables_dir: str) -> dt.datetime:
+    """Timestamp of the latest stored topic message."""
     return read_table(spark, tables_dir, "rent_messages").agg(F.max("timestamp")).collect()[0][0]
 
 
 def read_listing_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct envelopes of the topic as a stream from its earliest offsets persists them."""
-    source, paths = _setup(spark, tables_dir, "topic-copy")
+    source, paths = replay_setup(spark, tables_dir, "topic-copy")
     return jobs.run_topic_copy(spark, source, paths)
 
 
 def stream_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(month, id) keys of first sightings, found by a streaming deduplication."""
-    source, paths = _setup(spark, tables_dir, "first-seen")
+    source, paths = replay_setup(spark, tables_dir, "first-seen")
     return jobs.run_first_seen(spark, source, paths)
 
 
-def stream_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Price changes found by the stateful streaming query."""
-    source, paths = _setup(spark, tables_dir, "price-changes")
-    jobs.run_price_changes(spark, source, paths)
-    return jobs.finish_input(
-        spark, source, _last_event(spark, tables_dir),
-        lambda: jobs.run_price_changes(spark, source, paths),
-    )
-
-
 def archive_listings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month-partitioned archive written by the streaming archiver."""
-    source, paths = _setup(spark, tables_dir, "archive-stream")
+    source, paths = replay_setup(spark, tables_dir, "archive-stream")
     return jobs.run_archive(spark, source, paths)
 
 
 def stream_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint state after the stream's micro-batches are applied to the dump."""
-    source, paths = _setup(spark, tables_dir, "state-upsert")
+    source, paths = replay_setup(spark, tables_dir, "state-upsert")
     initial = read_table(spark, tables_dir, "listing_state").select(
         "state_key", "month", "id", "fingerprint", "observed_at"
     )
@@ -80,16 +74,6 @@ def stream_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def listing_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The consumer job; returns its update messages."""
-    source, paths = _setup(spark, tables_dir, "consumer")
-    jobs.run_consumer(spark, source, paths)
-    return jobs.finish_input(
-        spark, source, _last_event(spark, tables_dir),
-        lambda: jobs.run_consumer(spark, source, paths),
-    )
-
-
 def backfill_archive(envelopes: DataFrame, archive_path: str, quarantine_path: str) -> DataFrame:
     """Merge a batch of topic rows into the month-partitioned archive by delivery.
 
