@@ -20,12 +20,8 @@ def catalog_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_ingest(catalog: DataFrame, downloads: DataFrame, raw_zone_path: str) -> DataFrame:
-    """Land the latest download of every selected resource; returns the landed objects."""
-    spark = catalog.sparkSession
-    payloads = raw_zone.select_payloads(select_resources(catalog), downloads)
-    raw_zone.land(payloads, raw_zone_path)
-    keys = payloads.select("object_key")
-    return raw_zone.read_raw_zone(spark, raw_zone_path).join(keys, "object_key", "left_semi")
+    """Select the catalog's CSV resources and land their latest downloads; returns the landed objects."""
+    return raw_zone.land_raw(select_resources(catalog), downloads, raw_zone_path)
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:

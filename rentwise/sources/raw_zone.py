@@ -66,3 +66,12 @@ def read_raw_zone(spark: SparkSession, raw_zone: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(raw_zone).select(
         "object_key", "url", "fetched_at", "length", "sha256", "content"
     )
+
+
+def land_raw(resources: DataFrame, downloads: DataFrame, raw_zone: str) -> DataFrame:
+    """Land the latest download of every selected resource; returns the landed objects."""
+    payloads = select_payloads(resources, downloads)
+    land(payloads, raw_zone)
+    return read_raw_zone(resources.sparkSession, raw_zone).join(
+        payloads.select("object_key"), "object_key", "left_semi"
+    )
