@@ -50,3 +50,18 @@ def test_price_changes_match(spark, tables, obs):
         for r in listings.price_changes(spark, tables).collect()
     }
     assert got == brute.price_changes(obs)
+
+
+def test_quarantine_matches(spark, tables):
+    import pyarrow.parquet as pq
+
+    want = {}
+    for r in pq.read_table(f"{tables}/rent_messages.parquet").to_pylist():
+        reason, _ = brute.decode(r["value"])
+        if reason:
+            want[(r["topic"], r["partition"], r["offset"])] = reason
+    got = {
+        (r.topic, r.partition, r.offset): r.reason
+        for r in listings.quarantine_listing_messages(spark, tables).collect()
+    }
+    assert got == want
