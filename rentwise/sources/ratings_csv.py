@@ -8,6 +8,8 @@ a null is an unquoted empty field and an empty string a quoted empty field
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,18 +29,29 @@ _COMMON = {
 }
 
 
+def header_schema(spark: SparkSession, path: str) -> T.StructType:
+    """An all-string schema named by the header line of the files at ``path``."""
+    first = spark.read.text(path).limit(1).collect()
+    if not first:
+        raise ValueError(f"no CSV header found at {path}")
+    names = next(csv.reader([first[0][0].lstrip("\ufeff")]))
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
+
+
 def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read headed CSV files as one all-string table named by the header.
+    """Read headed CSV files as one all-string table with an explicit schema from the header.
 
-    Every file under ``path`` must share one header layout; landed files whose
-    layouts differ are read with ``rentwise.sources.landed_csv`` instead.
-    ``multi_line`` keeps quoted line breaks inside a value at the cost of
-    reading each file in one task.
+    Every file's header is checked against that schema, so a file whose
+    columns are reordered or missing fails the read instead of being
+    misaligned; landed files whose layouts differ are read with
+    ``rentwise.sources.landed_csv`` instead. ``multi_line`` keeps quoted line
+    breaks inside a value at the cost of reading each file in one task.
     """
     df = (
         spark.read.options(**_COMMON)
+        .schema(header_schema(spark, path))
         .option("header", "true")
-        .option("inferSchema", "false")
+        .option("enforceSchema", "false")
         .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", str(multi_line).lower())
         .csv(path)

@@ -49,3 +49,20 @@ def test_cleaning_job_from_headed_csv(spark, sf001, scratch):
         map(tuple, from_table.written.collect()), key=repr
     )
     assert from_csv.profile.collect() == from_table.profile.collect()
+
+
+def test_scan_rejects_reordered_header(spark, scratch):
+    import pytest
+
+    from rentwise.sources.ratings_csv import scan_csv
+
+    folder = os.path.join(scratch, "mixed")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("_id,RSN\n1,10\n")
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as fh:
+        fh.write("RSN,_id\n20,2\n")
+    with pytest.raises(Exception):
+        scan_csv(spark, folder).collect()
+    only_a = scan_csv(spark, os.path.join(folder, "a.csv")).collect()
+    assert [tuple(r) for r in only_a] == [("1", "10")]
