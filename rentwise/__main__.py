@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     d.add_argument("--reports", required=True)
     pr = sub.add_parser("producer", help="publish search results as keyed messages")
     pr.add_argument("--pages", required=True)
-    pr.add_argument("--sink", help="folder for JSON message files")
+    pr.add_argument("--sink", help="folder of the file-fed topic (Parquet envelopes)")
     pr.add_argument("--kafka", help="<bootstrap servers>/<topic>")
     co = sub.add_parser("consumer", help="decode, archive, first sightings and updates")
     co.add_argument("--source", required=True)

@@ -299,11 +299,12 @@ def newest_listings(flat: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def publish_messages(flat: DataFrame) -> DataFrame:
+def publish_messages(flat: DataFrame, with_poll_time: bool = False) -> DataFrame:
     """One message per ad shown: key is the zero-based UTC month of the poll, value its JSON."""
     return flat.select(
         "poll_id",
         "position",
+        *(["polled_at"] if with_poll_time else []),
         month_number0(utc_month(F.col("polled_at"))).cast("string").alias("key"),
         listing_json_of().alias("value"),
     )

@@ -136,29 +136,51 @@ def listing_producer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_producer(pages)
 
 
+# Offsets of a file-fed topic: poll id times this, plus the ad's position on the page.
+POLL_OFFSET_STRIDE = 10_000
+
+
+def topic_envelopes(messages: DataFrame, topic: str = "rent") -> DataFrame:
+    """Messages as topic envelopes for a file-fed topic (one partition).
+
+    The offset is ``poll_id * 10000 + position``, unique while a results page
+    shows fewer than 10,000 ads; the timestamp is the poll time.
+    """
+    return messages.select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.lit(0).alias("partition"),
+        (F.col("poll_id") * POLL_OFFSET_STRIDE + F.col("position")).alias("offset"),
+        F.col("polled_at").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
 def run_producer(
     pages: DataFrame, sink_path: str | None = None, kafka: str | None = None
 ) -> DataFrame:
     """Flatten the producer's result pages and publish one keyed message per ad.
 
     Pages of other searches are ignored. With ``sink_path`` the messages are
-    appended as JSON files (``key``, ``value``) for a file-fed topic; with
-    ``kafka`` (``<bootstrap servers>/<topic>``) they are sent to a Kafka topic.
-    Both can be run per poll tick (one page batch) or over many polls at once.
+    appended as topic envelopes in Parquet, which the consumer reads as a
+    file-fed topic; with ``kafka`` (``<bootstrap servers>/<topic>``) they are
+    sent to a Kafka topic. Either can run per poll tick (one batch of pages)
+    or over many polls at once.
     """
     mine = pages.where(
         (F.col("location_id") == SEARCH_LOCATION) & (F.col("category_id") == SEARCH_CATEGORY)
     )
-    messages = L.publish_messages(L.flatten_listings(mine))
+    messages = L.publish_messages(L.flatten_listings(mine), with_poll_time=True)
     if sink_path:
-        messages.write.mode("append").json(sink_path)
+        topic_envelopes(messages).write.mode("append").parquet(sink_path)
     if kafka:
         servers, topic = kafka.rsplit("/", 1)
         (
             messages.select("key", "value").write.format("kafka")
             .option("kafka.bootstrap.servers", servers).option("topic", topic).save()
         )
-    return messages
+    return messages.select("poll_id", "position", "key", "value")
 
 
 def first_seen_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

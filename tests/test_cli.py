@@ -31,3 +31,22 @@ def test_price_recheck_cli(spark, sf001, scratch):
     assert first > 0
     assert spark.read.json(os.path.join(scratch, "updates")).count() == 0
     assert sorted(os.listdir(root))[:2] == ["v00000001", "v00000002"]
+
+
+def test_producer_feeds_consumer(spark, sf001, scratch):
+    tables = sf001
+    from rentwise.plans.listings import listing_producer_job
+    from rentwise.sources.tables import read_table
+    from rentwise.streaming import jobs
+
+    topic = os.path.join(scratch, "topic")
+    main(["producer", "--pages", f"{tables}/search_pages.parquet", "--sink", topic])
+    expected = listing_producer_job(spark, tables).count()
+    envelopes = spark.read.parquet(topic)
+    assert envelopes.count() == expected
+    assert envelopes.select("topic", "partition", "offset").distinct().count() == expected
+    source = jobs.TopicSource(topic)
+    paths = jobs.ConsumerPaths(os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
+    archive = jobs.run_archive(spark, source, paths)
+    shown = read_table(spark, tables, "search_pages").count()
+    assert archive.count() == expected and shown > 0
