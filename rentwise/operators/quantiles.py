@@ -167,6 +167,41 @@ def _walk(values: list, ranks: Sequence[int]) -> list[float]:
     return result
 
 
+def _column_stats(df: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, tuple[int, int]]]:
+    """Row count and, per column, (valid values, approximate distinct values), in one pass."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, c in enumerate(columns):
+        v = valid_value(F.col(f"`{c}`"))
+        aggs += [F.count(v).alias(f"n{i}"), F.approx_count_distinct(v, 0.05).alias(f"d{i}")]
+    row = df.agg(*aggs).collect()[0]
+    return int(row["rows"]), {c: (int(row[f"n{i}"]), int(row[f"d{i}"])) for i, c in enumerate(columns)}
+
+
+def _exact_from_stats(
+    df: DataFrame,
+    column: str,
+    n: int,
+    distinct: int,
+    probabilities: Sequence[float],
+    max_collect: int,
+) -> list[float] | None:
+    if n == 0:
+        return None
+    v = valid_value(F.col(f"`{column}`"))
+    if distinct <= max_collect // 2:
+        grouped = (
+            df.select(v.alias("v")).where(F.col("v").isNotNull()).groupBy("v").count()
+            .limit(max_collect + 1).collect()
+        )
+        if len(grouped) <= max_collect:
+            values = [(r["v"], r["count"]) for r in grouped]
+            return _walk(values, [rank_of(p, n) for p in probabilities])
+    narrowed = df.select(F.col(f"`{column}`"))
+    targets = [(column, rank_of(p, n)) for p in probabilities]
+    got = exact_order_statistics(narrowed, targets, {column: n}, max_collect=max_collect)
+    return [got[t] for t in targets]
+
+
 def column_quartiles(
     df: DataFrame,
     column: str,
@@ -192,28 +227,9 @@ def column_quartiles(
         row = df.agg(*aggs).collect()[0]
         n = int(row["n"])
         return int(row["rows"]), n, [float(x) for x in row["q"]] if n else None
-    # One pass: counts and an approximate distinct count decide the method, so
-    # a column with many distinct values never pays for a full distinct shuffle.
-    row = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(v).alias("n"),
-        F.approx_count_distinct(v, 0.05).alias("d"),
-    ).collect()[0]
-    rows, n = int(row["rows"]), int(row["n"])
-    if n == 0:
-        return rows, 0, None
-    if row["d"] <= max_collect // 2:
-        grouped = (
-            df.select(v.alias("v")).where(F.col("v").isNotNull()).groupBy("v").count()
-            .limit(max_collect + 1).collect()
-        )
-        if len(grouped) <= max_collect:
-            values = [(r["v"], r["count"]) for r in grouped]
-            return rows, n, _walk(values, [rank_of(p, n) for p in probabilities])
-    narrowed = df.select(F.col(f"`{column}`"))
-    targets = [(column, rank_of(p, n)) for p in probabilities]
-    got = exact_order_statistics(narrowed, targets, {column: n}, max_collect=max_collect)
-    return rows, n, [got[t] for t in targets]
+    rows, stats = _column_stats(df, [column])
+    n, distinct = stats[column]
+    return rows, n, _exact_from_stats(df, column, n, distinct, probabilities, max_collect)
 
 
 def quartiles(
@@ -225,13 +241,30 @@ def quartiles(
     """(column, n, [q1, q3]) per column: exact when ``relative_error`` is 0.
 
     An error of 0.5 or more admits any value, and the range extremes are used,
-    which is what a sketch of that accuracy returns.
+    which is what a sketch of that accuracy returns. Exact quartiles share one
+    statistics pass over all columns.
     """
-    out = []
-    for c in columns:
-        _, n, q = column_quartiles(df, c, relative_error, max_collect=max_collect)
-        out.append((c, n, q))
-    return out
+    if relative_error != 0.0:
+        aggs = []
+        for i, c in enumerate(columns):
+            v = valid_value(F.col(f"`{c}`"))
+            aggs.append(F.count(v).alias(f"n{i}"))
+            if relative_error >= 0.5:
+                aggs.append(F.array(F.min(v), F.max(v)).alias(f"q{i}"))
+            else:
+                accuracy = max(1, math.ceil(1.0 / relative_error))
+                aggs.append(F.percentile_approx(v, [0.25, 0.75], accuracy).alias(f"q{i}"))
+        row = df.agg(*aggs).collect()[0]
+        out = []
+        for i, c in enumerate(columns):
+            n = int(row[f"n{i}"])
+            out.append((c, n, [float(x) for x in row[f"q{i}"]] if n else None))
+        return out
+    _, stats = _column_stats(df, columns)
+    return [
+        (c, stats[c][0], _exact_from_stats(df, c, stats[c][0], stats[c][1], (0.25, 0.75), max_collect))
+        for c in columns
+    ]
 
 
 def quartiles_frame(
