@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.jsontext import fingerprint, listing_json_of
 from rentwise.functions.months import month_number0, utc_month
-from rentwise.workspace import checkpoint_root
+from rentwise.workspace import materialize
 
 DELIVERY = ("topic", "partition", "offset")
 DECODED_FIELDS = (
@@ -222,10 +222,9 @@ def descendants(tree: DataFrame, id_col: str, root: int, max_depth: int = 64) ->
 
     Breadth-first expansion by joins, one level per round, until a round adds
     nothing; visited nodes are never added twice, so cycles end too. Each
-    level is checkpointed to keep the plan short; only an emptiness test
+    level is written once to keep the plan short; only an emptiness test
     reaches the driver.
     """
-    checkpoint_root(tree.sparkSession)
     edges = tree.select(F.col(id_col).alias("child"), F.col("parent_id").alias("parent")).where(
         F.col("parent").isNotNull()
     )
@@ -237,11 +236,11 @@ def descendants(tree: DataFrame, id_col: str, root: int, max_depth: int = 64) ->
             .select(F.col("child").alias(id_col))
             .join(found, id_col, "left_anti")
             .distinct()
-            .checkpoint(eager=True)
         )
+        frontier = materialize(frontier, "tree-level")
         if frontier.isEmpty():
             break
-        found = found.unionByName(frontier).checkpoint(eager=True)
+        found = materialize(found.unionByName(frontier), "tree-found")
     return found
 
 

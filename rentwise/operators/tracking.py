@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.jsontext import fingerprint, listing_json_of
 from rentwise.functions.months import state_key, utc_date, utc_month
-from rentwise.workspace import fresh_dir
+from rentwise.workspace import materialize
 
 ORDER = ("observed_at", "partition", "offset")
 RETENTION_MONTHS = 3
@@ -33,19 +33,6 @@ def _order() -> Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as Parquet under the session's checkpoint folder and read it back.
-
-    Used where a plan reads the same decoded observations in several
-    branches: the JSON is then parsed once, and the lineage is cut, so a lost
-    executor re-reads the written table instead of re-decoding the topic.
-    Parquet keeps this columnar and compressed, and later reads prune columns.
-    """
-    path = fresh_dir(df.sparkSession, "materialized")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def first_sightings(obs: DataFrame) -> DataFrame:
     """First observation of every (month, id), by (observed_at, partition, offset)."""
     first = (

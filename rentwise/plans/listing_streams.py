@@ -14,12 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.operators.listings import DELIVERY, decode_messages, distinct_deliveries
-from rentwise.operators.tracking import materialize
 from rentwise.functions.months import utc_month
+from rentwise.operators.listings import DELIVERY, decode_messages, distinct_deliveries
 from rentwise.sources.tables import read_table, table_path
 from rentwise.streaming import jobs
-from rentwise.workspace import fresh_dir
+from rentwise.workspace import fresh_dir, materialize
 
 
 def replay_setup(

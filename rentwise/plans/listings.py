@@ -18,7 +18,7 @@ from rentwise.operators import listings as L
 from rentwise.operators import tracking as T
 from rentwise.sources.state_store import write_state_version
 from rentwise.sources.tables import read_table
-from rentwise.workspace import fresh_dir
+from rentwise.workspace import fresh_dir, materialize
 
 UTC = dt.timezone.utc
 # The instant the stored fingerprint state was dumped; the log splits here.
@@ -235,7 +235,7 @@ def changed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _lookup_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     # State and snapshot read the same observations: decode them once.
-    obs = T.materialize(
+    obs = materialize(
         _obs(spark, tables_dir, dedupe=False).select("id", "month", *T.ORDER, "price")
     )
     state = T.rebuild_state(obs, STATE_CUT)
@@ -287,7 +287,7 @@ def publish_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly price history of every listing: first, last, lowest, highest price and changes."""
-    obs = T.materialize(_obs(spark, tables_dir).select("id", "month", *T.ORDER, "price"))
+    obs = materialize(_obs(spark, tables_dir).select("id", "month", *T.ORDER, "price"))
     return T.monthly_price_history(obs, T.price_changes(obs))
 
 
