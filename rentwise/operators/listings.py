@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.jsontext import fingerprint, listing_json_of
 from rentwise.functions.months import month_number0, utc_month
-from rentwise.workspace import materialize
+from rentwise.workspace import checkpoint_root
 
 DELIVERY = ("topic", "partition", "offset")
 DECODED_FIELDS = (
@@ -222,9 +222,10 @@ def descendants(tree: DataFrame, id_col: str, root: int, max_depth: int = 64) ->
 
     Breadth-first expansion by joins, one level per round, until a round adds
     nothing; visited nodes are never added twice, so cycles end too. Each
-    level is written once to keep the plan short; only an emptiness test
-    reaches the driver.
+    level is checkpointed (reliable checkpoint in the session's checkpoint
+    folder) to keep the plan short; only an emptiness test reaches the driver.
     """
+    checkpoint_root(tree.sparkSession)
     edges = tree.select(F.col(id_col).alias("child"), F.col("parent_id").alias("parent")).where(
         F.col("parent").isNotNull()
     )
@@ -237,10 +238,10 @@ def descendants(tree: DataFrame, id_col: str, root: int, max_depth: int = 64) ->
             .join(found, id_col, "left_anti")
             .distinct()
         )
-        frontier = materialize(frontier, "tree-level")
+        frontier = frontier.checkpoint(eager=True)
         if frontier.isEmpty():
             break
-        found = materialize(found.unionByName(frontier), "tree-found")
+        found = found.unionByName(frontier).checkpoint(eager=True)
     return found
 
 
