@@ -50,3 +50,23 @@ def test_producer_feeds_consumer(spark, sf001, scratch):
     archive = jobs.run_archive(spark, source, paths)
     shown = read_table(spark, tables, "search_pages").count()
     assert archive.count() == expected and shown > 0
+
+
+def test_downloads_and_consumer_cli(spark, sf001, scratch):
+    from rentwise.plans.ingest import ratings_clean_from_downloads_job
+
+    out = os.path.join(scratch, "processed")
+    main([
+        "ratings-from-downloads", "--catalog", f"{sf001}/catalog_responses.parquet",
+        "--downloads", f"{sf001}/resource_downloads.parquet", "--raw-zone", os.path.join(scratch, "raw"),
+        "--output", out, "--reports", os.path.join(scratch, "reports"),
+    ])
+    assert read_ratings_csv(spark, out).count() == ratings_clean_from_downloads_job(spark, sf001).count()
+    assert spark.read.parquet(os.path.join(scratch, "reports", "header_check")).count() > 0
+
+    topic = os.path.join(scratch, "topic")
+    main(["producer", "--pages", f"{sf001}/search_pages.parquet", "--sink", topic])
+    main(["consumer", "--source", topic, "--output", os.path.join(scratch, "out"),
+          "--checkpoints", os.path.join(scratch, "cp")])
+    archived = spark.read.parquet(os.path.join(scratch, "out", "archive")).count()
+    assert archived == spark.read.parquet(topic).count()
