@@ -42,8 +42,3 @@ def key_month0(key: Column) -> Column:
 def key_id(key: Column) -> Column:
     """Listing id after the first hyphen of a state key, kept whole."""
     return F.when(F.instr(key, "-") > 0, F.substr(key, F.instr(key, "-") + 1))
-
-
-def months_before(month: Column, n: int) -> Column:
-    """The month ``n`` months before ``month``."""
-    return F.add_months(month, -n)

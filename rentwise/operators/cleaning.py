@@ -63,13 +63,6 @@ def select_numeric(
     return df.select(*[F.col(f"`{c}`") for c in picked])
 
 
-def numeric_columns(
-    df: DataFrame, types: tuple[type, ...] = (T.IntegerType, T.DoubleType)
-) -> list[str]:
-    """Names of the int and double columns, in schema order."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, types)]
-
-
 def filter_range(df: DataFrame, column: str, lower: float, upper: float) -> DataFrame:
     """Keep rows whose ``column`` lies in ``[lower, upper]``; null and NaN are dropped."""
     c = F.col(column)

@@ -331,8 +331,3 @@ def first_publications(flat: DataFrame) -> DataFrame:
         month_number0(F.col("month")).cast("string").alias("key"),
         listing_json_of().alias("value"),
     )
-
-
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Project to ``columns`` in order."""
-    return df.select(*[F.col(c) for c in columns])

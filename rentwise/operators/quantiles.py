@@ -70,14 +70,6 @@ def _within(v: Column, lo: float | None, hi: float | None, lo_open: bool = False
     return cond
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """Count of non-null, non-NaN values per column, in one pass."""
-    row = df.agg(
-        *[F.count(valid_value(F.col(f"`{c}`"))).alias(f"c{i}") for i, c in enumerate(columns)]
-    ).collect()[0]
-    return {c: int(row[f"c{i}"]) for i, c in enumerate(columns)}
-
-
 def exact_order_statistics(
     df: DataFrame,
     targets: Sequence[tuple[str, int]],
