@@ -28,7 +28,7 @@ from rentwise.llm.components import connected_components
 from rentwise.llm.textarrays import TextBlock, narrow, widen
 from rentwise.workspace import materialize
 
-GROUPS = 32
+GROUPS = 128
 FANOUT = 8
 
 
@@ -123,14 +123,14 @@ def cell_keys(
 
 def count_vectors(owner: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
     """Number of shingles per text and group."""
-    group = (hashes >> np.uint64(59)).astype(np.int64)
+    group = (hashes >> np.uint64(57)).astype(np.int64)
     return np.bincount(owner * GROUPS + group, minlength=texts * GROUPS).reshape(texts, GROUPS)
 
 
 def similar_points(
     cells: np.ndarray, counts: np.ndarray, components: np.ndarray, percent: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of points of one cell that may be similar and lie in different components.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of points of one cell that may be similar and lie in different components, and their bounds.
 
     ``cells`` must be sorted. Builds one tree per cell and walks all of them
     together from the roots, in portions of bounded size.
@@ -152,11 +152,11 @@ def similar_points(
         cell = cell[heads]
     roots = np.arange(len(cell))
     work = [(len(levels) - 1, roots, roots)]
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    found = [(np.zeros(0, np.int64),) * 3]
     first, second = (x.ravel() for x in np.meshgrid(np.arange(FANOUT), np.arange(FANOUT), indexing="ij"))
     while work:
         level, a, b = work.pop()
-        if len(a) > 1 << 15:
+        if len(a) > 1 << 14:
             half = len(a) // 2
             work += [(level, a[:half], b[:half]), (level, a[half:], b[half:])]
             continue
@@ -166,32 +166,26 @@ def similar_points(
         # Similar sets share at least percent / (100 + percent) of their sizes' sum.
         shared = np.minimum(top[a], top[b]).sum(axis=1)
         keep = (100 + percent) * shared >= percent * (size[a] + size[b])
-        a, b = a[keep], b[keep]
+        a, b, shared = a[keep], b[keep], shared[keep]
         if level == 0:
-            found.append((a[a != b], b[a != b]))
+            found.append((a[a != b], b[a != b], shared[a != b]))
         elif len(a):
             heads, width = levels[level - 1][4:]
             left = (heads[a][:, None] + first).ravel()
             right = (heads[b][:, None] + second).ravel()
             real = ((first < width[a][:, None]) & (second < width[b][:, None])).ravel() & (left <= right)
             work.append((level - 1, left[real], right[real]))
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+    return tuple(np.concatenate(f) for f in zip(*found))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar, by the bound first and then by their shingles."""
-    sides = []
+    """The pairs whose sets are similar, by their shingles."""
+    joined = pairs
     for side in ("a", "b"):
-        sides.append(
-            sets.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("counts", "shingles")))
-        )
-    joined = pairs.join(sides[0], "a").join(sides[1], "b")
+        joined = joined.join(sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
     sizes = F.size("shingles_a") + F.size("shingles_b")
-    least = F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y))
-    bound = F.aggregate(least, F.lit(0), lambda total, x: total + x)
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    passes = F.when((100 + percent) * bound >= percent * sizes, (100 + percent) * shared >= percent * sizes)
-    return joined.where(passes).select("a", "b")
+    return joined.where((100 + percent) * shared >= percent * sizes).select("a", "b")
 
 
 def group_similar(
@@ -280,9 +274,9 @@ def group_similar(
         owner, hashes = shingle_sets(block, width)
         sizes = np.bincount(owner, minlength=len(block))
         edges = np.append(0, np.cumsum(sizes)).astype(np.int32)
-        counts = count_vectors(owner, hashes, len(block)).astype(np.int32)
+        counts = count_vectors(owner, hashes, len(block)).astype("<u4")
         return [
-            pa.ListArray.from_arrays(np.arange(0, counts.size + 1, GROUPS, dtype=np.int32), counts.ravel()),
+            pa.array([narrow(row, 4) for row in counts], pa.binary()),
             pa.ListArray.from_arrays(edges, hashes.astype(np.int64)),
         ]
 
@@ -290,7 +284,7 @@ def group_similar(
     wanted = described.join(cells.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     marked = described.select("doc_id", "set_id").distinct().join(wanted, ["doc_id", "set_id"])
     sets = textarrays.map_texts(
-        marked.join(texts, "doc_id").select("set_id", "text"), "text", collect_sets, "counts array<int>, shingles array<long>"
+        marked.join(texts, "doc_id").select("set_id", "text"), "text", collect_sets, "counts binary, shingles array<long>"
     )
     sets = materialize(sets.dropDuplicates(["set_id"]), "compared-sets")
 
@@ -298,34 +292,43 @@ def group_similar(
     links = materialize(_verified(spokes, sets, percent), "links")
     labels = connected_components(links)
 
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = np.stack(rows["counts"].to_numpy())
-        size = counts.sum(axis=1)
-        order = np.lexsort((*counts.T[:2], size, rows["cell"]))
-        a, b = similar_points(
-            rows["cell"].to_numpy()[order], counts[order], rows["component"].to_numpy()[order], percent
+    def search(one_each: bool):
+        def work(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values(["cell", "n_shingles", "set_id"])
+            counts = np.stack([widen(c, 4) for c in rows["counts"]]).astype(np.int32)
+            component, ids = rows["component"].to_numpy(), rows["set_id"].to_numpy()
+            a, b, shared = similar_points(rows["cell"].to_numpy(), counts, component, percent)
+            swap = component[a] > component[b]
+            a, b = np.where(swap, b, a), np.where(swap, a, b)
+            names = [ids[b], ids[a]] + [-shared, component[b], component[a]] * one_each
+            order = np.lexsort(names)
+            keys = np.stack([component[a], component[b]] if one_each else [ids[a], ids[b]], axis=1)[order]
+            new = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))[: len(order)]
+            return pd.DataFrame({"a": ids[a[order][new]], "b": ids[b[order][new]]})
+
+        return work
+
+    # First the most promising pair of any two components, which joins most of what belongs together;
+    # then all pairs between components that are still apart.
+    for one_each in (True, False):
+        points = (
+            cells.select("cell", "set_id")
+            .join(labels.withColumnRenamed("item", "set_id"), "set_id", "left")
+            .withColumn("component", F.coalesce("component", "set_id"))
         )
-        ids = rows["set_id"].to_numpy()[order]
-        pairs = np.unique(np.stack([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])], axis=1), axis=0)
-        return pd.DataFrame(pairs, columns=["a", "b"])
-
-    points = (
-        cells.select("cell", "set_id")
-        .join(labels.withColumnRenamed("item", "set_id"), "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id"))
-    )
-    mixed = points.groupBy("cell").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-    points = points.join(mixed.where("_low <> _high").select("cell"), "cell").join(
-        sets.select("set_id", "counts"), "set_id"
-    )
-    pairs = (
-        points.withColumn("part", F.pmod("cell", F.lit(parts)))
-        .groupBy("part")
-        .applyInPandas(search, "a long, b long")
-        .distinct()
-    )
-    late = _verified(pairs.join(spokes, ["a", "b"], "left_anti"), sets, percent)
-    labels = connected_components(links.union(late)).withColumnRenamed("item", "set_id")
+        mixed = points.groupBy("cell").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+        points = points.join(mixed.where("_low <> _high").select("cell"), "cell").join(
+            sets.select("set_id", "counts", F.size("shingles").alias("n_shingles")), "set_id"
+        )
+        pairs = (
+            points.withColumn("part", F.pmod(F.hash("cell"), F.lit(parts)))
+            .groupBy("part")
+            .applyInPandas(search(one_each), "a long, b long")
+            .distinct()
+        )
+        links = materialize(links.union(_verified(pairs, sets, percent)), "links")
+        labels = connected_components(links)
+    labels = labels.withColumnRenamed("item", "set_id")
 
     grouped = described.join(labels, "set_id", "left").withColumn(
         "_group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))
