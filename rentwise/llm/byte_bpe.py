@@ -22,8 +22,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentwise.workspace import materialize
-
 #: How the vocabulary expects texts to be cut.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -66,19 +64,22 @@ def _unsqueeze(packed: bytes, size: int) -> np.ndarray:
     return wide.view("<u4").ravel()
 
 
-_BLOCK_SCHEMA = "block long, part int, doc_ids binary, counts binary, codes binary, words binary"
-_BLOCK_TYPES = [pa.int64(), pa.int32(), *[pa.binary()] * 4]
-_BLOCK_NAMES = ["block", "part", "doc_ids", "counts", "codes", "words"]
+_BLOCK_SCHEMA = "key long, block long, doc_ids binary, counts binary, codes binary, words binary"
+_BLOCK_TYPES = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
+_BLOCK_NAMES = ["key", "block", "doc_ids", "counts", "codes", "words"]
 
 
 def _block_rows(block: int, doc_ids: list[int], codes: list[np.ndarray], words: _Vocabulary, parts: int):
-    """One row with the block's positions, and one with its distinct words for every part."""
+    """One row with the block's positions, and one with its distinct words for every part.
+
+    The key says where a row goes: positions to their block, words to their part.
+    """
     sequence = np.concatenate(codes)
     order = np.argsort(-np.bincount(sequence, minlength=len(words)), kind="stable")
     rank = np.empty(len(words), dtype=np.int64)
     rank[order] = np.arange(len(words))  # frequent words get small numbers, which compress well
     counts = np.array([len(c) for c in codes])
-    rows = [[block, -1, np.array(doc_ids, "<i8").tobytes(), _squeeze(counts, 4), _squeeze(rank[sequence], 4), None]]
+    rows = [[block, block, np.array(doc_ids, "<i8").tobytes(), _squeeze(counts, 4), _squeeze(rank[sequence], 4), None]]
     spelled = [w.encode() for w in words]
     hashes = pd.util.hash_array(np.array(spelled, dtype=object), categorize=False)
     part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
@@ -89,7 +90,7 @@ def _block_rows(block: int, doc_ids: list[int], codes: list[np.ndarray], words:
         chosen = [spelled[i] for i in at]
         letters = b"".join(chosen)
         packed = len(letters).to_bytes(4, "little") + pa.compress(letters, codec="zstd", asbytes=True)
-        rows.append([block, int(p), None, _squeeze(np.array([len(w) for w in chosen]), 4), _squeeze(rank[at], 4), packed])
+        rows.append([int(p), block, None, _squeeze(np.array([len(w) for w in chosen]), 4), _squeeze(rank[at], 4), packed])
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _BLOCK_TYPES)], _BLOCK_NAMES)
 
 
@@ -108,7 +109,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], parts: int | None = No
 
     def cut(batches):
         pattern = regex.compile(PATTERN)
-        block, size = TaskContext.get().partitionId() << 32, 0
+        block, size = (TaskContext.get().partitionId() + 1) << 32, 0  # above all part numbers
         doc_ids, codes, words = [], [], _Vocabulary()
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -124,6 +125,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], parts: int | None = No
             yield _block_rows(block, doc_ids, codes, words, parts)
 
     def encode_words(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows[rows["words"].notna()]
         coder = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=vocabulary.value, special_tokens={})
         known: dict[bytes, list[int]] = {}
         counts, ids = [], []
@@ -138,10 +140,13 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], parts: int | None = No
                 found.append(known[word])
             counts.append(_squeeze(np.array([len(f) for f in found]), 4))
             ids.append(_squeeze(np.array([i for f in found for i in f]), 4))
-        return rows.assign(counts=counts, words=ids)
+        return rows.assign(key=rows["block"], counts=counts, words=ids)
 
-    def place(rows: pd.DataFrame) -> pd.DataFrame:
-        texts, words = rows[rows["part"] < 0].iloc[0], rows[rows["part"] >= 0]
+    def place(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        texts = texts[texts["words"].isna()]
+        if texts.empty:
+            return pd.DataFrame({"doc_id": [], "ids": []})
+        texts = texts.iloc[0]
         doc_ids = np.frombuffer(texts["doc_ids"], "<i8")
         edges = np.append(0, np.cumsum(_unsqueeze(texts["counts"], 4), dtype=np.int64))
         ids, ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
@@ -156,9 +161,10 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], parts: int | None = No
         return pd.DataFrame({"doc_id": doc_ids, "ids": [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]})
 
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    cuts = materialize(texts.mapInArrow(cut, _BLOCK_SCHEMA), "pretokens")
-    words = cuts.where("part >= 0").groupBy("part").applyInPandas(encode_words, _BLOCK_SCHEMA)
-    return cuts.where("part < 0").union(words).groupBy("block").applyInPandas(place, "doc_id long, ids binary")
+    # Both uses read one exchange, in which every row already is where its key belongs.
+    dealt = texts.mapInArrow(cut, _BLOCK_SCHEMA).repartition(parts, "key")
+    words = dealt.groupBy("key").applyInPandas(encode_words, _BLOCK_SCHEMA)
+    return dealt.groupBy("key").cogroup(words.groupBy("key")).applyInPandas(place, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
