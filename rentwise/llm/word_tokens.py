@@ -8,6 +8,7 @@ up from then on, which is many times faster than encoding every text afresh.
 from __future__ import annotations
 
 import json
+import struct
 
 import regex
 from tokenizers import Tokenizer
@@ -26,7 +27,7 @@ def _byte_letters() -> dict[int, str]:
 class WordTokens(dict):
     """Ids by word, as little-endian unsigned 32-bit numbers; a new word is encoded when first asked for."""
 
-    def __init__(self, definition: str, max_words: int = 700_000):
+    def __init__(self, definition: str, max_words: int = 1_200_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.max_words = max_words
@@ -55,7 +56,7 @@ class WordTokens(dict):
             ]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        packed = b"".join(i.to_bytes(4, "little") for i in ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= self.max_words:
             self.clear()
         self[word] = packed
