@@ -201,8 +201,8 @@ def extract(page: str | None, references: list[list]) -> str:
         constant: set[int] = set()
         match(own, reference, constant)
         left = {i for i in varying if sums[i] not in constant}
-        # A copy of the page itself says nothing about the template.
-        if 2 * sum(len(blocks[i]) for i in left) >= sum(map(len, blocks)):
+        # The page itself or a near copy of it says nothing about the template.
+        if 5 * sum(len(blocks[i]) for i in left) >= sum(map(len, blocks)):
             varying = left
     marked: dict[int, tuple[Node, int]] = {}
     for i, owner in enumerate(owners):
