@@ -22,7 +22,7 @@ DECODED_FIELDS = (
     "id", "title", "description", "url", "location", "date", "price", "furnished", "petsallowed",
 )
 # A price given as text counts only when it is a plain decimal number.
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def distinct_deliveries(envelopes: DataFrame) -> DataFrame:
@@ -217,32 +217,27 @@ def search_listings(flat: DataFrame, location_id: int, category_id: int) -> Data
     )
 
 
-def descendants(tree: DataFrame, id_col: str, root: int, max_depth: int = 64) -> DataFrame:
+def descendants(tree: DataFrame, id_col: str, root: int) -> DataFrame:
     """``root`` and every node below it in a parent-id tree, as one column ``id_col``.
 
-    Breadth-first expansion by joins, one level per round, until a round adds
-    nothing; visited nodes are never added twice, so cycles end too. Each
-    level is checkpointed (reliable checkpoint in the session's checkpoint
-    folder) to keep the plan short; only an emptiness test reaches the driver.
+    Every node looks up its ancestors in steps that double in length, so the
+    number of rounds grows with the logarithm of the number of nodes, however
+    deep the tree, and cycles end too. Each round is checkpointed (reliable
+    checkpoint in the session's checkpoint folder) to keep the plan short.
     """
     checkpoint_root(tree.sparkSession)
-    edges = tree.select(F.col(id_col).alias("child"), F.col("parent_id").alias("parent")).where(
-        F.col("parent").isNotNull()
-    )
-    found = tree.select(F.col(id_col)).where(F.col(id_col) == F.lit(root)).distinct()
-    frontier = found
-    for _ in range(max_depth):
-        frontier = (
-            frontier.join(edges, frontier[id_col] == edges["parent"])
-            .select(F.col("child").alias(id_col))
-            .join(found, id_col, "left_anti")
+    node = F.col(id_col)
+    nodes = tree.select(node.alias("node"), F.col("parent_id").alias("up"), (node == root).alias("below"))
+    nodes = nodes.where("node is not null").distinct().checkpoint(eager=True)
+    for _ in range(nodes.count().bit_length()):
+        above = nodes.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("below").alias("_below"))
+        nodes = (
+            nodes.join(above, "up", "left")
+            .select("node", F.col("next").alias("up"), (F.col("below") | F.coalesce("_below", F.lit(False))).alias("below"))
             .distinct()
+            .checkpoint(eager=True)
         )
-        frontier = frontier.checkpoint(eager=True)
-        if frontier.isEmpty():
-            break
-        found = found.unionByName(frontier).checkpoint(eager=True)
-    return found
+    return nodes.where("below").select(F.col("node").alias(id_col)).distinct()
 
 
 # Largest id set broadcast to the listing scan; larger sets are joined by shuffle.

@@ -137,14 +137,14 @@ def listing_producer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Offsets of a file-fed topic: poll id times this, plus the ad's position on the page.
-POLL_OFFSET_STRIDE = 10_000
+POLL_OFFSET_STRIDE = 1 << 31
 
 
 def topic_envelopes(messages: DataFrame, topic: str = "rent") -> DataFrame:
     """Messages as topic envelopes for a file-fed topic (one partition).
 
-    The offset is ``poll_id * 10000 + position``, unique while a results page
-    shows fewer than 10,000 ads; the timestamp is the poll time.
+    The offset is the poll id times 2^31 plus the position, which no position
+    (an int) can reach, so offsets are unique; the timestamp is the poll time.
     """
     return messages.select(
         F.col("key").cast("binary").alias("key"),

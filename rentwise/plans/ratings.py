@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentwise.operators import cleaning, outliers
 from rentwise.operators.quantiles import quartiles_frame
@@ -111,6 +112,29 @@ def filter_outliers_reference(spark: SparkSession, tables_dir: str) -> DataFrame
     return outliers.filter_outliers(_cleaned(spark, tables_dir), RATING_MEASURES, 1.5, 0.5)
 
 
+def quartiles_by_ward(ratings: DataFrame) -> DataFrame:
+    """Number and exact score quartiles of ratings per ward and property type.
+
+    Quartiles are values of the data, without interpolation. Spark counts equal
+    scores before the shuffle, so a large ward costs as many values as it has
+    different scores.
+    """
+    def quartile(share: float) -> F.Column:
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY SCORE)").cast("double")
+
+    return ratings.groupBy("WARDNAME", "PROPERTY_TYPE").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        quartile(0.25).alias("q1"),
+        quartile(0.5).alias("median"),
+        quartile(0.75).alias("q3"),
+    )
+
+
+def ratings_by_ward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare districts by the scores of their cleaned ratings."""
+    return quartiles_by_ward(filter_outliers_exact(spark, tables_dir))
+
+
 def outlier_filter_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quartiles, fences and row counts at each step of the exact sequential filter."""
     df = _cleaned(spark, tables_dir)

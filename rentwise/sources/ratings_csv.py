@@ -82,6 +82,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
         out.write.mode("overwrite")
         .options(**_COMMON)
         .option("emptyValue", '""')
+        .option("lineSep", "\n")
         .option("header", str(header).lower())
         .csv(path)
     )
@@ -90,13 +91,18 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
 def read_ratings_csv(
     spark: SparkSession, path: str, header: bool = True, schema: T.StructType = CLEAN_RATINGS_SCHEMA
 ) -> DataFrame:
-    """Read cleaned ratings written by ``write_csv`` back with their typed schema."""
+    """Read cleaned ratings written by ``write_csv`` back with their typed schema.
+
+    The line end is given, since Spark would guess it from the first record,
+    which may hold a quoted one of another kind.
+    """
     df = (
         spark.read.options(**_COMMON)
         .schema(schema)
         .option("header", str(header).lower())
         .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", "true")
+        .option("lineSep", "\n")
         .option("enforceSchema", "false" if header else "true")
         .csv(path)
     )

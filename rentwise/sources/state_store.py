@@ -52,7 +52,7 @@ def write_state_version(state: DataFrame, root: str) -> DataFrame:
     versions = committed_versions(spark, root)
     target = version_path(root, (versions[-1] + 1) if versions else 1)
     state.write.mode("errorifexists").partitionBy("month").parquet(target)
-    back = spark.read.parquet(target)
+    back = spark.read.schema(state.schema).parquet(target)  # a state without rows has no file to tell
     return back.select(*state.columns)
 
 

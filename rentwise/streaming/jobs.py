@@ -270,7 +270,7 @@ def state_upsert_batch(state_root: str) -> Callable[[DataFrame, int], None]:
                 return
             current = read_month_state(spark, state_root)
             cols = ["month", "id", "fingerprint", "observed_at"]
-            base = current.select(*cols).where(F.col("month").isin(months))
+            base = (last.limit(0) if current is None else current).select(*cols).where(F.col("month").isin(months))
             merged = (
                 base.withColumn("_p", F.lit(0))
                 .unionByName(last.select(*cols).withColumn("_p", F.lit(1)))

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from rentwise.schemas import TOPIC_SCHEMA
 
 HEARTBEAT_TOPIC = "__heartbeat__"
-LATENESS = "4 days"
-LATENESS_SECONDS = 4 * 86_400
+# A row may be 4 days late. Spark drops rows at the watermark itself, so it stays a second behind that.
+LATENESS = "4 days 1 second"
+LATENESS_SECONDS = 4 * 86_400 + 1
 
 
 def read_topic(
