@@ -29,18 +29,20 @@ def js_number(c: Column) -> Column:
 
     Integral values below 1e21 print without a fraction; others keep the
     shortest digits that Java gives for the double, written without an
-    exponent between 1e-6 and 1e21 as JavaScript does. NaN and infinities are
-    null.
+    exponent between 1e-6 and 1e21 as JavaScript does. Outside that range the
+    variant is text such as ``1.5e+21``, whose quotes ``canonical_json`` removes.
+    NaN and infinities are null.
     """
     a = F.abs(c)
     finite = c.isNotNull() & ~F.isnan(c) & (a != float("inf"))
     integral = (c % F.lit(1.0)) == 0
     text = c.cast("string")
+    exponent = F.regexp_replace(F.regexp_replace(text, r"(\.0)?E-", "e-"), r"(\.0)?E", "e+")
     num = (
         F.when(integral & (a < 1e21), c.cast("decimal(38,0)").cast("variant"))
+        .when((a >= 1e21) | (a < 1e-6), exponent.cast("variant"))
         .when(a >= 1.0, text.try_cast("decimal(38,17)").cast("variant"))
-        .when(a >= 1e-6, text.try_cast("decimal(38,37)").cast("variant"))
-        .otherwise(F.try_parse_json(text))
+        .otherwise(text.try_cast("decimal(38,37)").cast("variant"))
     )
     return F.when(finite, num)
 
@@ -53,14 +55,20 @@ def _lower_hex_escapes(json: Column) -> Column:
     return F.when(F.instr(json, "\\u00") > 0, fixed).otherwise(json)
 
 
-def canonical_json(fields: Sequence[tuple[str, Column]]) -> Column:
+def canonical_json(fields: Sequence[tuple[str, Column]], numbers: Sequence[str] = ("price",)) -> Column:
     """JSON object of ``(name, value)`` pairs with sorted keys and nulls omitted.
 
-    Double values should be passed through ``js_number`` first.
+    ``numbers`` names the fields whose values come from ``js_number``.
     """
     ordered = sorted(fields, key=lambda kv: kv[0])
     obj = F.struct(*[v.alias(k) for k, v in ordered])
-    return _lower_hex_escapes(F.to_json(obj, _JSON_OPTIONS))
+    json = _lower_hex_escapes(F.to_json(obj, _JSON_OPTIONS))
+    for name in numbers:
+        # Quotes inside a string are escaped, so this text can only be the field itself.
+        quoted = f'"{name}":"'
+        bare = F.regexp_replace(json, quoted + '([^"]*)"', f'"{name}":$1')
+        json = F.when(F.instr(json, quoted) > 0, bare).otherwise(json)
+    return json
 
 
 def listing_json(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions.jsontext import fingerprint, listing_json_of
 from rentwise.functions.months import month_number0, utc_month
+from rentwise.functions.strictjson import parse_json
 from rentwise.workspace import checkpoint_root
 
 DELIVERY = ("topic", "partition", "offset")
@@ -78,7 +79,7 @@ def decode_messages(envelopes: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     text = value.cast("string")
-    doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    doc = parse_json(text)
     # The parsed document comes out of a generator: a later filter (on ``valid``
     # above all) is then evaluated on the parsed column instead of being pushed
     # below it with the parse inlined, which would parse each message again for

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentwise.functions.strictjson import parse_json
+
 # Folder of the raw zone that holds the building-evaluation resources.
 RATINGS_FOLDER = "apartment_ratings"
 
@@ -28,8 +30,9 @@ def catalog_resources(
     ``matches_scan`` tells whether a ``*.csv`` scan of the raw zone would read
     the object, which it does not when the name lacks the suffix.
     """
-    doc = F.try_parse_json(F.col("body"))
-    counted = responses.select("fetched_at", doc.alias("doc")).where(
+    # A generator keeps later filters from parsing each answer again.
+    parsed = responses.select("fetched_at", F.inline(F.array(F.struct(parse_json(F.col("body")).alias("doc")))))
+    counted = parsed.where(
         (_kind(F.try_variant_get("doc", "$.success", "variant")) == "BOOLEAN")
         & F.try_variant_get("doc", "$.success", "boolean")
         & _kind(F.try_variant_get("doc", "$.result.resources", "variant")).startswith("ARRAY")

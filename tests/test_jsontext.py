@@ -13,12 +13,14 @@ UTC = dt.timezone.utc
 
 
 def test_numbers_as_javascript_writes_them(spark):
-    values = [1500.0, 1450.5, 12000000.0, 0.1, -0.0, 1e-6, 1234567.891, 99999999999.25, None, float("nan")]
+    values = [1500.0, 1450.5, 12000000.0, 0.1, -0.0, 1e-6, 1234567.891, 99999999999.25, None, float("nan"),
+              1e21, -1.5e300, 1e-7, 2.5e-10]
     df = spark.createDataFrame([(v,) for v in values], "p double")
-    got = [r[0] for r in df.select(canonical_json([("p", js_number(F.col("p")))])).collect()]
+    got = [r[0] for r in df.select(canonical_json([("p", js_number(F.col("p")))], numbers=["p"])).collect()]
     assert got == [
         '{"p":1500}', '{"p":1450.5}', '{"p":12000000}', '{"p":0.1}', '{"p":0}', '{"p":0.000001}',
         '{"p":1234567.891}', '{"p":99999999999.25}', "{}", "{}",
+        '{"p":1e+21}', '{"p":-1.5e+300}', '{"p":1e-7}', '{"p":2.5e-10}',
     ]
 
 
