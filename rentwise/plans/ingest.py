@@ -11,7 +11,7 @@ from rentwise.plans.ratings import clean_and_write
 from rentwise.sources import landed_csv, raw_zone
 from rentwise.sources.catalog import catalog_resources as select_resources
 from rentwise.sources.tables import read_table
-from rentwise.workspace import fresh_dir
+from rentwise.workspace import fresh_dir, materialize
 
 
 def catalog_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,15 +42,20 @@ def _csv_objects(landed: DataFrame) -> DataFrame:
     return landed.where(F.col("object_key").endswith(".csv"))
 
 
+def _csv_records(landed: DataFrame) -> DataFrame:
+    """Records of the landed CSV objects, parsed once for all that reads them."""
+    return materialize(landed_csv.csv_records(_csv_objects(landed)), "csv-records")
+
+
 def scan_rating_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed CSV objects read as one all-string table, columns matched by header name."""
-    records = landed_csv.csv_records(_csv_objects(_landed(spark, tables_dir)))
+    records = _csv_records(_landed(spark, tables_dir))
     return landed_csv.rows_by_header(records)
 
 
 def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header and record-shape report of every landed CSV object."""
-    records = landed_csv.csv_records(_csv_objects(_landed(spark, tables_dir)))
+    records = _csv_records(_landed(spark, tables_dir))
     return landed_csv.header_report(records)
 
 
@@ -64,19 +69,16 @@ def run_ratings_from_downloads(
     beside it. Quartiles are computed over all files together.
     """
     landed = run_ingest(catalog, downloads, raw_zone_path)
-    records = landed_csv.csv_records(_csv_objects(landed)).persist()
-    try:
-        landed_csv.header_report(records).write.mode("overwrite").parquet(
-            os.path.join(report_path, "header_check")
-        )
-        rows = landed_csv.rows_by_header(records).drop("object_key")
-        result = clean_and_write(
-            rows, output_path, profile_path=os.path.join(report_path, "null_profile")
-        )
-        result.written.count()
-        return result.written
-    finally:
-        records.unpersist()
+    records = _csv_records(landed)
+    landed_csv.header_report(records).write.mode("overwrite").parquet(
+        os.path.join(report_path, "header_check")
+    )
+    rows = landed_csv.rows_by_header(records).drop("object_key")
+    result = clean_and_write(
+        rows, output_path, profile_path=os.path.join(report_path, "null_profile")
+    )
+    result.written.count()
+    return result.written
 
 
 def ratings_clean_from_downloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:

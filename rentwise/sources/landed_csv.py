@@ -4,7 +4,7 @@ Files landed from a catalog need not share a layout: headers differ in order,
 a column may be missing, records may be short or long. Each object is parsed
 by one task with Python's ``csv`` module (UTF-8, byte-order mark ignored, LF
 or CRLF, quoted commas, line breaks and doubled quotes), emitting one row per
-record with its fields. Everything after that, header matching, validation
+record with its fields, some thousand at a time. Everything after that, header matching, validation
 and projection, is Spark expressions and aggregates.
 """
 
@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
+import re
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -26,24 +28,33 @@ from rentwise.schemas import RATING_COLUMNS
 # the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Records handed to Spark at once, which bounds a task's memory beside the file itself.
+CHUNK_RECORDS = 10_000
+_LONE_CR = re.compile(r"\r(?!\n)")
 RECORD_SCHEMA = "object_key string, record_no bigint, fields array<string>"
 
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     csv.field_size_limit(sys.maxsize)  # long comment fields are legitimate
     for batch in batches:
-        keys, nos, fields = [], [], []
         for key, content in zip(batch["object_key"], batch["content"]):
-            text = bytes(content).decode("utf-8-sig", errors="replace")
-            n = 0
-            for rec in csv.reader(io.StringIO(text, newline="")):
-                if not rec:
-                    continue  # blank line
-                keys.append(key)
-                nos.append(n)
-                fields.append(rec)
-                n += 1
-        yield pd.DataFrame({"object_key": keys, "record_no": nos, "fields": fields})
+            numbered = enumerate(_parse(bytes(content).decode("utf-8-sig", errors="replace")))
+            while chunk := list(itertools.islice(numbered, CHUNK_RECORDS)):
+                numbers, fields = zip(*chunk)
+                yield pd.DataFrame({"object_key": key, "record_no": numbers, "fields": fields})
+
+
+def _parse(text: str) -> Iterator[list[str]]:
+    """Records of one file without blank lines; a file without any has one record of no fields."""
+    hold = None
+    if _LONE_CR.search(text):
+        # The csv module takes every carriage return for a line end; one alone is data here.
+        hold = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+        text = _LONE_CR.sub(hold, text)
+    records = (r for r in csv.reader(io.StringIO(text, newline="")) if r)
+    first = next(records, [])
+    for record in itertools.chain([first], records):
+        yield [f.replace(hold, "\r") for f in record] if hold else record
 
 
 def csv_records(objects: DataFrame) -> DataFrame:

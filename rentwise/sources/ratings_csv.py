@@ -9,6 +9,8 @@ a null is an unquoted empty field and an empty string a quoted empty field
 from __future__ import annotations
 
 import csv
+import functools
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from pyspark.sql import types as T
 from rentwise.schemas import CLEAN_RATINGS_SCHEMA
 
 # Stand-in used while reading for a quoted empty field, turned back into ''.
-_EMPTY_MARK = "\u0000"
+# It is new in every process, so no data can hold it.
+_EMPTY_MARK = f"empty-{uuid.uuid4().hex}"
 
 _COMMON = {
     "quote": '"',
@@ -29,34 +32,44 @@ _COMMON = {
 }
 
 
-def header_schema(spark: SparkSession, path: str) -> T.StructType:
-    """An all-string schema named by the header line of the files at ``path``."""
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
-        raise ValueError(f"no CSV header found at {path}")
-    names = next(csv.reader([first[0][0].lstrip("\ufeff")]))
-    return T.StructType([T.StructField(n, T.StringType()) for n in names])
+def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Column names of every non-empty file at ``path``, from its first line.
+
+    Only one line per file reaches the driver.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id()).alias("at"),
+        "value",
+    )
+    first = lines.where("at.block = 0").groupBy("file").agg(F.min_by("value", "at").alias("line"))
+    return {r.file: next(csv.reader([r.line.lstrip("\ufeff")]), []) for r in first.orderBy("file").collect()}
 
 
 def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read headed CSV files as one all-string table with an explicit schema from the header.
+    """Read headed CSV files as one all-string table, columns matched by header name.
 
-    Every file's header is checked against that schema, so a file whose
-    columns are reordered or missing fails the read instead of being
-    misaligned; landed files whose layouts differ are read with
-    ``rentwise.sources.landed_csv`` instead. ``multi_line`` keeps quoted line
-    breaks inside a value at the cost of reading each file in one task.
+    Files that share a header are read together with an explicit schema. The
+    columns come in the order of the first file; a file without one of them
+    has nulls there. ``multi_line`` keeps quoted line breaks inside a value at
+    the cost of reading each file in one task.
     """
-    df = (
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file, names in file_headers(spark, path).items():
+        layouts.setdefault(tuple(names), []).append(file)
+    if not layouts:
+        raise ValueError(f"no CSV header found at {path}")
+    parts = [
         spark.read.options(**_COMMON)
-        .schema(header_schema(spark, path))
+        .schema(T.StructType([T.StructField(n, T.StringType()) for n in names]))
         .option("header", "true")
         .option("enforceSchema", "false")
         .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", str(multi_line).lower())
-        .csv(path)
-    )
-    return _restore_empty(df)
+        .csv(files)
+        for names, files in layouts.items()
+    ]
+    return _restore_empty(functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
 
 
 def _restore_empty(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from rentwise.sources.ratings_csv import read_ratings_csv, write_csv
 
 def test_round_trip_keeps_every_value(spark, scratch):
     # Made-up values that CSV writers commonly damage.
-    odd_text = ["", " lead", "trail ", " nbsp ", 'q"uote', "a,b", "line\nbreak", "crlf\r\nx", "café 😀", None, "\\", "NaN"]
+    odd_text = ["", " lead", "trail ", " nbsp ", 'q"uote', "a,b", "line\nbreak", "crlf\r\nx", "café 😀", None, "\\", "NaN", "\x00"]
     rows = [
         (str(i), "R", t, "T", "W", t, i, -i, 0.1 * i, 43.000001 + i, -79.123456789)
         for i, t in enumerate(odd_text)
@@ -51,18 +51,15 @@ def test_cleaning_job_from_headed_csv(spark, sf001, scratch):
     assert from_csv.profile.collect() == from_table.profile.collect()
 
 
-def test_scan_rejects_reordered_header(spark, scratch):
-    import pytest
-
+def test_scan_matches_columns_by_header_name(spark, scratch):
     from rentwise.sources.ratings_csv import scan_csv
 
     folder = os.path.join(scratch, "mixed")
     os.makedirs(folder)
-    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
-        fh.write("_id,RSN\n1,10\n")
-    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as fh:
-        fh.write("RSN,_id\n20,2\n")
-    with pytest.raises(Exception):
-        scan_csv(spark, folder).collect()
-    only_a = scan_csv(spark, os.path.join(folder, "a.csv")).collect()
-    assert [tuple(r) for r in only_a] == [("1", "10")]
+    files = {"a.csv": "_id,RSN\n1,10\n", "b.csv": "RSN,_id\n20,2\n", "c.csv": "_id\n3\n", "d.csv": ""}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    found = scan_csv(spark, folder)
+    assert found.columns == ["_id", "RSN"]
+    assert sorted(map(tuple, found.collect())) == [("1", "10"), ("2", "20"), ("3", None)]

@@ -93,6 +93,20 @@ def test_header_report(spark):
     )
 
 
+def test_empty_files_and_lone_carriage_returns(spark):
+    # Made-up files: one empty, one blank, one with a carriage return inside a value.
+    rows = [("e.csv", b""), ("blank.csv", b"\n\n"), ("cr.csv", b'_id,RSN\r\n1,a\rb\r\n2,"c\rd"\r\n')]
+    for some in (rows, rows[:1]):
+        objects = spark.createDataFrame(some, "object_key string, content binary")
+        records = landed_csv.csv_records(objects)
+        report = {r.object_key: r for r in landed_csv.header_report(records).collect()}
+        assert len(report) == len(some)
+        assert (report["e.csv"].header_ok, len(report["e.csv"].missing), report["e.csv"].records) == (False, 11, 0)
+    objects = spark.createDataFrame(rows, "object_key string, content binary")
+    fields = landed_csv.csv_records(objects).where("object_key = 'cr.csv' and record_no > 0").orderBy("record_no")
+    assert [r.fields for r in fields.collect()] == [["1", "a\rb"], ["2", "c\rd"]]
+
+
 def test_landing_replaces_only_its_keys(spark, scratch):
     zone = os.path.join(scratch, "raw")
     downloads = spark.createDataFrame(
