@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rentwise.functions.jsontext import fingerprint, listing_json_of
@@ -25,6 +26,7 @@ from rentwise.schemas import TOPIC_SCHEMA
 from rentwise.sources.state_store import committed_versions, read_month_state, write_months
 from rentwise.streaming.price_changes import stream_price_changes
 from rentwise.streaming.topic import (
+    HEARTBEAT_TOPIC,
     LATENESS_SECONDS,
     distinct_envelopes,
     read_topic,
@@ -158,12 +160,41 @@ class ConsumerPaths:
         return os.path.join(self.checkpoint_root, name)
 
 
+def _stored_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    schema = T.StructType([*TOPIC_SCHEMA.fields, T.StructField("batch", T.LongType())])
+    return spark.read.schema(schema).parquet(root)
+
+
+def topic_copy_batch(root: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function storing the deliveries that no earlier micro-batch stored.
+
+    Comparing with the stored keys instead of a watermark loses no row, however
+    late. Each micro-batch has its own folder, which a replay writes again.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("topic") != HEARTBEAT_TOPIC).dropDuplicates(list(DELIVERY))
+        if batch_id > 0:
+            stored = _stored_envelopes(batch.sparkSession, root).where(F.col("batch") < batch_id)
+            new = new.join(stored.select(*DELIVERY), list(DELIVERY), "left_anti")
+        new.select(*TOPIC_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+            os.path.join(root, f"batch={batch_id}")
+        )
+
+    return apply
+
+
 def run_topic_copy(spark: SparkSession, source: TopicSource, paths: ConsumerPaths) -> DataFrame:
     """Distinct envelopes of the topic, persisted as Parquet; returns the persisted rows."""
-    q = _start(distinct_envelopes(source.read(spark)).select(*TOPIC_SCHEMA.fieldNames()),
-               paths.out("envelopes"), paths.checkpoint("envelopes"))
+    root = paths.out("envelopes")
+    q = (
+        source.read(spark).writeStream.foreachBatch(topic_copy_batch(root))
+        .option("checkpointLocation", paths.checkpoint("envelopes"))
+        .trigger(availableNow=True)
+        .start()
+    )
     _await([q])
-    return spark.read.schema(TOPIC_SCHEMA).parquet(paths.out("envelopes"))
+    return _stored_envelopes(spark, root).drop("batch")
 
 
 def run_first_seen(spark: SparkSession, source: TopicSource, paths: ConsumerPaths) -> DataFrame:

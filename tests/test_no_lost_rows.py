@@ -6,11 +6,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from rentwise.functions.strictjson import parse_json
 from rentwise.operators.listings import descendants
 from rentwise.plans.listings import topic_envelopes
 from rentwise.plans.ratings import quartiles_by_ward
 from rentwise.sources.ratings_csv import read_ratings_csv, write_csv
 from rentwise.sources.state_store import write_state_version
+from rentwise.streaming import jobs
 from rentwise.streaming.topic import LATENESS_SECONDS
 
 
@@ -55,3 +57,37 @@ def test_quartiles_by_ward_are_values_of_the_data(spark):
         ("A", "x", 5, 20.0, 30.0, 40.0),
         ("a", "x", 2, 1.0, 1.0, 2.0),
     ]
+
+
+def test_topic_copy_keeps_rows_of_any_lateness_once(spark, scratch):
+    source = os.path.join(scratch, "topic")
+    # Made-up deliveries: the second file repeats one and brings one that is two months late.
+    for rows in (["(0, timestamp'2024-03-01')", "(1, timestamp'2024-03-02')"],
+                 ["(1, timestamp'2024-03-02')", "(2, timestamp'2024-01-01')"]):
+        spark.sql(
+            "select cast('2' as binary) key, cast('{}' as binary) value, 'rent' topic, 0 partition, "
+            f"cast(o as bigint) offset, t timestamp, 0 timestampType from values {', '.join(rows)} v(o, t)"
+        ).coalesce(1).write.mode("append").parquet(source)
+        paths = jobs.ConsumerPaths(os.path.join(scratch, "out"), os.path.join(scratch, "checkpoints"))
+        copied = jobs.run_topic_copy(spark, jobs.TopicSource(source), paths)
+    assert sorted(r.offset for r in copied.collect()) == [0, 1, 2]
+
+
+def test_json_must_be_one_whole_value(spark):
+    # Made-up texts around the edge of well-formed JSON.
+    texts = {
+        '{"id":"1"}': '{"id":"1"}',
+        ' {"id":"1"}\n': '{"id":"1"}',
+        '{"id":"1"} trailing': None,
+        '{"id":"1"}{"id":"2"}': None,
+        '{"id":"1"},0] x': None,
+        '{"id":"1","price":5,"id":"2"}': '{"id":"2","price":5}',
+        '{"id":"1","id":"2"} x': None,
+        '{"id":"1","id":': None,
+        "null": "null",
+        "7": "7",
+        "": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = {r.text: r.json for r in rows.select("text", F.to_json(parse_json(F.col("text"))).alias("json")).collect()}
+    assert found == texts
