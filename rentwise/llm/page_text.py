@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentwise.workspace import materialize
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|title|iframe|svg|select|object)\b[^>]*?(?:/>|>.*?(?:</\1\s*>|\Z))"
@@ -261,10 +263,12 @@ def extract_pages(pages: DataFrame, references: int = 2) -> DataFrame:
     # Only pages that stand for their host are outlined: the first by hash in each of a few groups.
     drawn = rows.where("host <> '' and html is not null").select("host", F.xxhash64("html").alias("draw"))
     first = drawn.groupBy("host", F.pmod("draw", F.lit(references)).alias("_group")).agg(F.min("draw").alias("draw"))
+    # Of a written table Spark knows the size: it broadcasts a small one, and whole pages needn't move to join it.
+    first = materialize(first.select("host", "draw"), "template-pages")
     chosen = (
         rows.where("html is not null")
         .withColumn("draw", F.xxhash64("html"))
-        .join(first.select("host", "draw"), ["host", "draw"], "left_semi")
+        .join(first, ["host", "draw"], "left_semi")
         .select("host", "draw", "html")
     )
     outlines = (
@@ -273,6 +277,7 @@ def extract_pages(pages: DataFrame, references: int = 2) -> DataFrame:
         .groupBy("host")
         .agg(F.collect_list("outline").alias("outlines"))
     )
+    outlines = materialize(outlines, "outlines")
 
     def work(batches):
         names = ["page_id", "url", "text"]
