@@ -37,7 +37,11 @@ def letter_grams(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer(block.data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
     first = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])[block.bounds]
     small = np.minimum(points, 0xFFFF)
-    letters = np.where(points > 0xFFFF, points < 0x1F000, _IS_LETTER[small])
+    letters = _IS_LETTER[small]
+    high = np.flatnonzero(points > 0xFFFF)
+    if len(high):
+        kinds, at = np.unique(points[high], return_inverse=True)
+        letters[high] = np.array([chr(k).isalpha() for k in kinds])[at]
     points = np.where(points > 0xFFFF, points, _LOWER[small]) * letters
     # Every text is led and followed by an edge, so that its shortest words have n-grams.
     points = np.insert(points, first, 0)
