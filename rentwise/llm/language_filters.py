@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rentwise.llm import textarrays
 from rentwise.llm.textarrays import TextBlock
+from rentwise.workspace import materialize
 
 UNDETERMINED = "und"
 WIDTH = 3
@@ -130,7 +131,8 @@ def learn_filters(
     or a language teach nothing.
     """
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"))
+    # Of a written table Spark knows the size: it broadcasts it, and whole texts needn't gather by language.
+    sizes = materialize(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows")), "language-sizes")
     draw = F.pmod(F.xxhash64(F.col("doc_id")), F.lit(1 << 20)) / (1 << 20)
     chosen = rows.join(sizes, "lang").where(draw * F.col("_rows") < texts_per_language).select("lang", "text")
 
