@@ -241,11 +241,31 @@ def descendants(tree: DataFrame, id_col: str, root: int) -> DataFrame:
     return nodes.where("below").select(F.col("node").alias(id_col)).distinct()
 
 
+def ancestors(tree: DataFrame, id_col: str) -> DataFrame:
+    """Every node with itself and each node above it, once, as ``id_col`` and ``ancestor``.
+
+    The paths double in length each round until none is new, so deep trees
+    take few rounds and loops end. Parents missing from ``tree`` are no nodes.
+    """
+    checkpoint_root(tree.sparkSession)
+    nodes = tree.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("node"), "parent_id")
+    known = nodes.select(F.col("node").alias("parent_id"))
+    up = nodes.join(known, "parent_id", "left_semi").select("node", F.col("parent_id").alias("ancestor"))
+    pairs = nodes.select("node", F.col("node").alias("ancestor")).union(up).distinct().checkpoint(eager=True)
+    before, found = 0, pairs.count()
+    while found > before:
+        further = pairs.select(F.col("node").alias("ancestor"), F.col("ancestor").alias("_next"))
+        pairs = pairs.join(further, "ancestor").select("node", F.col("_next").alias("ancestor")).distinct()
+        pairs = pairs.checkpoint(eager=True)
+        before, found = found, pairs.count()
+    return pairs.withColumnRenamed("node", id_col)
+
+
 # Largest id set broadcast to the listing scan; larger sets are joined by shuffle.
 BROADCAST_MAX_IDS = 1_000_000
 
 
-def _small_side(ids: DataFrame) -> DataFrame:
+def small_side(ids: DataFrame) -> DataFrame:
     """Broadcast an id set only after counting it (it is already materialized)."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_MAX_IDS else ids
 
@@ -259,8 +279,8 @@ def search_in_region(
     task; the subtree id sets are broadcast instead when their counted size
     allows, and the listings are filtered where they are read.
     """
-    locs = _small_side(descendants(locations, "location_id", location_id))
-    cats = _small_side(descendants(categories, "category_id", category_id))
+    locs = small_side(descendants(locations, "location_id", location_id))
+    cats = small_side(descendants(categories, "category_id", category_id))
     return flat.join(locs, "location_id", "left_semi").join(cats, "category_id", "left_semi")
 
 

@@ -62,6 +62,12 @@ def archive_listings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.run_archive(spark, source, paths)
 
 
+def stream_quarantine_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that could not be decoded, per UTC day and reason, to watch the producer's health."""
+    source, paths = replay_setup(spark, tables_dir, "quarantine-counts")
+    return jobs.run_quarantine_counts(spark, source, paths)
+
+
 def stream_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint state after the stream's micro-batches are applied to the dump."""
     source, paths = replay_setup(spark, tables_dir, "state-upsert")

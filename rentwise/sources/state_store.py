@@ -46,12 +46,12 @@ def read_current_state(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(version_path(root, versions[-1]))
 
 
-def write_state_version(state: DataFrame, root: str) -> DataFrame:
+def write_state_version(state: DataFrame, root: str, partition_by: tuple[str, ...] = ("month",)) -> DataFrame:
     """Write ``state`` as the next version under ``root`` and return it as read back."""
     spark = state.sparkSession
     versions = committed_versions(spark, root)
     target = version_path(root, (versions[-1] + 1) if versions else 1)
-    state.write.mode("errorifexists").partitionBy("month").parquet(target)
+    state.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
     back = spark.read.schema(state.schema).parquet(target)  # a state without rows has no file to tell
     return back.select(*state.columns)
 

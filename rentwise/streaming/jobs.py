@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rentwise.functions.jsontext import fingerprint, listing_json_of
-from rentwise.functions.months import state_key, utc_month
+from rentwise.functions.months import state_key, utc_date, utc_month
 from rentwise.operators.listings import DELIVERY, decode_messages
 from rentwise.schemas import TOPIC_SCHEMA
 from rentwise.sources.state_store import committed_versions, read_month_state, write_months
@@ -239,6 +239,28 @@ def run_archive(spark: SparkSession, source: TopicSource, paths: ConsumerPaths)
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(paths.out("archive")).select(*ARCHIVE_COLUMNS)
 
 
+def run_quarantine_counts(spark: SparkSession, source: TopicSource, paths: ConsumerPaths) -> DataFrame:
+    """Distinct quarantined deliveries per UTC day and reason.
+
+    The stream only notes each delivery that cannot be decoded, without a
+    watermark, so a message counts on its own day however late it comes. The
+    few notes are counted when read, where redeliveries collapse even if they
+    came in different micro-batches or runs.
+    """
+    messages = source.read(spark).where(F.col("topic") != HEARTBEAT_TOPIC)
+    notes = decode_messages(messages).where(~F.col("valid")).select(
+        *DELIVERY, utc_date(F.col("timestamp")).alias("day"), "reason"
+    )
+    _await([_start(notes, paths.out("quarantine_notes"), paths.checkpoint("quarantine_notes"))])
+    schema = "topic string, partition int, offset bigint, day date, reason string"
+    return (
+        spark.read.schema(schema).parquet(paths.out("quarantine_notes"))
+        .dropDuplicates(list(DELIVERY))
+        .groupBy("day", "reason")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+
+
 def start_consumer(
     spark: SparkSession, source: TopicSource, paths: ConsumerPaths, continuous: bool = False
 ) -> list[StreamingQuery]:
