@@ -30,6 +30,8 @@ from rentwise.workspace import materialize
 
 GROUPS = 128
 FANOUT = 8
+#: Tasks that share the rows of one group when they learn its smallest id.
+SHARES = 16
 
 
 def shingle_sets(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -333,7 +335,15 @@ def group_similar(
     grouped = described.join(labels, "set_id", "left").withColumn(
         "_group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))
     )
-    smallest = grouped.groupBy("_group").agg(F.min("doc_id").alias("_smallest"))
-    return grouped.join(smallest, "_group", "left").select(
+    # A group may hold much of the corpus, so its smallest id is sent to several tasks that share its rows.
+    smallest = (
+        grouped.where("_group is not null")
+        .groupBy("_group")
+        .agg(F.min("doc_id").alias("_smallest"), F.count(F.lit(1)).alias("_rows"))
+        .where("_rows > 1")
+        .select("_group", "_smallest", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share"))
+    )
+    grouped = grouped.withColumn("_share", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).cast("int"))
+    return grouped.join(smallest, ["_group", "_share"], "left").select(
         F.col("doc_id").alias(id_column), "n_shingles", F.coalesce("_smallest", "doc_id").alias("component_id")
     )
