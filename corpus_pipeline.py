@@ -2,7 +2,7 @@
 
 ``STAGES`` lists the steps in order. Each takes the session, the documents that
 the step before kept and the folder of tables, and returns documents with the
-same columns; the last returns the places of all pieces in the sequences.
+same columns; the last returns the sequences, with their token ids.
 ``run`` writes every step's result before the next one reads it.
 """
 
@@ -57,10 +57,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Places of all documents' pieces in sequences of 2048 tokens."""
+    """Sequences of up to 2048 token ids that hold all documents, and which piece stands where."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.cut_pieces(docs, tokenizer, end_id=0, capacity=2048)
-    return packing.pack(materialize(pieces, "pieces"), capacity=2048)
+    return packing.pack_sequences(docs, tokenizer, end_id=0, capacity=2048)
 
 
 STAGES = [

@@ -5,6 +5,9 @@ dealt to parts. Every part is packed by best-fit decreasing, and dual-feasible
 functions give a number of sequences that no packing of the part can stay
 below. A part that needs no more is certified and done. The others keep their
 full sequences and exchange the rest, which is dealt and packed anew together.
+
+Only the lengths travel while places are sought. The token ids stay in a
+written table until every piece has its place, and are then joined to sequences.
 """
 
 from __future__ import annotations
@@ -15,23 +18,31 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentwise.llm.textarrays import narrow, widen
 from rentwise.llm.word_tokens import word_tokens
 from rentwise.workspace import materialize
 
 _PIECES = {
-    "doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()
+    "doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(),
+    "row": pa.int64(), "packed_ids": pa.binary(),
 }
+_PLACES = ("doc_id", "piece", "start", "length", "offset")
+#: Sequences that are put together at a time.
+_PORTION = 1000
 
 
 def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """Pieces of every document's ids, which ``end_id`` follows.
 
     Only documents of more than ``capacity`` ids are cut, into pieces of that
-    length and a last one. Returns ``doc_id``, ``piece``, ``start``, ``length``
-    and ``ids_crc32``. Null and empty texts have one piece, the end id.
+    length and a last one. Returns ``doc_id``, ``piece``, ``start``, ``length``,
+    ``ids_crc32``, ``row`` (a number of its own for every piece, repeated
+    documents included) and ``packed_ids``, the compressed ids. Null and empty
+    texts have one piece, the end id.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
@@ -39,18 +50,22 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity:
 
     def work(batches) -> Iterator[pa.RecordBatch]:
         encoder = word_tokens(definition.value)
+        codec = pa.Codec("zstd", compression_level=1)
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = encoder.encode(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                    packed = codec.compress(narrow(np.frombuffer(part, "<u4"), 4), asbytes=True)
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), row, packed))
+                    row += 1
             columns = zip(*rows) if rows else [[] for _ in _PIECES]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, _PIECES.values())], list(_PIECES))
 
     return documents.select("doc_id", "text").mapInArrow(
-        work, "doc_id long, piece int, start long, length long, ids_crc32 long"
+        work, "doc_id long, piece int, start long, length long, ids_crc32 long, row long, packed_ids binary"
     )
 
 
@@ -110,6 +125,8 @@ def pack(pieces: DataFrame, capacity: int, rounds: int = 3, part_rows: int = 50_
     whether a piece's part was proven to need all its sequences.
     """
     columns = pieces.columns
+    # The number of a row depends on how the input was read; the packing must not.
+    content = [c for c in columns if c != "row"]
     schema = pieces.schema.simpleString()[7:-1] + ",sequence_id:bigint,offset:bigint,certified:boolean,open:boolean"
 
     def pack_parts(rows: DataFrame, turn: int) -> DataFrame:
@@ -129,7 +146,7 @@ def pack(pieces: DataFrame, capacity: int, rounds: int = 3, part_rows: int = 50_
                 open=~full[bins] & (not certified),
             )
 
-        dealt = rows.withColumn("_part", F.pmod(F.hash(*columns, F.lit(turn)), F.lit(parts)))
+        dealt = rows.withColumn("_part", F.pmod(F.hash(*content, F.lit(turn)), F.lit(parts)))
         return materialize(dealt.groupBy("_part").applyInPandas(work, schema), "packed")
 
     packed = pack_parts(pieces, 0)
@@ -144,3 +161,51 @@ def pack(pieces: DataFrame, capacity: int, rounds: int = 3, part_rows: int = 50_
             break
         done, rest = done.union(again.where("not open")), again.where("open")
     return done.union(rest).drop("open")
+
+
+def pack_sequences(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
+    """Sequences of up to ``capacity`` token ids that hold all ``documents`` (``doc_id``, ``text``).
+
+    Returns ``sequence_id``, ``certified``, ``ids`` (little-endian unsigned
+    32-bit numbers) and ``pieces``: in order, the ``doc_id``, ``piece``,
+    ``start`` in the document, ``length`` and ``offset`` in the sequence of all
+    that it holds. ``end_id`` follows every document.
+    """
+    pieces = materialize(cut_pieces(documents, tokenizer_file, end_id, capacity), "pieces")
+    placed = pack(pieces.drop("packed_ids"), capacity)
+
+    def work(batches) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            for first in range(0, batch.num_rows, _PORTION):
+                portion = batch.slice(first, _PORTION)
+                held = portion.column("held")
+                flat = held.flatten()
+                lengths = flat.field("length").to_pylist()
+                parts = [
+                    widen(codec.decompress(packed.as_buffer(), 4 * length, asbytes=True), 4).astype("<u4").tobytes()
+                    for packed, length in zip(flat.field("packed_ids"), lengths)
+                ]
+                edges = np.append(0, np.cumsum(held.value_lengths().to_numpy())).astype(np.int32)
+                ids = [b"".join(parts[a:b]) for a, b in zip(edges[:-1], edges[1:])]
+                places = pa.StructArray.from_arrays([flat.field(name) for name in _PLACES], list(_PLACES))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        portion.column("sequence_id"), portion.column("certified"), pa.array(ids, pa.binary()),
+                        pa.ListArray.from_arrays(edges, places),
+                    ],
+                    ["sequence_id", "certified", "ids", "pieces"],
+                )
+
+    held = F.struct("offset", "doc_id", "piece", "start", "length", "packed_ids")
+    return (
+        placed.join(pieces.select("row", "packed_ids"), "row")
+        .repartition("sequence_id")
+        .groupBy("sequence_id")
+        .agg(F.first("certified").alias("certified"), F.sort_array(F.collect_list(held)).alias("held"))
+        .mapInArrow(
+            work,
+            "sequence_id long, certified boolean, ids binary, "
+            "pieces array<struct<doc_id: long, piece: int, start: long, length: long, offset: long>>",
+        )
+    )

@@ -20,7 +20,7 @@ from rentwise.llm import (
     vector_search,
 )
 from rentwise.sources.tables import read_table
-from rentwise.workspace import fresh_dir, materialize
+from rentwise.workspace import fresh_dir
 
 
 def _remainder(divisor: int) -> F.Column:
@@ -83,10 +83,21 @@ def store_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's pieces and their places in sequences of 2048 tokens."""
+    """Every document's pieces, their places in sequences of 2048 tokens and checksums of what stands there."""
     documents = read_table(spark, tables_dir, "documents")
-    pieces = packing.cut_pieces(documents, _tokenizer("word_bpe_49k.json"), end_id=0, capacity=2048)
-    return packing.pack(materialize(pieces, "pieces"), capacity=2048)
+    sequences = packing.pack_sequences(documents, _tokenizer("word_bpe_49k.json"), end_id=0, capacity=2048)
+
+    def described(piece: F.Column) -> F.Column:
+        ids = F.substring("ids", (4 * piece["offset"] + 1).cast("int"), (4 * piece["length"]).cast("int"))
+        return F.struct(
+            *[piece[name].alias(name) for name in ("doc_id", "piece", "start", "length")],
+            F.crc32(ids).alias("ids_crc32"),
+            F.col("sequence_id").alias("sequence_id"),
+            piece["offset"].alias("offset"),
+            F.col("certified").alias("certified"),
+        )
+
+    return sequences.select(F.inline(F.transform("pieces", described)))
 
 
 def encode_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,6 +121,24 @@ def test_stored_and_packed_ids_equal_the_library(spark, documents, tokenizers, s
     assert last["ids_crc32"] == zlib.crc32(ids.tobytes())
 
 
+def test_sequences_hold_the_ids_of_all_documents(documents, tokenizers):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(tokenizers, "word_bpe_49k.json")
+    library = Tokenizer.from_file(file)
+    found: dict[int, list] = {}
+    for row in packing.pack_sequences(documents, file, end_id=0, capacity=256).collect():
+        ids = np.frombuffer(row.ids, "<u4")
+        assert len(ids) == sum(p.length for p in row.pieces) <= 256
+        for p in row.pieces:
+            found.setdefault(p.doc_id, []).append((p.start, ids[p.offset : p.offset + p.length].tolist()))
+    for doc_id, text in dict(ROWS).items():
+        whole = [*library.encode(text or "", add_special_tokens=False).ids, 0]
+        times = sum(i == doc_id for i, _ in ROWS)
+        pieces = [(at, whole[at : at + 256]) for at in range(0, len(whole), 256)]
+        assert sorted(found[doc_id]) == sorted(pieces * times)
+
+
 def test_lower_bound_never_exceeds_a_packing():
     random_sizes = np.random.default_rng(5)
     for _ in range(200):
@@ -204,6 +222,7 @@ def test_empty_tables_give_empty_results(spark, documents, tokenizers, scratch):
         byte_bpe.decode(byte_bpe.encode(nothing, ranks), ranks),
         token_store.read_tokens(spark, path),
         packing.pack(packing.cut_pieces(nothing, file, end_id=0, capacity=256), capacity=256),
+        packing.pack_sequences(nothing, file, end_id=0, capacity=256),
         line_rules.clean_lines(nothing),
         page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")),
     ):
