@@ -1,16 +1,17 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host are filled from a common template. To find it, a page's tree
-of elements is aligned with trees of other pages of its host by simple tree
-matching: the largest set of node pairs that keeps tags, parents and the order
-of siblings. Blocks with the same text at matching nodes are template, blocks
-that differ are content, and the smallest element around all content is the
-article. Elements whose tag or class names their purpose (menus, adverts,
-forms, comments) never count.
+Pages of one host and one layout are filled from a common template. How often
+each text recurs is counted over all pages of a host and of each of its layouts.
+A page's tree of elements is also aligned with trees of other pages by simple
+tree matching: the largest set of node pairs that keeps tags, parents and the
+order of siblings. Texts that recur are template, the others are content, and
+the smallest element around all content is the article. Elements whose tag or
+class names their purpose (menus, adverts, forms, comments) never count.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -189,8 +190,37 @@ def match(a: list, b: list, constant: set[int] | None = None) -> int:
     return 1 + best[-1][-1]
 
 
-def extract(page: str | None, references: list[list]) -> str:
-    """The main text of a page, given outlines of other pages of its host."""
+def shape(tree: list) -> str:
+    """The tags of an outline."""
+    return f"{tree[0]}({','.join(map(shape, tree[2]))})"
+
+
+def _number(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+@dataclass
+class Template:
+    """What the pages of a host, or of one of its layouts, have in common."""
+
+    references: list[tuple[int, list]]  # number and outline of some pages
+    common: set[int]  # checksums of the texts on more than half of the pages
+    recurring: set[int]  # and of those on one page in fifty, at least three
+
+    @staticmethod
+    def read(packed: str) -> Template:
+        found = json.loads(packed)
+        pages, texts = found["pages"], found.get("texts") or []
+        outlines = {page["number"]: json.loads(page["outline"]) for page in found["references"]}
+        return Template(
+            list(outlines.items()),
+            {t["text"] for t in texts if 2 * t["times"] > pages},
+            {t["text"] for t in texts if t["times"] >= 3},
+        )
+
+
+def extract(page: str | None, templates: list[Template]) -> str:
+    """The main text of a page, given the templates of its layout and its host."""
     if not page:
         return ""
     root, blocks, owners = parse(page)
@@ -198,14 +228,17 @@ def extract(page: str | None, references: list[list]) -> str:
         return ""
     sums = [zlib.crc32(b.encode()) for b in blocks]
     varying = set(range(len(blocks)))
-    own = outline(root, blocks) if references else None
-    for reference in references:
-        constant: set[int] = set()
-        match(own, reference, constant)
-        left = {i for i in varying if sums[i] not in constant}
-        # The page itself or a near copy of it says nothing about the template.
-        if 5 * sum(len(blocks[i]) for i in left) >= sum(map(len, blocks)):
-            varying = left
+    own = outline(root, blocks) if templates else None
+    for template in templates:
+        found = [template.common | template.recurring]
+        for _, reference in template.references:
+            found.append(set())
+            match(own, reference, found[-1])
+        for constant in found:
+            left = {i for i in varying if sums[i] not in constant}
+            # The page itself or a near copy of it says nothing about the template.
+            if 5 * sum(len(blocks[i]) for i in left) >= sum(map(len, blocks)):
+                varying = left
     marked: dict[int, tuple[Node, int]] = {}
     for i, owner in enumerate(owners):
         at: Node | None = owner
@@ -238,68 +271,94 @@ def extract(page: str | None, references: list[list]) -> str:
     return "\n".join(chosen)
 
 
-def extract_pages(pages: DataFrame, references: int = 2) -> DataFrame:
-    """Main text of every page of ``pages`` (``page_id``, ``url``, ``html``).
-
-    Returns one row per input row: ``page_id``, ``url``, ``text`` and
-    ``n_chars``. A null or empty page has an empty text. Up to ``references``
-    pages of each host, chosen by a hash of their html, show its template; a
-    page without a host, or alone on it, is judged by its elements alone.
-    Other columns are left out.
-    """
-    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    rows = pages.select("page_id", "url", "html", host.alias("host"))
+def _learn_templates(pages: DataFrame) -> DataFrame:
+    """Templates of ``pages`` (``host``, ``html``) as JSON, by ``host`` and ``layout``; null stands for all layouts."""
 
     def sketch(batches):
         for batch in batches:
-            found = []
-            for page in batch.column("html"):
+            rows = []
+            for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
                 root, blocks, _ = parse(page.as_py())
-                found.append(json.dumps(outline(root, blocks), separators=(",", ":")))
+                tree = outline(root, blocks)
+                texts = sorted({zlib.crc32(b.encode()) for b in blocks})
+                rows.append((host, _number(shape(tree)), _number("\n".join(blocks)), texts, json.dumps(tree, separators=(",", ":"))))
+            kinds = [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.string()]
+            columns = zip(*rows) if rows else [[]] * len(kinds)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), batch.column("draw"), pa.array(found, pa.string())], ["host", "draw", "outline"]
+                [pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "layout", "number", "texts", "outline"]
             )
 
-    # Only pages that stand for their host are outlined: the first by hash in each of a few groups.
-    drawn = rows.where("host <> '' and html is not null").select("host", F.xxhash64("html").alias("draw"))
-    first = drawn.groupBy("host", F.pmod("draw", F.lit(references)).alias("_group")).agg(F.min("draw").alias("draw"))
-    # Of a written table Spark knows the size: it broadcasts a small one, and whole pages needn't move to join it.
-    first = materialize(first.select("host", "draw"), "template-pages")
-    chosen = (
-        rows.where("html is not null")
-        .withColumn("draw", F.xxhash64("html"))
-        .join(first, ["host", "draw"], "left_semi")
-        .select("host", "draw", "html")
+    known = pages.where("host <> '' and html is not null").select("host", "html")
+    sketches = known.mapInArrow(sketch, "host string, layout long, number long, texts array<long>, outline string")
+    # Copies of a page count once.
+    sketches = materialize(sketches.dropDuplicates(["host", "layout", "number"]), "page-sketches")
+    groups = sketches.withColumn("layout", F.explode(F.array("layout", F.lit(None).cast("long"))))
+    reference = F.struct("number", "outline")
+    sizes = groups.groupBy("host", "layout").agg(
+        F.count(F.lit(1)).alias("pages"), F.array(F.min(reference), F.max(reference)).alias("references")
     )
-    outlines = (
-        chosen.mapInArrow(sketch, "host string, draw long, outline string")
-        .dropDuplicates(["host", "draw"])
-        .groupBy("host")
-        .agg(F.collect_list("outline").alias("outlines"))
+    # Of a written table Spark knows the size and broadcasts a small one.
+    sizes = materialize(sizes.where("pages > 1"), "layouts")
+    same = F.col("host").eqNullSafe(F.col("_host")) & F.col("layout").eqNullSafe(F.col("_layout"))
+    texts = (
+        groups.select("host", "layout", F.explode("texts").alias("text"))
+        .groupBy("host", "layout", "text")
+        .agg(F.count(F.lit(1)).alias("times"))
+        .where("times > 1")
+        .join(sizes.select(F.col("host").alias("_host"), F.col("layout").alias("_layout"), "pages"), same)
+        .where("50 * times >= pages")
+        .groupBy("_host", "_layout")
+        .agg(F.sort_array(F.collect_list(F.struct("text", "times"))).alias("texts"))
     )
-    outlines = materialize(outlines, "outlines")
+    packed = F.to_json(F.struct("pages", "references", "texts"))
+    return materialize(sizes.join(texts, same, "left").select("host", "layout", packed.alias("template")), "templates")
+
+
+def extract_pages(pages: DataFrame) -> DataFrame:
+    """Main text of every page of ``pages`` (``page_id``, ``url``, ``html``).
+
+    Returns one row per input row: ``page_id``, ``url``, ``text`` and
+    ``n_chars``. A null or empty page has an empty text. All pages of a host
+    show its template; a page without a host, or alone on it, is judged by its
+    elements alone. Other columns are left out.
+    """
+    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    rows = pages.select("page_id", "url", "html", host.alias("host"))
+    templates = _learn_templates(rows)
+    kinds = dict(pages.dtypes)
+
+    def lay_out(batches):
+        for batch in batches:
+            layouts = []
+            for page in batch.column("html"):
+                root, blocks, _ = parse(page.as_py() or "")
+                layouts.append(_number(shape(outline(root, blocks))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(layouts, pa.int64())], [*batch.schema.names, "layout"])
 
     def work(batches):
         names = ["page_id", "url", "text"]
-        known: dict[str, list] = {}
+        known: dict[str, Template] = {}
         for batch in batches:
             texts = []
-            for page, found in zip(batch.column("html"), batch.column("outlines")):
-                references = []
-                for packed in found.as_py() or []:
+            for page, *found in zip(*(batch.column(name) for name in ("html", "of_layout", "of_host"))):
+                templates = []
+                for packed in dict.fromkeys(f.as_py() for f in found if f.is_valid):
                     if packed not in known:
                         if len(known) >= 1000:
                             known.clear()
-                        known[packed] = json.loads(packed)
-                    references.append(known[packed])
-                texts.append(extract(page.as_py(), references))
+                        known[packed] = Template.read(packed)
+                    templates.append(known[packed])
+                texts.append(extract(page.as_py(), templates))
             columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    kinds = dict(pages.dtypes)
+    of_layout = templates.where("layout is not null").withColumnRenamed("template", "of_layout")
+    of_host = templates.where("layout is null").select("host", F.col("template").alias("of_host"))
     return (
-        rows.join(outlines, "host", "left")
-        .select("page_id", "url", "html", "outlines")
+        rows.mapInArrow(lay_out, f"page_id {kinds['page_id']}, url string, html string, host string, layout long")
+        .join(of_layout, ["host", "layout"], "left")
+        .join(of_host, "host", "left")
+        .select("page_id", "url", "html", "of_layout", "of_host")
         .mapInArrow(work, f"page_id {kinds['page_id']}, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )

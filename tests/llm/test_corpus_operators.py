@@ -211,6 +211,18 @@ def test_page_text_leaves_out_the_template(spark):
     assert (found[7], found[8], found[9]) == ("Alone", "", "")
 
 
+def test_every_layout_of_a_host_has_its_template(spark):
+    # Made-up pages: a large layout and a small one with a menu of its own.
+    rows = [(i, f"<table><tr><td>Offers</td></tr></table><div><p>Offer {i} of many</p></div>") for i in range(40)]
+    rows += [
+        (i, f"<div>Forum rules and help</div><ul><li>Topic {i} is about this</li></ul><div>All forum topics</div>")
+        for i in range(40, 44)
+    ]
+    pages = spark.createDataFrame([(i, f"http://c.example.com/{i}", h) for i, h in rows], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract_pages(pages).collect()}
+    assert found == {i: f"Offer {i} of many" if i < 40 else f"Topic {i} is about this" for i, _ in rows}
+
+
 def test_empty_tables_give_empty_results(spark, documents, tokenizers, scratch):
     nothing = documents.where("false")
     file, path = os.path.join(tokenizers, "word_bpe_49k.json"), os.path.join(scratch, "none")
