@@ -4,9 +4,11 @@ Pages of one host and one layout are filled from a common template. How often
 each text recurs is counted over all pages of a host and of each of its layouts.
 A page's tree of elements is also aligned with trees of other pages by simple
 tree matching: the largest set of node pairs that keeps tags, parents and the
-order of siblings. Texts that recur are template, the others are content, and
-the smallest element around all content is the article. Elements whose tag or
-class names their purpose (menus, adverts, forms, comments) never count.
+order of siblings. The article is the element that holds most of the text that
+doesn't recur, as long as what stands around it mostly does. What the template
+puts into it is left out: texts on most pages that stand at matching nodes.
+Elements whose tag or class names their purpose (menus, adverts, forms,
+comments) never count.
 """
 
 from __future__ import annotations
@@ -204,8 +206,8 @@ class Template:
     """What the pages of a host, or of one of its layouts, have in common."""
 
     references: list[tuple[int, list]]  # number and outline of some pages
-    common: set[int]  # checksums of the texts on more than half of the pages
-    recurring: set[int]  # and of those on one page in fifty, at least three
+    common: set[int]  # checksums of the texts on more than half of the pages, at least three
+    recurring: set[int]  # and of those on a tenth of them
 
     @staticmethod
     def read(packed: str) -> Template:
@@ -214,11 +216,36 @@ class Template:
         outlines = {page["number"]: json.loads(page["outline"]) for page in found["references"]}
         return Template(
             list(outlines.items()),
-            {t["text"] for t in texts if 2 * t["times"] > pages},
-            {t["text"] for t in texts if t["times"] >= 3},
+            {t["text"] for t in texts if 2 * t["times"] > pages and t["times"] >= 3},
+            {t["text"] for t in texts if 2 * t["times"] > pages or t["times"] >= 3},
         )
 
 
+def _region(root: Node, owners: list[Node], sizes: list[int], fresh: set[int]) -> Node:
+    """The element that holds the article; ``fresh`` are the blocks that don't recur."""
+    held: dict[int, list[int]] = {}  # fresh and recurring characters per element
+    marked: dict[int, Node] = {}
+    for i, owner in enumerate(owners):
+        at: Node | None = owner
+        while at:
+            held.setdefault(id(at), [0, 0])[i not in fresh] += sizes[i]
+            if at.tag in ("article", "main"):
+                marked.setdefault(id(at), at)
+            at = at.parent
+    if marked:
+        # Of nested elements with the same text, the inner one comes first.
+        return max(marked.values(), key=lambda m: (held[id(m)][0], sum(held[id(m)])))
+    top = root
+    while True:
+        inner = max((c for c in top.children if c.children and id(c) in held), key=lambda c: held[id(c)][0], default=None)
+        if not inner:
+            return top
+        (all_fresh, all_recurring), (new, recurring) = held[id(top)], held[id(inner)]
+        if 2 * new <= all_fresh or all_recurring - recurring < all_fresh - new:
+            return top
+        top = inner
+
+
 def extract(page: str | None, templates: list[Template]) -> str:
     """The main text of a page, given the templates of its layout and its host."""
     if not page:
@@ -227,47 +254,27 @@ def extract(page: str | None, templates: list[Template]) -> str:
     if not blocks:
         return ""
     sums = [zlib.crc32(b.encode()) for b in blocks]
-    varying = set(range(len(blocks)))
-    own = outline(root, blocks) if templates else None
-    for template in templates:
-        found = [template.common | template.recurring]
-        for _, reference in template.references:
-            found.append(set())
-            match(own, reference, found[-1])
-        for constant in found:
-            left = {i for i in varying if sums[i] not in constant}
-            # The page itself or a near copy of it says nothing about the template.
-            if 5 * sum(len(blocks[i]) for i in left) >= sum(map(len, blocks)):
-                varying = left
-    marked: dict[int, tuple[Node, int]] = {}
+    common = set().union(*(t.common for t in templates))
+    recurring = set().union(*(t.recurring for t in templates))
+    matched: set[int] = set()
+    if not common.isdisjoint(sums):
+        own, number = outline(root, blocks), _number("\n".join(blocks))
+        # A copy of the page itself says nothing about the template.
+        for other, reference in {n: r for t in templates for n, r in t.references}.items():
+            if other != number:
+                match(own, reference, matched)
+    constant = common & matched
+    fresh = {i for i, s in enumerate(sums) if s not in recurring}
+    top = _region(root, owners, list(map(len, blocks)), fresh or set(range(len(blocks))))
+    chosen = []
     for i, owner in enumerate(owners):
         at: Node | None = owner
-        while at:
-            if at.tag in ("article", "main"):
-                held = marked.get(id(at), (at, 0))[1]
-                marked[id(at)] = (at, held + len(blocks[i]) * (i in varying))
-            at = at.parent
-    articles = [m for m in marked.values() if m[1]]
-    if articles:
-        # Of nested elements with the same text, the inner one comes first.
-        top = max(articles, key=lambda m: m[1])[0]
-    else:
-        path: list[Node] = []
-        for i in sorted(varying):
-            above, at = [], owners[i]
-            while at:
-                above.append(at)
-                at = at.parent
-            above.reverse()
-            path = [x for x, y in zip(path, above) if x is y] if path else above
-        top = path[-1]
-    chosen = []
-    for block, owner in zip(blocks, owners):
-        at = owner
         while at and at is not top:
             at = at.parent
-        if at:
-            chosen.append(block)
+        # A heading may stand outside a plain element that holds its article.
+        heading = owner.tag == "h1" and i in fresh and top.tag not in ("article", "main")
+        if (at or heading) and sums[i] not in constant:
+            chosen.append(blocks[i])
     return "\n".join(chosen)
 
 
@@ -306,7 +313,7 @@ def _learn_templates(pages: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("times"))
         .where("times > 1")
         .join(sizes.select(F.col("host").alias("_host"), F.col("layout").alias("_layout"), "pages"), same)
-        .where("50 * times >= pages")
+        .where("10 * times >= pages")
         .groupBy("_host", "_layout")
         .agg(F.sort_array(F.collect_list(F.struct("text", "times"))).alias("texts"))
     )

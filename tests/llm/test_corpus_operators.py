@@ -223,6 +223,21 @@ def test_every_layout_of_a_host_has_its_template(spark):
     assert found == {i: f"Offer {i} of many" if i < 40 else f"Topic {i} is about this" for i, _ in rows}
 
 
+def test_template_blocks_around_and_in_a_story_are_left_out(spark):
+    # Made-up pages whose date and template stand in plain elements around a short story.
+    legal = "All offers are subject to change and this notice stands on each of our pages. " * 6
+
+    def page(i: int) -> str:
+        return (
+            f"<body><div>Home Rent Buy</div><div>Day {i}</div><div><h1>House {i}</h1><p>It has {i} rooms and a garden</p>"
+            f"<div>Tell a friend</div></div><div>{legal}</div></body>"
+        )
+
+    rows = [(i, f"http://d.example.com/{i}", page(i % 9)) for i in range(12)]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"House {i % 9}\nIt has {i % 9} rooms and a garden" for i in range(12)}
+
+
 def test_empty_tables_give_empty_results(spark, documents, tokenizers, scratch):
     nothing = documents.where("false")
     file, path = os.path.join(tokenizers, "word_bpe_49k.json"), os.path.join(scratch, "none")
