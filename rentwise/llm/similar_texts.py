@@ -11,8 +11,9 @@ Trees are kept small by dealing the points into cells first. Similar texts of
 about ``n`` shingles differ in a limited number ``d`` of them, so if the
 shingles are cut into more than ``d`` parts by a hash, at least one part is the
 same in both texts. A cell holds the texts that agree in one such part. Texts whose
-sets are equal count as one throughout, and pairs that verified links already
-connect are not compared again, so large groups of copies stay cheap.
+sets are equal count as one throughout. ``link_similar`` returns all links.
+``group_similar`` needs only what they connect: it doesn't compare pairs again
+that verified links already connect, so large groups of near copies stay cheap.
 """
 
 from __future__ import annotations
@@ -190,26 +191,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where((100 + percent) * shared >= percent * sizes).select("a", "b")
 
 
-def group_similar(
-    documents: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    width: int = 5,
-    percent: int = 80,
-    parts: int | None = None,
-) -> DataFrame:
-    """Groups of texts that links of similarity ``percent`` or more connect.
-
-    Two texts link if their sets of ``width``-word shingles have a Jaccard
-    similarity of at least ``percent`` / 100, computed exactly. Returns one row
-    per input row: the id, ``n_shingles`` and ``component_id``, the smallest id
-    that can be reached over links. Null, empty and blank texts have no
-    shingles and stay alone. Repeated rows link with each other. Other columns
-    are left out.
-
-    ``parts`` sets how many parts the exchange of cells has; a task holds one
-    part. It defaults to the session's number of shuffle partitions.
-    """
+def _compared(
+    documents: DataFrame, id_column: str, text_column: str, width: int, percent: int, parts: int | None
+) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    """The set of every text, the cells where different sets meet, the sets that do, and the number of parts."""
     spark = documents.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
@@ -289,27 +274,85 @@ def group_similar(
         marked.join(texts, "doc_id").select("set_id", "text"), "text", collect_sets, "counts binary, shingles array<long>"
     )
     sets = materialize(sets.dropDuplicates(["set_id"]), "compared-sets")
+    return described, cells, sets, parts
+
+
+def _search(percent: int, one_each: bool):
+    """Finds pairs in the cells of a part: one for any two components, or all between different ones."""
 
+    def work(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["cell", "n_shingles", "set_id"])
+        counts = np.stack([widen(c, 4) for c in rows["counts"]]).astype(np.int32)
+        component, ids = rows["component"].to_numpy(), rows["set_id"].to_numpy()
+        a, b, shared = similar_points(rows["cell"].to_numpy(), counts, component, percent)
+        swap = component[a] > component[b]
+        a, b = np.where(swap, b, a), np.where(swap, a, b)
+        names = [ids[b], ids[a]] + [-shared, component[b], component[a]] * one_each
+        order = np.lexsort(names)
+        keys = np.stack([component[a], component[b]] if one_each else [ids[a], ids[b]], axis=1)[order]
+        new = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))[: len(order)]
+        return pd.DataFrame({"a": ids[a[order][new]], "b": ids[b[order][new]]})
+
+    return work
+
+
+def link_similar(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    width: int = 5,
+    percent: int = 80,
+    parts: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """All links between texts of similarity ``percent`` or more, as members and links of sets.
+
+    The first table has a row per input row: the id, ``n_shingles`` and
+    ``set_id``, which texts with the same shingles share. The second has every
+    pair of different sets that are similar, once: ``a`` and ``b``, the smaller
+    id first. Two texts link if their sets do, or if they share one that isn't
+    empty. The links of a group may grow with the square of its different sets.
+    Arguments are those of ``group_similar``.
+    """
+    described, cells, sets, parts = _compared(documents, id_column, text_column, width, percent, parts)
+    # Every set is a component of its own, so that no pair is left out.
+    points = cells.select("cell", "set_id", F.col("set_id").alias("component")).join(
+        sets.select("set_id", "counts", F.size("shingles").alias("n_shingles")), "set_id"
+    )
+    pairs = (
+        points.withColumn("part", F.pmod(F.hash("cell"), F.lit(parts)))
+        .groupBy("part")
+        .applyInPandas(_search(percent, one_each=False), "a long, b long")
+        .distinct()
+    )
+    members = described.select(F.col("doc_id").alias(id_column), "n_shingles", "set_id")
+    return members, materialize(_verified(pairs, sets, percent), "all-links")
+
+
+def group_similar(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    width: int = 5,
+    percent: int = 80,
+    parts: int | None = None,
+) -> DataFrame:
+    """Groups of texts that links of similarity ``percent`` or more connect.
+
+    Two texts link if their sets of ``width``-word shingles have a Jaccard
+    similarity of at least ``percent`` / 100, computed exactly. Returns one row
+    per input row: the id, ``n_shingles`` and ``component_id``, the smallest id
+    that can be reached over links. Null, empty and blank texts have no
+    shingles and stay alone. Repeated rows link with each other. Other columns
+    are left out.
+
+    ``parts`` sets how many parts the exchange of cells has; a task holds one
+    part. It defaults to the session's number of shuffle partitions.
+    """
+    described, cells, sets, parts = _compared(documents, id_column, text_column, width, percent, parts)
     spokes = cells.where("hub <> set_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
     links = materialize(_verified(spokes, sets, percent), "links")
     labels = connected_components(links)
 
-    def search(one_each: bool):
-        def work(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values(["cell", "n_shingles", "set_id"])
-            counts = np.stack([widen(c, 4) for c in rows["counts"]]).astype(np.int32)
-            component, ids = rows["component"].to_numpy(), rows["set_id"].to_numpy()
-            a, b, shared = similar_points(rows["cell"].to_numpy(), counts, component, percent)
-            swap = component[a] > component[b]
-            a, b = np.where(swap, b, a), np.where(swap, a, b)
-            names = [ids[b], ids[a]] + [-shared, component[b], component[a]] * one_each
-            order = np.lexsort(names)
-            keys = np.stack([component[a], component[b]] if one_each else [ids[a], ids[b]], axis=1)[order]
-            new = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))[: len(order)]
-            return pd.DataFrame({"a": ids[a[order][new]], "b": ids[b[order][new]]})
-
-        return work
-
     # First the most promising pair of any two components, which joins most of what belongs together;
     # then all pairs between components that are still apart.
     for one_each in (True, False):
@@ -325,7 +368,7 @@ def group_similar(
         pairs = (
             points.withColumn("part", F.pmod(F.hash("cell"), F.lit(parts)))
             .groupBy("part")
-            .applyInPandas(search(one_each), "a long, b long")
+            .applyInPandas(_search(percent, one_each), "a long, b long")
             .distinct()
         )
         links = materialize(links.union(_verified(pairs, sets, percent)), "links")

@@ -80,6 +80,24 @@ def test_similar_texts_are_grouped(documents, width, percent):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), group[i]) for i, s in sets.items()}
 
 
+def test_all_links_of_a_group_are_found(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts = {i: " ".join(words[: 200 - 6 * i]) for i in range(9)} | {9: " ".join(words), 10: "", 11: None}
+    sets = {i: {tuple(t.split()[j : j + 5]) for j in range(len(t.split()) - 4)} for i, t in texts.items() if t}
+    expected = {
+        (a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    }
+    members, links = similar_texts.link_similar(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    set_of = {r.doc_id: r.set_id for r in members.collect()}
+    linked = [(r.a, r.b) for r in links.collect()]
+    assert len(set_of) == len(texts) and len(linked) == len(set(linked)) and all(a < b for a, b in linked)
+    found = {
+        (a, b) for a in sets for b in sets
+        if a < b and (set_of[a] == set_of[b] or tuple(sorted((set_of[a], set_of[b]))) in linked)
+    }
+    assert found == expected and len(expected) > len(sets)
+
+
 def test_byte_ids_equal_the_library_and_decode(documents, tokenizers):
     import tiktoken
 
