@@ -29,8 +29,9 @@ def _remainder(divisor: int) -> F.Column:
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word, symbol and repetition counts of every document and the verdict of the line rules."""
-    return line_rules.clean_lines(read_table(spark, tables_dir, "documents"), with_text=False)
+    """Counts of every document, the verdict of the line rules and a digest of the lines that pass."""
+    cleaned = line_rules.clean_lines(read_table(spark, tables_dir, "documents"))
+    return cleaned.withColumn("clean_sha256", F.sha2("clean_text", 256)).drop("clean_text")
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rentwise.llm import byte_bpe, language_filters, line_rules, packing, page_text, quality_model
+from rentwise.llm import byte_bpe, language_filters, line_rules, packing, page_text, quality_model, queries
 from rentwise.llm import repeated_spans, similar_texts, token_store, vector_search
 
 _random = random.Random(3)
@@ -176,6 +176,13 @@ def test_line_rules_count_as_stated(documents):
     assert found[5].kept and not found[14].kept
 
 
+def test_failed_lines_are_removed_from_the_digested_text(spark, scratch):
+    text = "The house has a garden\nHome | Rent | Buy | Help\nIt is near the lake"
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
+    kept = "The house has a garden\nIt is near the lake"
+    assert queries.clean_lines(spark, scratch).first().clean_sha256 == hashlib.sha256(kept.encode()).hexdigest()
+
+
 def test_languages_are_told_apart(spark, documents):
     rows = [(i, lang, " ".join(_random.choice(words) for _ in range(30))) for i, (lang, words) in enumerate(
         [("en", ["the", "house", "with", "garden"]), ("de", ["das", "haus", "mit", "straße"])] * 20
