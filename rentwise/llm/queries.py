@@ -11,6 +11,7 @@ from rentwise.llm import (
     byte_bpe,
     language_filters,
     line_rules,
+    merkle_manifest,
     packing,
     page_text,
     quality_model,
@@ -116,3 +117,25 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     return vector_search.nearest(read_table(spark, tables_dir, "embeddings"), F.col("id") % 100 == 0)
+
+
+def prove_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proof of every document, tried against a copy in which a fifth of the texts lost their capitals.
+
+    ``verified`` tells whether the copy's row still leads to the root.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    rows = documents.select(
+        "doc_id",
+        "source",
+        merkle_manifest.row_digest(*fields, F.col("text")).alias("leaf"),
+        F.when(_remainder(5) == 0, merkle_manifest.row_digest(*fields, small)).alias("altered"),
+    )
+    proved = merkle_manifest.prove_leaves(merkle_manifest.build_manifest(rows))
+    folded = merkle_manifest.fold_proof(F.coalesce("altered", "leaf"), F.col("proof"))
+    proved = proved.select(
+        "doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root")
+    )
+    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
