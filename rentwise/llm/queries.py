@@ -14,6 +14,7 @@ from rentwise.llm import (
     merkle_manifest,
     packing,
     page_text,
+    phrases,
     quality_model,
     repeated_spans,
     similar_texts,
@@ -139,3 +140,8 @@ def prove_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root")
     )
     return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose words hold together most."""
+    return phrases.mine_phrases(read_table(spark, tables_dir, "documents"))
