@@ -12,6 +12,7 @@ from rentwise.llm import (
     language_filters,
     line_rules,
     merkle_manifest,
+    minhash_groups,
     packing,
     page_text,
     phrases,
@@ -145,3 +146,8 @@ def prove_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of every language whose words hold together most."""
     return phrases.mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def keep_one_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near copies among the documents, of which the one with the smallest id is kept."""
+    return minhash_groups.group_near_copies(read_table(spark, tables_dir, "documents"), width=5, percent=85)
