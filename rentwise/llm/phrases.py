@@ -123,13 +123,16 @@ def _grow(min_count: int):
     return work
 
 
-def count_phrases(forest: DataFrame, min_count: int, group_leaves: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of all phrases of one to three words that occur ``min_count`` times or more."""
-    total = forest.agg(F.sum("leaves")).first()[0] or 0
+def count_phrases(forest: DataFrame, roots: DataFrame, min_count: int, group_leaves: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of all phrases of one to three words that occur ``min_count`` times or more.
+
+    ``roots`` has the first words of ``forest`` with their ``leaves``.
+    """
+    total = roots.agg(F.sum("leaves")).first()[0] or 0
     groups = 2 * total // group_leaves + 1
-    # There are at most 2 * total / group_leaves of these.
-    large = forest.groupBy("lang", "first").agg(F.sum("leaves").alias("_leaves")).where(F.col("_leaves") > group_leaves // 2)
-    marked = forest.join(large, ["lang", "first"], "left")
+    # There are at most 2 * total / group_leaves of these. Written first, so that Spark knows their size.
+    large = roots.groupBy("lang", "first").agg(F.sum("leaves").alias("_leaves")).where(F.col("_leaves") > group_leaves // 2)
+    marked = forest.join(materialize(large, "large-roots"), ["lang", "first"], "left")
     small = marked.where("_leaves is null").select(
         F.pmod(F.xxhash64("lang", "first"), F.lit(groups)).alias("share"), "lang", "first", "rests", "times"
     )
@@ -206,7 +209,7 @@ def mine_phrases(
     min_count: int = 10,
     cover_percent: int = 50,
     top: int = 2000,
-    group_leaves: int = 1 << 20,
+    group_leaves: int = 2 << 20,
 ) -> DataFrame:
     """The ``top`` phrases of two or three words per language, by how firmly their words hold together.
 
@@ -223,8 +226,10 @@ def mine_phrases(
     A task holds up to about ``group_leaves`` different suffixes.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    forest = materialize(_forest(texts), "suffixes")
-    counts = materialize(count_phrases(forest, min_count, group_leaves), "phrases")
-    words = forest.groupBy("lang").agg(F.sum("words").alias("n"))
+    # Suffixes take more room than the texts, so they are found again where they are needed, not written.
+    forest = _forest(texts)
+    roots = materialize(forest.select("lang", "first", "leaves", "words"), "roots")
+    counts = materialize(count_phrases(forest, roots, min_count, group_leaves), "phrases")
+    words = roots.groupBy("lang").agg(F.sum("words").alias("n"))
     best = _best(score_phrases(counts, cover_percent), top).join(words, "lang")
     return best.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
