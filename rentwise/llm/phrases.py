@@ -23,10 +23,10 @@ from rentwise.llm.textarrays import TextBlock
 from rentwise.workspace import materialize
 
 #: Words numbered at a time; a number takes 21 bits, of which the highest means no word.
-STRETCH = 1 << 20
+STRETCH = 1 << 19
 _BITS = 21
 _NONE = (1 << _BITS) - 1
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 #: Copies of the table of single words, for joins in which a common word has very many partners.
 SHARES = 16
 
@@ -209,7 +209,7 @@ def mine_phrases(
     min_count: int = 10,
     cover_percent: int = 50,
     top: int = 2000,
-    group_leaves: int = 2 << 20,
+    group_leaves: int = 1 << 20,
 ) -> DataFrame:
     """The ``top`` phrases of two or three words per language, by how firmly their words hold together.
 
