@@ -4,7 +4,7 @@ Every word of a text starts a suffix, cut off after three words or at the next
 punctuation mark. The suffixes form one tree, in which the count of a phrase is
 the total of the leaves below it. The tree is never built whole: suffixes are
 dealt into groups by their first word, so that a group fits in a task's memory
-and holds complete subtrees. A first word with too many suffixes for one group is
+and holds complete subtrees. A common first word, or one with too many suffixes for a group, is
 extended to the whole suffix, and the phrases below it are counted by plain sums.
 """
 
@@ -30,6 +30,9 @@ _BLOCK_BYTES = 4 << 20
 #: Copies of the table of single words, for joins in which a common word has very many partners.
 SHARES = 16
 
+#: A first word with more than this part of all suffixes is extended, whatever fits in a group.
+COMMON = 500
+
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _GAP = _BREAK.copy()
@@ -130,8 +133,10 @@ def count_phrases(forest: DataFrame, roots: DataFrame, min_count: int, group_lea
     """
     total = roots.agg(F.sum("leaves")).first()[0] or 0
     groups = 2 * total // group_leaves + 1
-    # There are at most 2 * total / group_leaves of these. Written first, so that Spark knows their size.
-    large = roots.groupBy("lang", "first").agg(F.sum("leaves").alias("_leaves")).where(F.col("_leaves") > group_leaves // 2)
+    # Common words are extended at every size, so that no task depends on them. There are at most COMMON words or
+    # 2 * total / group_leaves, whichever is more. They are written first, so that Spark knows their size.
+    most = min(total // COMMON, group_leaves // 2)
+    large = roots.groupBy("lang", "first").agg(F.sum("leaves").alias("_leaves")).where(F.col("_leaves") > most)
     marked = forest.join(materialize(large, "large-roots"), ["lang", "first"], "left")
     small = marked.where("_leaves is null").select(
         F.pmod(F.xxhash64("lang", "first"), F.lit(groups)).alias("share"), "lang", "first", "rests", "times"
