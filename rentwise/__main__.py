@@ -51,6 +51,16 @@ def _parser() -> argparse.ArgumentParser:
     co.add_argument("--checkpoints", required=True)
     co.add_argument("--continuous", action="store_true", help="keep running instead of stopping")
     co.add_argument("--updates-kafka", help="send updates to <bootstrap servers>/<topic>")
+    co.add_argument("--complete", action="store_true", help="the input has ended: release all updates")
+    tr = sub.add_parser("tracker", help="first sightings, expiry, re-checks and updates from an empty state")
+    tr.add_argument("--source", required=True)
+    tr.add_argument("--format", default="parquet")
+    tr.add_argument("--topic", default="rent")
+    tr.add_argument("--refreshes", required=True, help="folder that re-fetches are logged to")
+    tr.add_argument("--state", required=True)
+    tr.add_argument("--updates", required=True)
+    tr.add_argument("--checkpoint", required=True)
+    tr.add_argument("--complete", action="store_true", help="the input has ended: release all updates")
     rc = sub.add_parser("price-recheck", help="one round of the price re-check loop")
     rc.add_argument("--state", required=True, help="state table used when the state root is empty")
     rc.add_argument("--refreshes", required=True)
@@ -95,7 +105,13 @@ def main(argv: list[str] | None = None) -> None:
             for q in jobs.start_consumer(spark, source, paths, continuous=True):
                 q.awaitTermination()
         else:
-            jobs.run_consumer(spark, source, paths)
+            jobs.run_consumer(spark, source, paths, args.complete)
+    elif args.job == "tracker":
+        from rentwise.streaming import jobs
+
+        topic = jobs.TopicSource(args.source, args.format, topic=args.topic).read(spark)
+        logged = spark.readStream.schema(spark.read.parquet(args.refreshes).schema).parquet(args.refreshes)
+        jobs.run_tracker(spark, topic, logged, args.state, args.updates, args.checkpoint, args.complete)
     elif args.job == "price-recheck":
         from rentwise.plans.listings import run_price_recheck
         from rentwise.sources.state_store import read_current_state

@@ -1,14 +1,14 @@
 """JSON text parsed whole, as ``JSON.parse`` reads it.
 
 Spark's own parser stops after the first value, so text that goes on behind it
-would count as well-formed, and it turns down objects that repeat a key. Here
-anything behind the value makes the text malformed, and of a repeated key the
-last value counts.
+would count as well-formed, and by default it turns down objects that repeat a
+key. Here anything behind the value makes the text malformed, and of a repeated
+key the last value counts, at every depth.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,26 +17,12 @@ def parse_json(text: Column) -> Column:
 
     The text is parsed as the first item of an array whose second item is the
     text's own hash, which is found there only if the text is exactly one value.
-    Keys may repeat at the top level of an object; deeper ones must be distinct.
+    Lets the active session accept repeated keys in all variants that it parses.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mark = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,"), mark.cast("string"), F.lit("]")))
     value = F.when(
         F.try_variant_get(pair, "$[1]", "long") == mark, F.try_variant_get(pair, "$[0]", "variant")
     )
-    return F.when(F.is_valid_utf8(text), F.coalesce(value, _last_of_repeated(text, mark)))
-
-
-def _last_of_repeated(text: Column, mark: Column) -> Column:
-    """An object that repeats keys, with the last value of each."""
-    end = F.concat(F.lit('\n,{"end":'), mark.cast("string"), F.lit("}]"))
-    pair = F.from_json(F.concat(F.lit("["), text, end), "array<map<string,variant>>")
-    entries = F.map_entries(F.try_element_at(pair, F.lit(1)))
-    last = F.filter(
-        entries,
-        lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]
-        ),
-    )
-    closed = F.try_variant_get(F.try_element_at(F.try_element_at(pair, F.lit(2)), F.lit("end")), "$", "long")
-    return F.when(closed == mark, F.to_variant_object(F.map_from_entries(last)))
+    return F.when(F.is_valid_utf8(text), value)

@@ -8,7 +8,6 @@ the streaming archive.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +23,10 @@ from rentwise.workspace import fresh_dir, materialize
 def replay_setup(
     spark: SparkSession, tables_dir: str, name: str
 ) -> tuple[jobs.TopicSource, jobs.ConsumerPaths]:
-    """A topic source over the stored ``rent_messages`` table with a heartbeat folder,
-    and fresh output and checkpoint folders for one run of job ``name``."""
+    """A topic source over the stored ``rent_messages`` table, and fresh output and checkpoint
+    folders for one run of job ``name``."""
     run = fresh_dir(spark, name)
-    heartbeat = os.path.join(run, "heartbeat")
-    jobs.prepare_heartbeats(spark, heartbeat)
-    source = jobs.TopicSource(as_glob(table_path(tables_dir, "rent_messages")), heartbeat_path=heartbeat)
+    source = jobs.TopicSource(as_glob(table_path(tables_dir, "rent_messages")))
     return source, jobs.ConsumerPaths(os.path.join(run, "out"), os.path.join(run, "checkpoints"))
 
 
@@ -39,11 +36,6 @@ def as_glob(path: str) -> str:
     return os.path.join(head, f"[{tail[0]}]{tail[1:]}")
 
 
-def last_event(spark: SparkSession, tables_dir: str) -> dt.datetime:
-    """Timestamp of the latest stored topic message."""
-    return read_table(spark, tables_dir, "rent_messages").agg(F.max("timestamp")).collect()[0][0]
-
-
 def read_listing_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct envelopes of the topic as a stream from its earliest offsets persists them."""
     source, paths = replay_setup(spark, tables_dir, "topic-copy")
@@ -56,6 +48,29 @@ def stream_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.run_first_seen(spark, source, paths)
 
 
+def stream_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price change in the topic, found by the stream."""
+    source, paths = replay_setup(spark, tables_dir, "price-changes")
+    return jobs.run_price_changes(spark, source, paths, complete=True)
+
+
+def listing_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consumer's update messages; it also archives, quarantines and finds first sightings."""
+    source, paths = replay_setup(spark, tables_dir, "consumer")
+    return jobs.run_consumer(spark, source, paths, complete=True)
+
+
+def listing_tracker_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Updates of the tracker, run from an empty state over the topic and the log of re-fetches."""
+    source, paths = replay_setup(spark, tables_dir, "tracker")
+    refreshes = spark.readStream.schema(read_table(spark, tables_dir, "ad_refreshes").schema).parquet(
+        as_glob(table_path(tables_dir, "ad_refreshes"))
+    )
+    return jobs.run_tracker(
+        spark, source.read(spark), refreshes, paths.out("state"), paths.out("updates"), paths.checkpoint("tracker"), complete=True
+    )
+
+
 def archive_listings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month-partitioned archive written by the streaming archiver."""
     source, paths = replay_setup(spark, tables_dir, "archive-stream")

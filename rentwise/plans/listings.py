@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.functions.jsontext import fingerprint, listing_json, listing_json_of
+from rentwise.functions.jsontext import fingerprint, listing_json_of, listing_json_of_ad
 from rentwise.functions.months import key_id, key_month0, month_number0
 from rentwise.operators import listings as L
 from rentwise.operators import tracking as T
@@ -345,15 +345,6 @@ def run_price_recheck(
     ).json(updates_path)
 
 
-def listing_json_of_ad(ad: Column) -> Column:
-    """Canonical JSON of a nested ad struct's nine listing fields."""
-    a = ad["attributes"]
-    return listing_json(
-        ad["id"], ad["title"], a["price"], a["location"], ad["description"], ad["url"],
-        ad["date"], a["furnished"], a["petsallowed"],
-    )
-
-
 # Reference SQL (DuckDB) over the stored tables, registered as views by name.
 FLAT_LISTINGS_SQL = """
 SELECT p.poll_id, CAST(g.i - 1 AS INTEGER) AS position, p.polled_at,

@@ -9,7 +9,6 @@ resumes from the checkpoint.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -19,19 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rentwise.functions.jsontext import fingerprint, listing_json_of
+from rentwise.functions.jsontext import fingerprint
 from rentwise.functions.months import state_key, utc_date, utc_month
 from rentwise.operators.listings import DELIVERY, decode_messages
 from rentwise.schemas import TOPIC_SCHEMA
 from rentwise.sources.state_store import committed_versions, read_month_state, write_months
-from rentwise.streaming.price_changes import stream_price_changes
+from rentwise.streaming import tracker
+from rentwise.streaming.closed_days import ClosedDays
 from rentwise.streaming.topic import (
-    HEARTBEAT_TOPIC,
     LATENESS_SECONDS,
     distinct_envelopes,
     read_topic,
     watermarked,
-    write_heartbeat,
 )
 
 MONTH_SECONDS = 31 * 86_400
@@ -44,14 +42,13 @@ class TopicSource:
     location: str
     fmt: str = "parquet"
     max_files_per_trigger: int | None = None
-    heartbeat_path: str | None = None
     topic: str = "rent"
     max_offsets_per_trigger: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_topic(
             spark, self.location, self.fmt, topic=self.topic,
-            max_files_per_trigger=self.max_files_per_trigger, heartbeat_path=self.heartbeat_path,
+            max_files_per_trigger=self.max_files_per_trigger,
             max_offsets_per_trigger=self.max_offsets_per_trigger,
         )
 
@@ -98,40 +95,13 @@ def first_seen_stream(envelopes: DataFrame, lateness_seconds: int = LATENESS_SEC
     )
 
 
-def price_change_stream(envelopes: DataFrame, with_value: bool = False) -> DataFrame:
-    """Price changes placed by event time, with the update message value when asked."""
-    decoded = decode_messages(watermarked(envelopes, drop_heartbeats=False))
-    decoded = decoded.withColumn("observed_at", F.col("timestamp"))
-    value = F.when(F.col("valid"), listing_json_of()) if with_value else F.lit(None).cast("string")
-    return stream_price_changes(decoded.withColumn("value", value))
-
-
 def _start(
-    df: DataFrame,
-    path: str,
-    checkpoint: str,
-    fmt: str = "parquet",
-    partition_by: tuple[str, ...] = (),
-    name: str | None = None,
-    continuous: bool = False,
+    df: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = (), continuous: bool = False
 ) -> StreamingQuery:
-    """Start an append-mode query writing to files at ``path``, or to Kafka.
-
-    For ``fmt='kafka'`` the ``path`` is ``<bootstrap servers>/<topic>`` and the
-    rows must carry ``key`` and ``value``.
-    """
-    w = df.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
-    if fmt == "kafka":
-        servers, topic = path.rsplit("/", 1)
-        w = w.option("kafka.bootstrap.servers", servers).option("topic", topic)
-    else:
-        w = w.option("path", path)
-    w = w.trigger(processingTime="15 seconds") if continuous else w.trigger(availableNow=True)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    if name:
-        w = w.queryName(name)
-    return w.start()
+    """Start an append-mode query writing Parquet files at ``path``."""
+    w = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    w = w.option("path", path).partitionBy(*partition_by)
+    return (w.trigger(processingTime="15 seconds") if continuous else w.trigger(availableNow=True)).start()
 
 
 def _await(queries: list[StreamingQuery]) -> None:
@@ -145,8 +115,8 @@ def _await(queries: list[StreamingQuery]) -> None:
 class ConsumerPaths:
     """Output and checkpoint folders of the consumer's streaming queries.
 
-    ``updates_kafka`` (``<bootstrap servers>/<topic>``) sends the update
-    messages to a Kafka topic instead of Parquet files.
+    ``updates_kafka`` (``<bootstrap servers>/<topic>``) also sends the update
+    messages to a Kafka topic.
     """
 
     output_root: str
@@ -173,7 +143,7 @@ def topic_copy_batch(root: str) -> Callable[[DataFrame, int], None]:
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("topic") != HEARTBEAT_TOPIC).dropDuplicates(list(DELIVERY))
+        new = batch.dropDuplicates(list(DELIVERY))
         if batch_id > 0:
             stored = _stored_envelopes(batch.sparkSession, root).where(F.col("batch") < batch_id)
             new = new.join(stored.select(*DELIVERY), list(DELIVERY), "left_anti")
@@ -204,18 +174,41 @@ def run_first_seen(spark: SparkSession, source: TopicSource, paths: ConsumerPath
     return spark.read.schema("month date, id string").parquet(paths.out("first_seen"))
 
 
-def run_price_changes(spark: SparkSession, source: TopicSource, paths: ConsumerPaths) -> DataFrame:
-    q = _start(price_change_stream(source.read(spark)).drop("value"), paths.out("price_changes"),
-               paths.checkpoint("price_changes"))
-    _await([q])
-    return spark.read.schema(PRICE_CHANGE_SCHEMA).parquet(paths.out("price_changes"))
+def run_closed_days(
+    spark: SparkSession, days: ClosedDays, rows: DataFrame, checkpoint: str, complete: bool = False
+) -> DataFrame:
+    """Process what the source holds; ``complete`` says that the input ends there. Returns all results so far."""
+    _await([days.start(rows, checkpoint)])
+    return days.release(spark) if complete else days.results(spark)
+
+
+def run_price_changes(
+    spark: SparkSession, source: TopicSource, paths: ConsumerPaths, complete: bool = False
+) -> DataFrame:
+    """Price changes of the days that are closed, or of all if the input is ``complete``."""
+    days = tracker.price_change_days(paths.out("price_change_days"), paths.out("price_changes"))
+    rows = tracker.sightings(source.read(spark))
+    return run_closed_days(spark, days, rows, paths.checkpoint("price_changes"), complete)
+
+
+def run_tracker(
+    spark: SparkSession,
+    topic: DataFrame,
+    refreshes: DataFrame,
+    state: str,
+    sink: str,
+    checkpoint: str,
+    complete: bool = False,
+) -> DataFrame:
+    """Run the listing tracker over two streams, topic messages and re-fetches; returns all updates so far.
+
+    ``state`` holds the live keys, ``sink`` the updates; both start empty and
+    go on from run to run.
+    """
+    rows = tracker.sightings(topic).unionByName(tracker.refreshed(refreshes))
+    return run_closed_days(spark, tracker.tracker_days(state, sink), rows, checkpoint, complete)
 
 
-PRICE_CHANGE_SCHEMA = (
-    "id string, observed_at timestamp, partition int, offset bigint, price double, "
-    "previous_price double, previous_month date, update_key string"
-)
-UPDATE_SCHEMA = "partition int, offset bigint, key string, value string"
 ARCHIVE_SCHEMA = (
     "topic string, partition int, offset bigint, observed_at timestamp, id string, title string, "
     "description string, url string, location string, date timestamp, price double, "
@@ -247,8 +240,7 @@ def run_quarantine_counts(spark: SparkSession, source: TopicSource, paths: Consu
     few notes are counted when read, where redeliveries collapse even if they
     came in different micro-batches or runs.
     """
-    messages = source.read(spark).where(F.col("topic") != HEARTBEAT_TOPIC)
-    notes = decode_messages(messages).where(~F.col("valid")).select(
+    notes = decode_messages(source.read(spark)).where(~F.col("valid")).select(
         *DELIVERY, utc_date(F.col("timestamp")).alias("day"), "reason"
     )
     _await([_start(notes, paths.out("quarantine_notes"), paths.checkpoint("quarantine_notes"))])
@@ -270,9 +262,6 @@ def start_consumer(
     15-second trigger, the producer's polling interval; otherwise they process
     what is available and stop.
     """
-    updates = price_change_stream(source.read(spark), with_value=True).select(
-        "partition", "offset", F.col("update_key").alias("key"), "value"
-    )
     return [
         _start(quarantine_rows(decoded_stream(source.read(spark))), paths.out("quarantine"),
                paths.checkpoint("quarantine"), continuous=continuous),
@@ -280,17 +269,28 @@ def start_consumer(
                paths.checkpoint("archive"), partition_by=("month",), continuous=continuous),
         _start(first_seen_stream(source.read(spark)), paths.out("first_seen"),
                paths.checkpoint("first_seen"), continuous=continuous),
-        _start(updates, paths.updates_kafka, paths.checkpoint("updates"), fmt="kafka",
-               continuous=continuous)
-        if paths.updates_kafka
-        else _start(updates, paths.out("updates"), paths.checkpoint("updates"), continuous=continuous),
+        _updates(paths).start(
+            tracker.sightings(source.read(spark), with_value=True), paths.checkpoint("updates"), continuous
+        ),
     ]
 
 
-def run_consumer(spark: SparkSession, source: TopicSource, paths: ConsumerPaths) -> DataFrame:
-    """Run the consumer over what the source holds; returns the update messages written."""
+def _updates(paths: ConsumerPaths) -> ClosedDays:
+    def to_kafka(messages: DataFrame) -> None:
+        servers, topic = paths.updates_kafka.rsplit("/", 1)
+        out = messages.select("key", "value").write.format("kafka")
+        out.option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+
+    return tracker.update_days(paths.out("update_days"), paths.out("updates"), to_kafka if paths.updates_kafka else None)
+
+
+def run_consumer(spark: SparkSession, source: TopicSource, paths: ConsumerPaths, complete: bool = False) -> DataFrame:
+    """Run the consumer over what the source holds; returns the update messages written so far.
+
+    Updates of the last 4 days wait for late messages, unless the input is ``complete``.
+    """
     _await(start_consumer(spark, source, paths))
-    return spark.read.schema(UPDATE_SCHEMA).parquet(paths.out("updates"))
+    return _updates(paths).release(spark) if complete else _updates(paths).results(spark)
 
 
 def state_upsert_batch(state_root: str) -> Callable[[DataFrame, int], None]:
@@ -368,30 +368,3 @@ def run_state_upsert(
     return read_month_state(spark, state_root).select(
         "state_key", "month", "id", "fingerprint", "observed_at"
     )
-
-
-def finish_input(
-    spark: SparkSession,
-    source: TopicSource,
-    last_event: dt.datetime,
-    run: Callable[[], DataFrame],
-) -> DataFrame:
-    """Release rows held back for late data at the end of a bounded replay.
-
-    A heartbeat past the lateness bound moves the watermark beyond every
-    message; a second one, read in the next micro-batch, starts the batch in
-    which that watermark is in force and the held-back rows are processed.
-    ``run`` restarts the queries from their checkpoints.
-    """
-    if not source.heartbeat_path:
-        raise ValueError("the source has no heartbeat folder")
-    at = last_event + dt.timedelta(seconds=LATENESS_SECONDS + 1)
-    write_heartbeat(spark, source.heartbeat_path, at)
-    write_heartbeat(spark, source.heartbeat_path, at + dt.timedelta(seconds=1))
-    return run()
-
-
-def prepare_heartbeats(spark: SparkSession, heartbeat_path: str) -> None:
-    """Create an empty heartbeat folder so the heartbeat stream can start."""
-    spark.createDataFrame([], TOPIC_SCHEMA).write.mode("overwrite").parquet(heartbeat_path)
-

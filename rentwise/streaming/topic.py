@@ -1,23 +1,16 @@
-"""The listing topic as a stream, and end-of-input heartbeats.
+"""The listing topic as a stream.
 
 The topic is read from Kafka when ``fmt='kafka'`` (the connector jar must be
 on the classpath) or from files holding the same envelope columns, such as a
-topic export in Parquet. A heartbeat is a control message on a reserved topic
-name with no key or value; it only moves event time forward, so that rows
-held back for late data are released when a bounded replay ends. Heartbeats
-are dropped right after the watermark is applied.
+topic export in Parquet.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentwise.schemas import TOPIC_SCHEMA
 
-HEARTBEAT_TOPIC = "__heartbeat__"
 # A row may be 4 days late. Spark drops rows at the watermark itself, so it stays a second behind that.
 LATENESS = "4 days 1 second"
 LATENESS_SECONDS = 4 * 86_400 + 1
@@ -29,7 +22,6 @@ def read_topic(
     fmt: str = "parquet",
     topic: str = "rent",
     max_files_per_trigger: int | None = None,
-    heartbeat_path: str | None = None,
     max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Raw envelopes from the start of the topic, as a streaming DataFrame.
@@ -52,38 +44,12 @@ def read_topic(
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         df = reader.load(source)
-    if heartbeat_path:
-        # One heartbeat file per micro-batch, so that consecutive heartbeats
-        # written together still arrive in separate batches.
-        beats = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(
-            heartbeat_path
-        )
-        df = df.unionByName(beats)
     return df
 
 
-def watermarked(
-    envelopes: DataFrame, lateness: str = LATENESS, drop_heartbeats: bool = True
-) -> DataFrame:
-    """Envelopes with an event-time watermark on the message timestamp.
-
-    Spark pushes filters that do not mention the event-time column below the
-    watermark, so rows a later filter removes never move event time. A query
-    that relies on heartbeats therefore keeps them (``drop_heartbeats=False``)
-    and skips them in its stateful step instead of filtering.
-    """
-    marked = envelopes.withWatermark("timestamp", lateness)
-    if drop_heartbeats:
-        marked = marked.where(F.col("topic") != F.lit(HEARTBEAT_TOPIC))
-    return marked
-
-
-def write_heartbeat(spark: SparkSession, heartbeat_path: str, at: dt.datetime) -> None:
-    """Append one heartbeat stamped ``at`` to the heartbeat folder, as one file."""
-    row = [(None, None, HEARTBEAT_TOPIC, 0, 0, at, 0)]
-    spark.createDataFrame(row, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(
-        heartbeat_path
-    )
+def watermarked(envelopes: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Envelopes with an event-time watermark on the message timestamp."""
+    return envelopes.withWatermark("timestamp", lateness)
 
 
 def distinct_envelopes(envelopes: DataFrame, lateness: str = LATENESS) -> DataFrame:

@@ -30,6 +30,9 @@ CASES = [
     (b'{"id":"e","date":"2023-10-05T14:03:11.000Z","adType":"OFFER","price":null}', None,
      ("e", None, None, None, None, dt.datetime(2023, 10, 5, 14, 3, 11, tzinfo=UTC))),
     (b'{"id":"f","date":1696514591,"location":"  Toronto  "}', None, ("f", None, None, None, "  Toronto  ", None)),
+    (b'{"id":"x","id":"h","price":1,"location":{"a":1,"b":{"c":1,"c":2},"a":3},"price":2}', None,
+     ("h", 2.0, None, None, '{"a":3,"b":{"c":2}}', None)),
+    (b'{"id":"i","a":{"b":1,"b":2}} x', "not_json", None),
     ('{"id":"g","title":"  CAFÉ \U0001f600\\n "}'.encode(), None, ("g", None, None, None, None, None)),
 ]
 
@@ -52,7 +55,7 @@ def test_decode_rules(spark):
             assert got == fields, i
         else:
             assert r.id is None and r.price is None
-    assert out[16].title == "  CAFÉ \U0001f600\n "
+    assert out[len(CASES) - 1].title == "  CAFÉ \U0001f600\n "
 
 
 def test_quarantine_reasons(spark):

@@ -21,9 +21,7 @@ from rentwise.streaming import jobs
 def feed(spark, scratch):
     src = os.path.join(scratch, "topic")
     os.makedirs(src)
-    heartbeat = os.path.join(scratch, "heartbeat")
-    jobs.prepare_heartbeats(spark, heartbeat)
-    source = jobs.TopicSource(src, max_files_per_trigger=1, heartbeat_path=heartbeat)
+    source = jobs.TopicSource(src, max_files_per_trigger=1)
     paths = jobs.ConsumerPaths(os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
     files = timeline.arrival_files()
 
@@ -34,17 +32,14 @@ def feed(spark, scratch):
     return source, paths, deliver, len(files)
 
 
-def _last(spark):
-    return max(e[1] for e in timeline.EVENTS)
-
-
 def test_price_changes_stream_equals_batch_across_restart(spark, feed):
     source, paths, deliver, n = feed
     deliver(0, 3)
     jobs.run_price_changes(spark, source, paths)
     deliver(3, n)
-    jobs.run_price_changes(spark, source, paths)
-    out = jobs.finish_input(spark, source, _last(spark), lambda: jobs.run_price_changes(spark, source, paths))
+    early = jobs.run_price_changes(spark, source, paths).count()
+    assert 0 < early < len(timeline.CHANGES) + 1
+    out = jobs.run_price_changes(spark, source, paths, complete=True)
     got = [(r.offset, r.price, r.previous_price, r.previous_month, r.update_key) for r in out.collect()]
     assert len(got) == len(set(got))
     assert set(got) == timeline.CHANGES
@@ -68,8 +63,7 @@ def test_first_seen_and_archive_have_no_duplicates(spark, feed):
 def test_consumer_updates_match_batch(spark, feed):
     source, paths, deliver, n = feed
     deliver(0, n)
-    jobs.run_consumer(spark, source, paths)
-    out = jobs.finish_input(spark, source, _last(spark), lambda: jobs.run_consumer(spark, source, paths))
+    out = jobs.run_consumer(spark, source, paths, complete=True)
     rows = timeline.envelopes()
     env = spark.createDataFrame([tuple(r[f] for f in TOPIC_SCHEMA.fieldNames()) for r in rows], TOPIC_SCHEMA)
     expected = T.update_messages(T.price_changes(L.observations(env), keep_fields=True))
