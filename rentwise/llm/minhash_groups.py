@@ -114,7 +114,7 @@ def _leaders(least: float):
     return work
 
 
-def _search(least: float, one_each: bool):
+def _search(least: float, best_only: bool):
     """Pairs of one bucket, or of two parts of it, that may be similar and lie in different components."""
 
     def work(rows: pd.DataFrame) -> pd.DataFrame:
@@ -148,7 +148,10 @@ def _search(least: float, one_each: bool):
                 "estimate": estimate,
             }
         ).sort_values(["estimate", "a", "b"], ascending=[False, True, True])
-        return pairs.drop_duplicates(["one", "other"] if one_each else ["a", "b"])
+        if best_only:
+            # The first pair in which a component stands on either side is its best one.
+            return pairs[~(pairs["one"].duplicated() & pairs["other"].duplicated())]
+        return pairs.drop_duplicates(["a", "b"])
 
     return work
 
@@ -178,7 +181,7 @@ def _shingles(wanted: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     return materialize(sets, "sets")
 
 
-def _between(entries: DataFrame, labels: DataFrame, signatures: DataFrame, least: float, one_each: bool) -> DataFrame:
+def _between(entries: DataFrame, labels: DataFrame, signatures: DataFrame, least: float, best_only: bool) -> DataFrame:
     """Pairs of sets that share a bucket, may be similar and lie in different components."""
     spark = entries.sparkSession
     points = entries.join(labels.withColumnRenamed("item", "set_id"), "set_id", "left")
@@ -191,12 +194,12 @@ def _between(entries: DataFrame, labels: DataFrame, signatures: DataFrame, least
     points = points.withColumn("low", F.least("slice", "_other")).withColumn("high", F.greatest("slice", "_other"))
     share = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
     found = points.drop("rows", "_other").groupBy(share.alias("share")).applyInPandas(
-        _search(least, one_each), "a long, b long, one long, other long, estimate double"
+        _search(least, best_only), "a long, b long, one long, other long, estimate double"
     )
-    if not one_each:
-        return found.select("a", "b").distinct()
-    best = found.groupBy("one", "other").agg(F.max_by(F.struct("a", "b"), F.struct("estimate", "a", "b")).alias("pair"))
-    return best.select("pair.*")
+    if best_only:
+        sides = found.select(F.explode(F.array("one", "other")).alias("component"), F.struct("estimate", "a", "b").alias("pair"))
+        found = sides.groupBy("component").agg(F.max("pair").alias("pair")).select("pair.*")
+    return found.select("a", "b").distinct()
 
 
 def _with_smallest(described: DataFrame, labels: DataFrame) -> DataFrame:
@@ -251,9 +254,10 @@ def group_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -
     sets = _shingles(wanted, texts, width)
     links = materialize(_confirmed(led.select("a", "b"), sets, percent), "links")
     labels = connected_components(links)
-    # First the most promising pair of any two components, then all pairs between those still apart.
-    for one_each in (True, False):
-        pairs = _between(entries, labels, signatures, least, one_each)
+    # First the most promising pair of every component, which joins most of what belongs together; then all
+    # pairs between components that are still apart.
+    for best_only in (True, True, False):
+        pairs = _between(entries, labels, signatures, least, best_only)
         links = materialize(links.union(_confirmed(pairs, sets, percent)), "links")
         labels = connected_components(links)
     return _with_smallest(described, labels)

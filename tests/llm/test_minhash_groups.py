@@ -67,7 +67,7 @@ def test_parts_of_a_large_bucket_meet_once():
     points["signature"] = [s.tobytes() for s in signatures]
     tasks = [points.assign(bucket=7, low=low, high=high) for low, high in [(0, 0), (0, 1), (1, 1)]]
     tasks = [t[(t["slice"] == t["low"]) | (t["slice"] == t["high"])] for t in tasks]
-    found = minhash_groups._search(0.7, one_each=False)(pd.concat(tasks))
+    found = minhash_groups._search(0.7, best_only=False)(pd.concat(tasks))
     assert sorted(zip(found["a"], found["b"])) == [
         (a, b) for a in range(6) for b in range(a + 1, 6) if (a, b) not in [(0, 1), (4, 5)]
     ]
