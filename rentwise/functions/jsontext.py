@@ -36,10 +36,17 @@ def js_number(c: Column) -> Column:
     a = F.abs(c)
     finite = c.isNotNull() & ~F.isnan(c) & (a != float("inf"))
     integral = (c % F.lit(1.0)) == 0
-    text = c.cast("string")
+    java = c.cast("string")
+    # Of some numbers from 2^53 up, Java 17 gives more digits than needed: rounded or cut, they still name the number.
+    tries = [F.regexp_replace(F.format_string(f"%.{places}e", c), r"(\.?0+)?e\+", "E") for places in (14, 15, 16)]
+    tries.insert(2, F.regexp_replace(java, r"\dE", "E"))
+    fewer = F.coalesce(*[F.when((F.length(t) < F.length(java)) & (t.try_cast("double") == c), t) for t in tries])
+    fewer = F.when(a >= float(1 << 53), fewer)
+    text = F.coalesce(fewer, java)
     exponent = F.regexp_replace(F.regexp_replace(text, r"(\.0)?E-", "e-"), r"(\.0)?E", "e+")
     num = (
-        F.when(integral & (a < 1e21), c.cast("decimal(38,0)").cast("variant"))
+        F.when(fewer.isNotNull() & (a < 1e21), text.try_cast("decimal(38,0)").cast("variant"))
+        .when(integral & (a < 1e21), c.cast("decimal(38,0)").cast("variant"))
         .when((a >= 1e21) | (a < 1e-6), exponent.cast("variant"))
         .when(a >= 1.0, text.try_cast("decimal(38,17)").cast("variant"))
         .otherwise(text.try_cast("decimal(38,37)").cast("variant"))
