@@ -4,8 +4,9 @@ Every word of a text starts a suffix, cut off after three words or at the next
 punctuation mark. The suffixes form one tree, in which the count of a phrase is
 the total of the leaves below it. The tree is never built whole: suffixes are
 dealt into groups by their first word, so that a group fits in a task's memory
-and holds complete subtrees. A common first word, or one with too many suffixes for a group, is
-extended to the whole suffix, and the phrases below it are counted by plain sums.
+and holds complete subtrees. A common first word, or one with too many suffixes
+for a group, is extended to the whole suffix, and the phrases below it are
+counted by plain sums.
 """
 
 from __future__ import annotations
