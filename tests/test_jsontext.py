@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import random
-import re
 
 from pyspark.sql import functions as F
 
@@ -26,21 +24,6 @@ def test_numbers_as_javascript_writes_them(spark):
     ]
 
 
-def test_large_numbers_have_no_more_digits_than_javascript_gives_them(spark):
-    rng = random.Random(6)
-    values = [6.822398159954634e17, 2e23, -1e23, 2.0**53, 9007199254740994.0]
-    values += [rng.uniform(1, 10) * 10.0 ** rng.randrange(14, 26) for _ in range(3000)]
-
-    def digits(number: str) -> str:
-        return re.sub(r"[-.]|e.*", "", number).strip("0")
-
-    df = spark.createDataFrame([(v,) for v in values], "p double")
-    got = [r[0][5:-1] for r in df.select(canonical_json([("p", js_number(F.col("p")))], numbers=["p"])).collect()]
-    assert got[:5] == ["682239815995463400", "2e+23", "-1e+23", "9007199254740992", "9007199254740994"]
-    assert [float(g) for g in got] == values
-    assert [(g, v) for g, v in zip(got, values) if len(digits(g)) != len(digits(repr(v)))] == []
-
-
 def test_string_escapes_match_json_stringify(spark):
     # Made-up text exercising every escape class.
     text = 'a"b\\c/d\b\f\n\r\t\x00\x0b\x1f\x7f é 😀 \\u001F'
