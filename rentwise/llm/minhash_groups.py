@@ -5,8 +5,9 @@ have the same smallest shingle with a probability of their Jaccard similarity.
 Bands of four such minima send similar texts to common buckets. Of each minimum
 only the two lowest bits are kept, packed into a signature; the share of equal
 entries, corrected for those equal by chance, estimates the similarity of any
-two texts in a bucket. Pairs whose estimate leaves room for a link are compared
-on their full sets, so links are exact.
+two texts in a bucket. Pairs whose estimate leaves room for a link, and whose sets
+don't differ in too many items by a second pattern of bits, are compared on
+their full sets, so links are exact.
 
 Texts with equal sets count as one. A group of near copies isn't compared pair by
 pair: first every text is compared with the most similar text that leads one of
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 
 from rentwise.llm import textarrays
 from rentwise.llm.components import connected_components
-from rentwise.llm.similar_texts import shingle_sets
+from rentwise.llm.parity import bit_patterns, highest_similarity
+from rentwise.llm.similar_texts import best_of_each, best_pairs, shingle_sets
 from rentwise.llm.textarrays import TextBlock
 from rentwise.workspace import materialize
 
@@ -89,6 +91,7 @@ def _described(texts: DataFrame, width: int) -> DataFrame:
         sizes = np.bincount(owner, minlength=len(block))
         filled = np.flatnonzero(sizes)
         signatures, keys = [None] * len(block), [None] * len(block)
+        patterns = pa.array([p.tobytes() for p in bit_patterns(owner, hashes, len(block))], pa.binary())
         if len(filled):
             minima = smallest_hashes(hashes, sizes[filled])
             bands = minima[:, : BANDS * BAND_MINIMA].astype(np.uint64).reshape(len(filled), BANDS, BAND_MINIMA)
@@ -97,9 +100,11 @@ def _described(texts: DataFrame, width: int) -> DataFrame:
                 key = textarrays.mix(key + bands[:, :, i])
             for at, signature, row in zip(filled, pack_signatures(minima), key.astype(np.int64)):
                 signatures[at], keys[at] = signature.tobytes(), row
-        return [sizes, _set_ids(hashes, sizes).astype(np.int64), pa.array(signatures, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
+        set_ids = _set_ids(hashes, sizes).astype(np.int64)
+        return [sizes, set_ids, pa.array(signatures, pa.binary()), patterns, pa.array(keys, pa.list_(pa.int64()))]
 
-    return textarrays.map_texts(texts, "text", work, "n_shingles long, set_id long, signature binary, buckets array<long>")
+    added = "n_shingles long, set_id long, signature binary, pattern binary, buckets array<long>"
+    return textarrays.map_texts(texts, "text", work, added)
 
 
 def _leaders(least: float):
@@ -114,8 +119,9 @@ def _leaders(least: float):
     return work
 
 
-def _search(least: float, best_only: bool):
+def _search(percent: int, best_only: bool):
     """Pairs of one bucket, or of two parts of it, that may be similar and lie in different components."""
+    least = lowest_estimate(percent)
 
     def work(rows: pd.DataFrame) -> pd.DataFrame:
         rows["bucket"] = rows.groupby(["bucket", "low", "high"]).ngroup()
@@ -125,6 +131,8 @@ def _search(least: float, best_only: bool):
         bucket, component, ids, part = (rows[c].to_numpy() for c in ("bucket", "component", "set_id", "slice"))
         whole = (rows["low"] == rows["high"]).to_numpy()
         signatures = np.stack([np.frombuffer(s, np.uint8) for s in rows["signature"]])
+        patterns = np.stack([np.frombuffer(p, np.uint8) for p in rows["pattern"]])
+        sizes = rows["n_shingles"].to_numpy()
         last = np.append((bucket[1:] != bucket[:-1]) | (component[1:] != component[:-1]), True)
         others = np.flatnonzero(last)[np.cumsum(last) - last] + 1
         partners = np.searchsorted(bucket, bucket, side="right") - others
@@ -136,21 +144,22 @@ def _search(least: float, best_only: bool):
             b = others[a] + np.arange(len(a)) - (before[a] - before[start])
             fresh = whole[a] | (part[a] != part[b])
             a, b = a[fresh], b[fresh]
-            estimate = estimated_similarity(signatures[a], signatures[b])
-            near = estimate >= least
-            found.append((a[near], b[near], estimate[near]))
+            near = estimated_similarity(signatures[a], signatures[b]) >= least
+            a, b = a[near], b[near]
+            highest = highest_similarity(patterns[a], patterns[b], sizes[a] + sizes[b])
+            near = highest >= percent / 100 - 1e-9
+            found.append((a[near], b[near], highest[near]))
             start = end
-        a, b, estimate = (np.concatenate(f) for f in zip(*found))
+        a, b, highest = (np.concatenate(f) for f in zip(*found))
         pairs = pd.DataFrame(
             {
                 "a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b]),
                 "one": np.minimum(component[a], component[b]), "other": np.maximum(component[a], component[b]),
-                "estimate": estimate,
+                "highest": highest,
             }
-        ).sort_values(["estimate", "a", "b"], ascending=[False, True, True])
+        ).sort_values(["highest", "a", "b"], ascending=[False, True, True])
         if best_only:
-            # The first pair in which a component stands on either side is its best one.
-            return pairs[~(pairs["one"].duplicated() & pairs["other"].duplicated())]
+            return best_of_each(pairs)
         return pairs.drop_duplicates(["a", "b"])
 
     return work
@@ -181,7 +190,7 @@ def _shingles(wanted: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     return materialize(sets, "sets")
 
 
-def _between(entries: DataFrame, labels: DataFrame, signatures: DataFrame, least: float, best_only: bool) -> DataFrame:
+def _between(entries: DataFrame, labels: DataFrame, signatures: DataFrame, percent: int, best_only: bool) -> DataFrame:
     """Pairs of sets that share a bucket, may be similar and lie in different components."""
     spark = entries.sparkSession
     points = entries.join(labels.withColumnRenamed("item", "set_id"), "set_id", "left")
@@ -194,12 +203,9 @@ def _between(entries: DataFrame, labels: DataFrame, signatures: DataFrame, least
     points = points.withColumn("low", F.least("slice", "_other")).withColumn("high", F.greatest("slice", "_other"))
     share = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
     found = points.drop("rows", "_other").groupBy(share.alias("share")).applyInPandas(
-        _search(least, best_only), "a long, b long, one long, other long, estimate double"
+        _search(percent, best_only), "a long, b long, one long, other long, highest double"
     )
-    if best_only:
-        sides = found.select(F.explode(F.array("one", "other")).alias("component"), F.struct("estimate", "a", "b").alias("pair"))
-        found = sides.groupBy("component").agg(F.max("pair").alias("pair")).select("pair.*")
-    return found.select("a", "b").distinct()
+    return (best_pairs(found) if best_only else found).select("a", "b").distinct()
 
 
 def _with_smallest(described: DataFrame, labels: DataFrame) -> DataFrame:
@@ -236,11 +242,11 @@ def group_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -
     least = lowest_estimate(percent)
 
     filled = described.where("n_shingles > 0")
-    sets = filled.groupBy("set_id").agg(F.first("signature").alias("signature"), F.first("buckets").alias("buckets"))
+    sets = filled.groupBy("set_id").agg(F.first(F.struct("signature", "pattern", "n_shingles", "buckets")).alias("set")).select("set_id", "set.*")
     entries = sets.select("set_id", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("set_id").alias("leader"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
     entries = materialize(entries.join(shared, "bucket"), "buckets")
-    signatures = sets.select("set_id", "signature").join(entries.select("set_id").distinct(), "set_id")
+    signatures = sets.select("set_id", "signature", "pattern", "n_shingles").join(entries.select("set_id").distinct(), "set_id")
     signatures = materialize(signatures, "signatures")
 
     led = entries.where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
@@ -257,7 +263,7 @@ def group_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -
     # First the most promising pair of every component, which joins most of what belongs together; then all
     # pairs between components that are still apart.
     for best_only in (True, True, False):
-        pairs = _between(entries, labels, signatures, least, best_only)
+        pairs = _between(entries, labels, signatures, percent, best_only)
         links = materialize(links.union(_confirmed(pairs, sets, percent)), "links")
         labels = connected_components(links)
     return _with_smallest(described, labels)

@@ -5,7 +5,9 @@ groups, and the number in each group makes the text a point. Two texts share at
 most the sum over the groups of the smaller count, which gives a bound on their
 similarity without looking at a shingle. Points lie in trees whose nodes keep
 the largest count per group of all points below, so one sum can rule out two
-whole branches. Pairs that survive are verified on their full sets.
+whole branches. Pairs that survive are held against a second bound, from short
+bit patterns of the sets, while their cell is at hand. What then is left is
+nearly always similar and is verified on the full sets.
 
 Trees are kept small by dealing the points into cells first. Similar texts of
 about ``n`` shingles differ in a limited number ``d`` of them, so if the
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from rentwise.llm import textarrays
 from rentwise.llm.components import connected_components
+from rentwise.llm.parity import bit_patterns, highest_similarity
 from rentwise.llm.textarrays import TextBlock, narrow, widen
 from rentwise.workspace import materialize
 
@@ -33,6 +36,7 @@ GROUPS = 128
 FANOUT = 8
 #: Tasks that share the rows of one group when they learn its smallest id.
 SHARES = 16
+_PAIRS = "a long, b long, one long, other long, highest double"
 
 
 def shingle_sets(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,9 +135,9 @@ def count_vectors(owner: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarr
 
 
 def similar_points(
-    cells: np.ndarray, counts: np.ndarray, components: np.ndarray, percent: int
+    cells: np.ndarray, counts: np.ndarray, patterns: np.ndarray, components: np.ndarray, percent: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of points of one cell that may be similar and lie in different components, and their bounds.
+    """Pairs of points of one cell that may be similar and lie in different components, and their highest similarity.
 
     ``cells`` must be sorted. Builds one tree per cell and walks all of them
     together from the roots, in portions of bounded size.
@@ -155,7 +159,7 @@ def similar_points(
         cell = cell[heads]
     roots = np.arange(len(cell))
     work = [(len(levels) - 1, roots, roots)]
-    found = [(np.zeros(0, np.int64),) * 3]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     first, second = (x.ravel() for x in np.meshgrid(np.arange(FANOUT), np.arange(FANOUT), indexing="ij"))
     while work:
         level, a, b = work.pop()
@@ -169,9 +173,12 @@ def similar_points(
         # Similar sets share at least percent / (100 + percent) of their sizes' sum.
         shared = np.minimum(top[a], top[b]).sum(axis=1)
         keep = (100 + percent) * shared >= percent * (size[a] + size[b])
-        a, b, shared = a[keep], b[keep], shared[keep]
+        a, b = a[keep], b[keep]
         if level == 0:
-            found.append((a[a != b], b[a != b], shared[a != b]))
+            a, b = a[a != b], b[a != b]
+            highest = highest_similarity(patterns[a], patterns[b], size[a] + size[b])
+            keep = highest >= percent / 100 - 1e-9
+            found.append((a[keep], b[keep], highest[keep]))
         elif len(a):
             heads, width = levels[level - 1][4:]
             left = (heads[a][:, None] + first).ravel()
@@ -264,6 +271,7 @@ def _compared(
         counts = count_vectors(owner, hashes, len(block)).astype("<u4")
         return [
             pa.array([narrow(row, 4) for row in counts], pa.binary()),
+            pa.array([row.tobytes() for row in bit_patterns(owner, hashes, len(block))], pa.binary()),
             pa.ListArray.from_arrays(edges, hashes.astype(np.int64)),
         ]
 
@@ -271,31 +279,51 @@ def _compared(
     wanted = described.join(cells.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     marked = described.select("doc_id", "set_id").distinct().join(wanted, ["doc_id", "set_id"])
     sets = textarrays.map_texts(
-        marked.join(texts, "doc_id").select("set_id", "text"), "text", collect_sets, "counts binary, shingles array<long>"
+        marked.join(texts, "doc_id").select("set_id", "text"),
+        "text",
+        collect_sets,
+        "counts binary, pattern binary, shingles array<long>",
     )
     sets = materialize(sets.dropDuplicates(["set_id"]), "compared-sets")
     return described, cells, sets, parts
 
 
-def _search(percent: int, one_each: bool):
-    """Finds pairs in the cells of a part: one for any two components, or all between different ones."""
+def _search(percent: int, best_only: bool):
+    """Finds pairs between the components of a part's cells: all, or the best one of every component."""
 
     def work(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["cell", "n_shingles", "set_id"])
         counts = np.stack([widen(c, 4) for c in rows["counts"]]).astype(np.int32)
+        patterns = np.stack([np.frombuffer(p, np.uint8) for p in rows["pattern"]])
         component, ids = rows["component"].to_numpy(), rows["set_id"].to_numpy()
-        a, b, shared = similar_points(rows["cell"].to_numpy(), counts, component, percent)
-        swap = component[a] > component[b]
-        a, b = np.where(swap, b, a), np.where(swap, a, b)
-        names = [ids[b], ids[a]] + [-shared, component[b], component[a]] * one_each
-        order = np.lexsort(names)
-        keys = np.stack([component[a], component[b]] if one_each else [ids[a], ids[b]], axis=1)[order]
-        new = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))[: len(order)]
-        return pd.DataFrame({"a": ids[a[order][new]], "b": ids[b[order][new]]})
+        a, b, highest = similar_points(rows["cell"].to_numpy(), counts, patterns, component, percent)
+        pairs = pd.DataFrame(
+            {
+                "a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b]),
+                "one": np.minimum(component[a], component[b]), "other": np.maximum(component[a], component[b]),
+                "highest": highest,
+            }
+        ).sort_values(["highest", "a", "b"], ascending=[False, True, True])
+        if best_only:
+            return best_of_each(pairs)
+        return pairs.drop_duplicates(["a", "b"])
 
     return work
 
 
+def best_of_each(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Of pairs sorted from best to worst, the first in which each component (``one`` or ``other``) stands."""
+    sides = np.stack([pairs["one"].to_numpy(), pairs["other"].to_numpy()], axis=1).ravel()
+    first = ~pd.Series(sides).duplicated().to_numpy()
+    return pairs[first.reshape(-1, 2).any(axis=1)]
+
+
+def best_pairs(found: DataFrame) -> DataFrame:
+    """Of what several tasks found with ``best_only``, the best pair of every component."""
+    sides = found.select(F.explode(F.array("one", "other")).alias("component"), F.struct("highest", "a", "b").alias("pair"))
+    return sides.groupBy("component").agg(F.max("pair").alias("pair")).select("pair.*")
+
+
 def link_similar(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -316,12 +344,13 @@ def link_similar(
     described, cells, sets, parts = _compared(documents, id_column, text_column, width, percent, parts)
     # Every set is a component of its own, so that no pair is left out.
     points = cells.select("cell", "set_id", F.col("set_id").alias("component")).join(
-        sets.select("set_id", "counts", F.size("shingles").alias("n_shingles")), "set_id"
+        sets.select("set_id", "counts", "pattern", F.size("shingles").alias("n_shingles")), "set_id"
     )
     pairs = (
         points.withColumn("part", F.pmod(F.hash("cell"), F.lit(parts)))
         .groupBy("part")
-        .applyInPandas(_search(percent, one_each=False), "a long, b long")
+        .applyInPandas(_search(percent, best_only=False), _PAIRS)
+        .select("a", "b")
         .distinct()
     )
     members = described.select(F.col("doc_id").alias(id_column), "n_shingles", "set_id")
@@ -353,9 +382,9 @@ def group_similar(
     links = materialize(_verified(spokes, sets, percent), "links")
     labels = connected_components(links)
 
-    # First the most promising pair of any two components, which joins most of what belongs together;
+    # First the most promising pair of every component, which joins most of what belongs together;
     # then all pairs between components that are still apart.
-    for one_each in (True, False):
+    for best_only in (True, True, False):
         points = (
             cells.select("cell", "set_id")
             .join(labels.withColumnRenamed("item", "set_id"), "set_id", "left")
@@ -363,14 +392,14 @@ def group_similar(
         )
         mixed = points.groupBy("cell").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
         points = points.join(mixed.where("_low <> _high").select("cell"), "cell").join(
-            sets.select("set_id", "counts", F.size("shingles").alias("n_shingles")), "set_id"
+            sets.select("set_id", "counts", "pattern", F.size("shingles").alias("n_shingles")), "set_id"
         )
         pairs = (
             points.withColumn("part", F.pmod(F.hash("cell"), F.lit(parts)))
             .groupBy("part")
-            .applyInPandas(_search(percent, one_each), "a long, b long")
-            .distinct()
+            .applyInPandas(_search(percent, best_only), _PAIRS)
         )
+        pairs = (best_pairs(pairs) if best_only else pairs).select("a", "b").distinct()
         links = materialize(links.union(_verified(pairs, sets, percent)), "links")
         labels = connected_components(links)
     labels = labels.withColumnRenamed("item", "set_id")

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rentwise.llm import minhash_groups
+from rentwise.llm import minhash_groups, parity
 
 _random = random.Random(4)
 
@@ -65,9 +65,22 @@ def test_parts_of_a_large_bucket_meet_once():
     signatures[:] = signatures[0]
     points = pd.DataFrame({"set_id": range(6), "component": [0, 0, 1, 2, 3, 3], "slice": [0, 1, 0, 1, 0, 1]})
     points["signature"] = [s.tobytes() for s in signatures]
+    points["pattern"], points["n_shingles"] = bytes(128), 50
     tasks = [points.assign(bucket=7, low=low, high=high) for low, high in [(0, 0), (0, 1), (1, 1)]]
     tasks = [t[(t["slice"] == t["low"]) | (t["slice"] == t["high"])] for t in tasks]
-    found = minhash_groups._search(0.7, best_only=False)(pd.concat(tasks))
+    found = minhash_groups._search(80, best_only=False)(pd.concat(tasks))
     assert sorted(zip(found["a"], found["b"])) == [
         (a, b) for a in range(6) for b in range(a + 1, 6) if (a, b) not in [(0, 1), (4, 5)]
     ]
+
+
+def test_bit_patterns_never_rule_out_a_link():
+    numbers = np.random.default_rng(5)
+    for size in (1, 40, 3000, 40000):
+        hashes = numbers.integers(0, 1 << 63, 2 * size).astype(np.uint64)
+        for shared in {0, size // 2, size * 9 // 10, size}:
+            both = np.concatenate([hashes[:size], hashes[size - shared : 2 * size - shared]])
+            a, b = parity.bit_patterns(np.repeat([0, 1], size), both, 2)
+            highest = parity.highest_similarity(a[None], b[None], np.array([2 * size]))[0]
+            assert highest >= shared / (2 * size - shared)
+            assert size > 100 or highest < shared / (2 * size - shared) + 0.1
