@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +39,23 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = links.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct()
         links = materialize(links, "links")
     return labels if labels is not None else links.select(F.col("a").alias("item"), F.col("b").alias("component"))
+
+
+def join_components(links: DataFrame, labels: DataFrame, between: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Components of ``links`` and of all links that ``between`` finds from one component to another.
+
+    ``between(labels, best_only)`` returns the links between components, or only
+    the most promising one of each. Those come first, for as long as they join
+    any, since two large components may be linked by as many pairs as the product
+    of their sizes. A last search then looks at all pairs that are still apart.
+    """
+    best_only = True
+    while True:
+        more = materialize(between(labels, best_only), "links")
+        found = not more.isEmpty()
+        if found:
+            links = links.union(more)
+            labels = connected_components(links)
+        if not best_only:
+            return labels
+        best_only = found

@@ -90,6 +90,19 @@ def _repeated_words(owner: np.ndarray, hashes: np.ndarray, width: int) -> np.nda
     return np.cumsum(marked[:-1]) > 0
 
 
+def _lines_with_phrases(data: bytes, starts: np.ndarray, ends: np.ndarray) -> list[int]:
+    """Lines that hold a boilerplate phrase. Texts stand side by side, so a match may begin in one and end in the next."""
+    lines = []
+    match = _BOILERPLATE.search(data)
+    while match:
+        line = int(np.searchsorted(starts, match.start(), side="right")) - 1
+        within = match.end() <= ends[line]
+        if within:
+            lines.append(line)
+        match = _BOILERPLATE.search(data, match.end() if within else match.start() + 1)
+    return lines
+
+
 def _line_failures(block: TextBlock, rules: LineRules, words, word_hashes, lines) -> tuple[np.ndarray, np.ndarray]:
     """Per line, whether it fails, and per word, its line."""
     starts, ends = lines
@@ -115,8 +128,7 @@ def _line_failures(block: TextBlock, rules: LineRules, words, word_hashes, lines
     fails |= (per_line(_UPPER[data]) > rules.max_capitals * per_line(_ASCII_LETTER[data])) & (n_words >= 5)
     fails |= words_per_line(stutters) > rules.max_stutter * n_words
     fails |= per_line(_LETTER[data]) == 0
-    found = [m.start() for m in _BOILERPLATE.finditer(textarrays.lowered(data).tobytes())]
-    fails[np.searchsorted(starts, found, side="right") - 1 if found else []] = True
+    fails[_lines_with_phrases(textarrays.lowered(data).tobytes(), starts, ends)] = True
     return fails, line_of
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.llm import textarrays
-from rentwise.llm.components import connected_components
+from rentwise.llm.components import connected_components, join_components
 from rentwise.llm.parity import bit_patterns, highest_similarity
 from rentwise.llm.similar_texts import best_of_each, best_pairs, shingle_sets
 from rentwise.llm.textarrays import TextBlock
@@ -260,10 +260,7 @@ def group_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -
     sets = _shingles(wanted, texts, width)
     links = materialize(_confirmed(led.select("a", "b"), sets, percent), "links")
     labels = connected_components(links)
-    # First the most promising pair of every component, which joins most of what belongs together; then all
-    # pairs between components that are still apart.
-    for best_only in (True, True, False):
-        pairs = _between(entries, labels, signatures, percent, best_only)
-        links = materialize(links.union(_confirmed(pairs, sets, percent)), "links")
-        labels = connected_components(links)
-    return _with_smallest(described, labels)
+    def confirmed_between(labels: DataFrame, best_only: bool) -> DataFrame:
+        return _confirmed(_between(entries, labels, signatures, percent, best_only), sets, percent)
+
+    return _with_smallest(described, join_components(links, labels, confirmed_between))

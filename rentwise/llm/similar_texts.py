@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.llm import textarrays
-from rentwise.llm.components import connected_components
+from rentwise.llm.components import connected_components, join_components
 from rentwise.llm.parity import bit_patterns, highest_similarity
 from rentwise.llm.textarrays import TextBlock, narrow, widen
 from rentwise.workspace import materialize
@@ -382,9 +382,7 @@ def group_similar(
     links = materialize(_verified(spokes, sets, percent), "links")
     labels = connected_components(links)
 
-    # First the most promising pair of every component, which joins most of what belongs together;
-    # then all pairs between components that are still apart.
-    for best_only in (True, True, False):
+    def verified_between(labels: DataFrame, best_only: bool) -> DataFrame:
         points = (
             cells.select("cell", "set_id")
             .join(labels.withColumnRenamed("item", "set_id"), "set_id", "left")
@@ -394,14 +392,12 @@ def group_similar(
         points = points.join(mixed.where("_low <> _high").select("cell"), "cell").join(
             sets.select("set_id", "counts", "pattern", F.size("shingles").alias("n_shingles")), "set_id"
         )
-        pairs = (
-            points.withColumn("part", F.pmod(F.hash("cell"), F.lit(parts)))
-            .groupBy("part")
-            .applyInPandas(_search(percent, best_only), _PAIRS)
-        )
+        part = F.pmod(F.hash("cell"), F.lit(parts))
+        pairs = points.withColumn("part", part).groupBy("part").applyInPandas(_search(percent, best_only), _PAIRS)
         pairs = (best_pairs(pairs) if best_only else pairs).select("a", "b").distinct()
-        links = materialize(links.union(_verified(pairs, sets, percent)), "links")
-        labels = connected_components(links)
+        return _verified(pairs, sets, percent)
+
+    labels = join_components(links, labels, verified_between)
     labels = labels.withColumnRenamed("item", "set_id")
 
     grouped = described.join(labels, "set_id", "left").withColumn(

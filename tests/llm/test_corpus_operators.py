@@ -176,6 +176,14 @@ def test_line_rules_count_as_stated(documents):
     assert found[5].kept and not found[14].kept
 
 
+def test_a_verdict_does_not_depend_on_the_next_text(spark):
+    # Together the first two texts hold a phrase that neither has; the third has it after half of another.
+    texts = [_sentence(30) + " click ", "here " + _sentence(30), "licensed under ", "the click here " + _sentence(30)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    together = {r.doc_id: r.clean_text for r in line_rules.clean_lines(rows).collect()}
+    assert together == {0: texts[0], 1: texts[1], 2: texts[2], 3: ""}
+
+
 def test_failed_lines_are_removed_from_the_digested_text(spark, scratch):
     text = "The house has a garden\nHome | Rent | Buy | Help\nIt is near the lake"
     spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
