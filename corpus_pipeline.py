@@ -18,14 +18,19 @@ from rentwise.sources.tables import read_table
 from rentwise.workspace import materialize
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """The texts, each with its whole row in one column, so that added columns can't clash with those of the row."""
+    return docs.select("text", F.struct("*").alias("row"))
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model, learned from the labelled ones, doesn't reject.
 
     Null and empty texts are scored like a text without words.
     """
     model = quality_model.learn_quality(docs, read_table(spark, tables_dir, "labels"))
-    scored = quality_model.score_quality(docs.withColumn("_text", F.col("text")), model, "_text")
-    return scored.where("score >= 0.3").select(docs.columns)
+    scored = quality_model.score_quality(_with_row(docs), model, "text")
+    return scored.where("score >= 0.3").select("row.*")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,8 +40,8 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     letter sequences mostly belong to none of the languages.
     """
     filters = language_filters.learn_filters(docs)
-    named = language_filters.identify_languages(docs.withColumn("_text", F.col("text")), filters, "_text")
-    return named.where((F.col("lang_pred") != language_filters.UNDETERMINED) & (F.col("score") >= 0.3)).select(docs.columns)
+    named = language_filters.identify_languages(_with_row(docs), filters, "text")
+    return named.where((F.col("lang_pred") != language_filters.UNDETERMINED) & (F.col("score") >= 0.3)).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
