@@ -20,6 +20,7 @@ import re
 import zlib
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ from rentwise.workspace import materialize
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|title|iframe|svg|select|object)\b[^>]*?(?:/>|>.*?(?:</\1\s*>|\Z))"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    # A quote starts a value only after an equals sign; a stray one is part of the tag.
+    r"|<(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+)>"
     r"|<[!?/][^>]*>"
     r"|([^<]+|<)",
     re.DOTALL | re.IGNORECASE,
@@ -37,6 +39,7 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
+_CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -51,6 +54,12 @@ DROPPED_NAMES = frozenset(
     "footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related "
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those in one class name, as in "sidebar-left"; any other word changes its meaning.
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box button buttons col column container content form group header icon icons inner item items "
+    "left link links list main media outer page panel post posts primary right row secondary section site slot text title "
+    "top unit wrap wrapper".split()
+)
 _CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
     "th": {"td", "th"}, "option": {"option"},
@@ -65,6 +74,7 @@ class Node:
     tag: str
     parent: Node | None
     dropped: bool
+    within_article: bool = False
     children: list[Node] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
 
@@ -76,9 +86,12 @@ def _is_dropped(tag: str, attributes: str, within_article: bool) -> bool:
         return False
     if _HIDDEN.search(attributes):
         return True
-    return any(
-        not DROPPED_NAMES.isdisjoint(_WORD.findall((a or b or c).lower())) for a, b, c in _NAMES.findall(attributes)
-    )
+    for a, b, c in _NAMES.findall(attributes):
+        for name in (a or b or c).split():
+            words = {w for w in _WORD.findall(_CAMEL.sub("-", name).lower()) if len(w) > 1}
+            if not words.isdisjoint(DROPPED_NAMES) and words <= DROPPED_NAMES | LAYOUT_WORDS:
+                return True
+    return False
 
 
 def parse(page: str) -> tuple[Node, list[str], list[Node]]:
@@ -137,10 +150,8 @@ def parse(page: str) -> tuple[Node, list[str], list[Node]]:
             if at.tag in ends:
                 node = at.parent
             at = at.parent
-        within, at = False, node
-        while at.parent and not within:
-            within, at = at.tag in ("article", "main"), at.parent
-        child = Node(tag, node, node.dropped or _is_dropped(tag, attributes, within))
+        within = node.within_article or node.tag in ("article", "main")
+        child = Node(tag, node, node.dropped or _is_dropped(tag, attributes, within), within)
         node.children.append(child)
         if not attributes.endswith("/"):
             node = child
@@ -148,53 +159,128 @@ def parse(page: str) -> tuple[Node, list[str], list[Node]]:
     return root, blocks, owners
 
 
-def outline(node: Node, blocks: list[str]) -> list:
-    """A tree as nested lists: tag, checksums of its texts, children.
+@dataclass
+class Outline:
+    """What an element looks like to the alignment: its tag, checksums of its texts and its children.
 
-    Neighbouring leaves of one tag, such as the paragraphs of a text, are one node.
+    Neighbouring children of one shape, such as paragraphs or the rows of a
+    table, are one. Pages may be nested to any depth, so nothing here recurses.
     """
-    children: list[list] = []
-    leaf_before = False
-    for child in node.children:
-        if child.dropped:
-            continue
-        part = outline(child, blocks)
-        leaf = not part[2]
-        if leaf and leaf_before and children[-1][0] == part[0]:
-            children[-1][1] += part[1]
-        else:
-            children.append(part)
-        leaf_before = leaf
-    return [node.tag, [zlib.crc32(blocks[b].encode()) for b in node.blocks], children]
-
-
-def match(a: list, b: list, constant: set[int] | None = None) -> int:
-    """Size of the largest matching of two trees; collects the texts equal at matched nodes."""
-    if a[0] != b[0]:
-        return 0
-    rows, columns = a[2], b[2]
-    best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-    pairs = [[match(x, y) for y in columns] for x in rows]
-    for i, row in enumerate(pairs):
+
+    tag: str
+    texts: list[int]
+    children: list[Outline]
+    shape: int = 0  # stands for the tags of the element and all below
+
+    def __post_init__(self) -> None:
+        self.shape = self.shape or _number(f"{self.tag}({','.join(str(c.shape) for c in self.children)})")
+
+    def absorb(self, other: Outline) -> None:
+        """Add the texts of an outline of the same shape."""
+        pairs = [(self, other)]
+        while pairs:
+            own, more = pairs.pop()
+            own.texts += more.texts
+            pairs += zip(own.children, more.children)
+
+    def pack(self) -> str:
+        """As JSON: tag, texts and number of children of every element, parents first."""
+        found, stack = [], [self]
+        while stack:
+            node = stack.pop()
+            found.append((node.tag, node.texts, len(node.children)))
+            stack += reversed(node.children)
+        return json.dumps(found, separators=(",", ":"))
+
+    @staticmethod
+    def unpack(packed: str) -> Outline:
+        built: list[Outline] = []
+        for tag, texts, count in reversed(json.loads(packed)):
+            children = built[len(built) - count :][::-1]
+            del built[len(built) - count :]
+            built.append(Outline(tag, texts, children))
+        return built[0]
+
+
+def outline(root: Node, blocks: list[str]) -> Outline:
+    """The outline of a page without its dropped elements."""
+    order, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        order.append(node)
+        stack += [c for c in node.children if not c.dropped]
+    built: dict[int, Outline] = {}
+    for node in reversed(order):
+        children: list[Outline] = []
+        for child in node.children:
+            if child.dropped:
+                continue
+            part = built.pop(id(child))
+            if children and children[-1].shape == part.shape:
+                children[-1].absorb(part)
+            else:
+                children.append(part)
+        built[id(node)] = Outline(node.tag, [zlib.crc32(blocks[b].encode()) for b in node.blocks], children)
+    return built[id(root)]
+
+
+def _alignment(values: list[list[int]]):
+    """Table of the best sums over pairs in order, for all first rows and columns."""
+    width = len(values[0]) if values else 0
+    if len(values) * width > 4096:
+        table = np.zeros((len(values) + 1, width + 1), dtype=np.int32)
+        for i, row in enumerate(values):
+            table[i + 1, 1:] = np.maximum.accumulate(np.maximum(table[i, 1:], table[i, :-1] + np.array(row)))
+        return table
+    table = [[0] * (width + 1)]
+    for row in values:
+        above, best = table[-1], [0]
         for j, value in enumerate(row):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + value)
-    if constant is not None:
-        constant.update(set(a[1]) & set(b[1]))
-        i, j = len(rows), len(columns)
+            best.append(max(above[j + 1], best[j], above[j] + value))
+        table.append(best)
+    return table
+
+
+def matched_texts(a: Outline, b: Outline) -> set[int]:
+    """Checksums of texts that stand at matching elements of two pages.
+
+    The matching is the largest that keeps tags, parents and the order of
+    siblings. How many elements of two subtrees match depends on their shapes
+    alone, so it is computed once for any two shapes.
+    """
+    sizes: dict[tuple[int, int], int] = {}
+    stack = [(a, b)]
+    while stack:
+        x, y = stack[-1]
+        if (x.shape, y.shape) in sizes:
+            stack.pop()
+            continue
+        if x.tag != y.tag:
+            sizes[x.shape, y.shape] = 0
+            continue
+        rows, columns = ({c.shape: c for c in n.children}.values() for n in (x, y))
+        missing = [(c, d) for c in rows for d in columns if (c.shape, d.shape) not in sizes]
+        if missing:
+            stack += missing
+            continue
+        table = _alignment([[sizes[c.shape, d.shape] for d in y.children] for c in x.children])
+        sizes[x.shape, y.shape] = 1 + int(table[-1][-1])
+    found: set[int] = set()
+    stack = [(a, b)] if a.tag == b.tag else []
+    while stack:
+        x, y = stack.pop()
+        found |= set(x.texts) & set(y.texts)
+        table = _alignment([[sizes[c.shape, d.shape] for d in y.children] for c in x.children])
+        i, j = len(x.children), len(y.children)
         while i and j:
-            if best[i][j] == best[i - 1][j]:
+            if table[i][j] == table[i - 1][j]:
                 i -= 1
-            elif best[i][j] == best[i][j - 1]:
+            elif table[i][j] == table[i][j - 1]:
                 j -= 1
             else:
                 i, j = i - 1, j - 1
-                match(rows[i], columns[j], constant)
-    return 1 + best[-1][-1]
-
-
-def shape(tree: list) -> str:
-    """The tags of an outline."""
-    return f"{tree[0]}({','.join(map(shape, tree[2]))})"
+                stack.append((x.children[i], y.children[j]))
+    return found
 
 
 def _number(text: str) -> int:
@@ -205,7 +291,7 @@ def _number(text: str) -> int:
 class Template:
     """What the pages of a host, or of one of its layouts, have in common."""
 
-    references: list[tuple[int, list]]  # number and outline of some pages
+    references: list[tuple[int, Outline]]  # number and outline of some pages
     common: set[int]  # checksums of the texts on more than half of the pages, at least three
     recurring: set[int]  # and of those on a tenth of them
 
@@ -213,7 +299,7 @@ class Template:
     def read(packed: str) -> Template:
         found = json.loads(packed)
         pages, texts = found["pages"], found.get("texts") or []
-        outlines = {page["number"]: json.loads(page["outline"]) for page in found["references"]}
+        outlines = {page["number"]: Outline.unpack(page["outline"]) for page in found["references"]}
         return Template(
             list(outlines.items()),
             {t["text"] for t in texts if 2 * t["times"] > pages and t["times"] >= 3},
@@ -226,12 +312,21 @@ def _region(root: Node, owners: list[Node], sizes: list[int], fresh: set[int]) -
     held: dict[int, list[int]] = {}  # fresh and recurring characters per element
     marked: dict[int, Node] = {}
     for i, owner in enumerate(owners):
-        at: Node | None = owner
-        while at:
-            held.setdefault(id(at), [0, 0])[i not in fresh] += sizes[i]
-            if at.tag in ("article", "main"):
-                marked.setdefault(id(at), at)
-            at = at.parent
+        held.setdefault(id(owner), [0, 0])[i not in fresh] += sizes[i]
+    order, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        order.append(node)
+        stack += node.children
+    for node in reversed(order):  # children before their parents
+        if id(node) not in held:
+            continue
+        if node.tag in ("article", "main"):
+            marked[id(node)] = node
+        if node.parent:
+            above = held.setdefault(id(node.parent), [0, 0])
+            above[0] += held[id(node)][0]
+            above[1] += held[id(node)][1]
     if marked:
         # Of nested elements with the same text, the inner one comes first.
         return max(marked.values(), key=lambda m: (held[id(m)][0], sum(held[id(m)])))
@@ -262,18 +357,20 @@ def extract(page: str | None, templates: list[Template]) -> str:
         # A copy of the page itself says nothing about the template.
         for other, reference in {n: r for t in templates for n, r in t.references}.items():
             if other != number:
-                match(own, reference, matched)
+                matched |= matched_texts(own, reference)
     constant = common & matched
     fresh = {i for i, s in enumerate(sums) if s not in recurring}
     top = _region(root, owners, list(map(len, blocks)), fresh or set(range(len(blocks))))
+    inside, stack = set(), [top]
+    while stack:
+        node = stack.pop()
+        inside.add(id(node))
+        stack += node.children
     chosen = []
     for i, owner in enumerate(owners):
-        at: Node | None = owner
-        while at and at is not top:
-            at = at.parent
         # A heading may stand outside a plain element that holds its article.
         heading = owner.tag == "h1" and i in fresh and top.tag not in ("article", "main")
-        if (at or heading) and sums[i] not in constant:
+        if (id(owner) in inside or heading) and sums[i] not in constant:
             chosen.append(blocks[i])
     return "\n".join(chosen)
 
@@ -288,7 +385,7 @@ def _learn_templates(pages: DataFrame) -> DataFrame:
                 root, blocks, _ = parse(page.as_py())
                 tree = outline(root, blocks)
                 texts = sorted({zlib.crc32(b.encode()) for b in blocks})
-                rows.append((host, _number(shape(tree)), _number("\n".join(blocks)), texts, json.dumps(tree, separators=(",", ":"))))
+                rows.append((host, tree.shape, _number("\n".join(blocks)), texts, tree.pack()))
             kinds = [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.string()]
             columns = zip(*rows) if rows else [[]] * len(kinds)
             yield pa.RecordBatch.from_arrays(
@@ -339,7 +436,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             layouts = []
             for page in batch.column("html"):
                 root, blocks, _ = parse(page.as_py() or "")
-                layouts.append(_number(shape(outline(root, blocks))))
+                layouts.append(outline(root, blocks).shape)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(layouts, pa.int64())], [*batch.schema.names, "layout"])
 
     def work(batches):

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -244,6 +245,26 @@ def test_page_text_leaves_out_the_template(spark):
     assert (found[7], found[8], found[9]) == ("Alone", "", "")
 
 
+def test_deep_pages_long_tables_and_stray_quotes(spark):
+    # Made-up pages: 10,000 nested elements, tables of 5,000 uneven rows, and names that only contain a menu word.
+    def table(i: int) -> str:
+        rows = (f"<tr>{'<td><b>x</b><p>a</p></td>' * (r % 7 % 3)}<td>{i} {r}</td></tr>" for r in range(5000))
+        return f"<div>Rent and buy</div><table>{''.join(rows)}</table>"
+
+    pages = [f"{'<div>' * 10000}Deep story {i}{'</div>' * 10000}<div>Rent and buy</div>" for i in range(4)]
+    pages += [table(i) for i in range(4)]
+    names = ["content-area no-sidebar", "post social-science", 'x"']
+    pages += [f'<div class="{name}"><p class="y"">One</p></div><div class="sidebar-left">Two</div>' for name in names]
+    rows = [(i, f"http://e{i // 4}.example.com/{i}", p) for i, p in enumerate(pages)]
+    start = time.time()
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert [texts[i] for i in range(4)] == [f"Deep story {i}" for i in range(4)]
+    assert all(f"{i - 4} 4999" in texts[i] and "Rent and buy" not in texts[i] for i in range(4, 8))
+    assert [texts[i] for i in range(8, 11)] == ["One"] * 3
+    assert time.time() - start < 60
+
+
 def test_every_layout_of_a_host_has_its_template(spark):
     # Made-up pages: a large layout and a small one with a menu of its own.
     rows = [(i, f"<table><tr><td>Offers</td></tr></table><div><p>Offer {i} of many</p></div>") for i in range(40)]
