@@ -198,6 +198,24 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where((100 + percent) * shared >= percent * sizes).select("a", "b")
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that the bit patterns of their sets don't rule out. Patterns are short, so few shingles need to travel."""
+
+    def work(batches):
+        for rows in batches:
+            if len(rows):
+                a, b = (np.stack([np.frombuffer(p, np.uint8) for p in rows[c]]) for c in ("pattern_a", "pattern_b"))
+                highest = highest_similarity(a, b, (rows["size_a"] + rows["size_b"]).to_numpy())
+                yield rows.loc[highest >= percent / 100 - 1e-9, ["a", "b"]]
+
+    for side in ("a", "b"):
+        short = sets.select(
+            F.col("set_id").alias(side), F.col("pattern").alias(f"pattern_{side}"), F.size("shingles").alias(f"size_{side}")
+        )
+        pairs = pairs.join(short, side)
+    return pairs.mapInPandas(work, "a long, b long")
+
+
 def _compared(
     documents: DataFrame, id_column: str, text_column: str, width: int, percent: int, parts: int | None
 ) -> tuple[DataFrame, DataFrame, DataFrame, int]:
@@ -379,6 +397,7 @@ def group_similar(
     """
     described, cells, sets, parts = _compared(documents, id_column, text_column, width, percent, parts)
     spokes = cells.where("hub <> set_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
+    spokes = materialize(_possible(spokes, sets, percent), "pairs")
     links = materialize(_verified(spokes, sets, percent), "links")
     labels = connected_components(links)
 
