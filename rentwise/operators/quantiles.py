@@ -1,24 +1,11 @@
 """Quartiles of numeric columns: exact, sketched, or the range extremes.
 
-Exact quartiles use distributed selection instead of gathering every value of
-a column into one task (which is what an exact percentile aggregate does).
-Each search keeps a closed value range ``[lo, hi]`` known to hold the target,
-the number ``below`` of values under it, and the count ``m`` inside it. One
-round is two map-side-combined passes:
-
-1. a quantile sketch (``percentile_approx``) over the values in the range is
-   queried just below and just above the target's position, which brackets the
-   target between two data values;
-2. the values under the bracket are counted, and the values inside it are
-   grouped by value; the smallest ``max_collect`` distinct values with their
-   counts (a distributed top-k) come to the driver, where the exact order
-   statistic is read off if it is among them.
-
-Otherwise the bracket, with its lower end moved past the values just seen,
-becomes the new range and the round repeats. The sketch shrinks the range by
-roughly its accuracy per round and the top-k step always consumes values, so
-the search ends even when large runs of equal values defeat the sketch.
-Nothing unbounded reaches the driver.
+Exact quartiles come from one scan of the input: every (column, value) pair is
+counted, combined in the map tasks, so a value that fills a third of a column is
+one row afterwards. A small result is decided on the driver. A large one is
+sorted into ranges; the totals of the ranges tell which of them holds a wanted
+position, and running counts within that range alone find the value. No task
+sees more than one range, and only range totals and results reach the driver.
 
 Positions are 1-based over the non-null, non-NaN values sorted ascending; the
 q-quantile is the value at position ``ceil(q * n)``. Infinities are ordinary
@@ -27,14 +14,19 @@ values.
 
 from __future__ import annotations
 
+import bisect
+import functools
+import itertools
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 10_000
+from rentwise.workspace import materialize
+
+# Most distinct (column, value) pairs decided on the driver.
 MAX_COLLECT = 50_000
 
 
@@ -49,149 +41,75 @@ def rank_of(q: float, n: int) -> int:
     return max(1, min(n, math.ceil(q * n)))
 
 
-@dataclass
-class _Search:
-    column: str
-    rank: int
-    m: int  # values inside [lo, hi]
-    lo: float | None = None  # None: unbounded
-    hi: float | None = None
-    below: int = 0  # values under the range
-    lo_open: bool = False  # whether lo itself is excluded
-    result: float | None = None
-
-
-def _within(v: Column, lo: float | None, hi: float | None, lo_open: bool = False) -> Column:
-    cond = v.isNotNull()
-    if lo is not None:
-        cond = cond & ((v > F.lit(lo)) if lo_open else (v >= F.lit(lo)))
-    if hi is not None:
-        cond = cond & (v <= F.lit(hi))
-    return cond
-
-
-def exact_order_statistics(
-    df: DataFrame,
-    targets: Sequence[tuple[str, int]],
-    counts: dict[str, int],
-    accuracy: int = SKETCH_ACCURACY,
-    max_collect: int = MAX_COLLECT,
-) -> dict[tuple[str, int], float]:
-    """Exact values at (column, 1-based position) targets, by iterative narrowing.
-
-    ``counts`` gives each column's number of valid values. ``df`` should be
-    narrowed to the columns involved and persisted by the caller if large.
-    """
-    searches = [_Search(c, k, counts[c]) for c, k in targets]
-    slack = 2.0 / accuracy
-    while True:
-        active = [s for s in searches if s.result is None]
-        if not active:
-            return {(s.column, s.rank): s.result for s in searches}
-        # Pass 1: bracket each target with the sketch over its current range.
-        sketches, probs = [], []
-        for i, s in enumerate(active):
-            v = valid_value(F.col(f"`{s.column}`"))
-            local = s.rank - s.below
-            p_lo = max(0.0, local / s.m - slack)
-            p_hi = min(1.0, local / s.m + slack)
-            probs.append((p_lo, p_hi))
-            inside = F.when(_within(v, s.lo, s.hi, s.lo_open), v)
-            sketches.append(F.percentile_approx(inside, [p_lo, p_hi], accuracy).alias(f"b{i}"))
-        brackets = df.agg(*sketches).collect()[0]
-        # Pass 2: values of the current range under each bracket, and inside it.
-        tallies = []
-        for i, s in enumerate(active):
-            v = valid_value(F.col(f"`{s.column}`"))
-            b_lo, b_hi = (float(x) for x in brackets[f"b{i}"])
-            in_range = _within(v, s.lo, s.hi, s.lo_open)
-            if probs[i][0] > 0.0 and (s.lo is None or b_lo > s.lo):
-                tallies.append(F.count_if(in_range & (v < F.lit(b_lo))).alias(f"u{i}"))
-                s.lo, s.lo_open = b_lo, False
-            else:
-                tallies.append(F.lit(0).alias(f"u{i}"))
-            if probs[i][1] < 1.0 and (s.hi is None or b_hi < s.hi):
-                s.hi = b_hi
-            tallies.append(F.count_if(_within(v, s.lo, s.hi, s.lo_open)).alias(f"m{i}"))
-        row = df.agg(*tallies).collect()[0]
-        # Pass 3: the smallest distinct values of each range, bounded.
-        for i, s in enumerate(active):
-            s.below += int(row[f"u{i}"])
-            s.m = int(row[f"m{i}"])
-            v = valid_value(F.col(f"`{s.column}`"))
-            smallest = (
-                df.select(v.alias("v"))
-                .where(_within(F.col("v"), s.lo, s.hi, s.lo_open))
-                .groupBy("v")
-                .count()
-                .orderBy("v")
-                .limit(max_collect)
-                .collect()
-            )
-            pos = s.below
-            for r in smallest:
-                if pos + r["count"] >= s.rank:
-                    s.result = float(r["v"])
-                    break
-                pos += r["count"]
-            if s.result is not None:
-                continue
-            if len(smallest) < max_collect:
-                raise AssertionError(f"selection for {s.column} lost its target")
-            s.m -= pos - s.below
-            s.below = pos
-            s.lo, s.lo_open = float(smallest[-1]["v"]), True
-
-
-def _walk(values: list, ranks: Sequence[int]) -> list[float]:
-    """Values at 1-based ``ranks`` from sorted (value, count) pairs."""
-    out, pos, it = [], 0, iter(sorted(values))
-    v = None
-    for k in sorted(ranks):
-        while pos < k:
-            v, cnt = next(it)
-            pos += cnt
-        out.append(float(v))
-    order = sorted(range(len(ranks)), key=lambda i: ranks[i])
-    result = [0.0] * len(ranks)
-    for j, i in enumerate(order):
-        result[i] = out[j]
-    return result
-
-
-def _column_stats(df: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, tuple[int, int]]]:
-    """Row count and, per column, (valid values, approximate distinct values), in one pass."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
+def exact_quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], max_collect: int = MAX_COLLECT
+) -> dict[str, tuple[int, int, list[float] | None]]:
+    """(rows, n, quantiles) of every column from one scan; the quantiles are None when n is 0."""
+    pairs = [
+        F.struct(F.lit(i).alias("column"), valid_value(F.col(f"`{c}`")).alias("value")) for i, c in enumerate(columns)
+    ]
+    counts = df.select(F.inline(F.array(*pairs))).groupBy("column", "value").agg(F.count(F.lit(1)).alias("times"))
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        few = counts.limit(max_collect + 1).collect()
+        if len(few) <= max_collect:
+            return {c: _quantiles_of([r for r in few if r.column == i], probabilities) for i, c in enumerate(columns)}
+        ranges = counts.repartitionByRange("column", "value").withColumn("range", F.spark_partition_id())
+        return _quantiles_in_ranges(materialize(ranges, "value-ranges"), columns, probabilities)
+    finally:
+        counts.unpersist()
+
+
+def _quantiles_of(counts: list, probabilities: Sequence[float]) -> tuple[int, int, list[float] | None]:
+    """(rows, n, quantiles) of one column from the counts of all its values."""
+    valid = sorted((r.value, r.times) for r in counts if r.value is not None)
+    upto = list(itertools.accumulate(times for _, times in valid))
+    rows, n = sum(r.times for r in counts), upto[-1] if upto else 0
+    return rows, n, [valid[bisect.bisect_left(upto, rank_of(p, n))][0] for p in probabilities] if n else None
+
+
+def _quantiles_in_ranges(
+    ranges: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+) -> dict[str, tuple[int, int, list[float] | None]]:
+    """As ``exact_quantiles``, from counted values that are numbered by the range they lie in."""
+    valid = F.col("value").isNotNull()
+    totals = (
+        ranges.groupBy("column", "range")
+        .agg(F.sum("times").alias("rows"), F.coalesce(F.sum(F.when(valid, F.col("times"))), F.lit(0)).alias("n"))
+        .orderBy("column", "range")
+        .collect()
+    )
+    sizes, targets = {}, {}
     for i, c in enumerate(columns):
-        v = valid_value(F.col(f"`{c}`"))
-        aggs += [F.count(v).alias(f"n{i}"), F.approx_count_distinct(v, 0.05).alias(f"d{i}")]
-    row = df.agg(*aggs).collect()[0]
-    return int(row["rows"]), {c: (int(row[f"n{i}"]), int(row[f"d{i}"])) for i, c in enumerate(columns)}
+        own = [t for t in totals if t.column == i]
+        upto = list(itertools.accumulate(t.n for t in own))
+        sizes[c] = (sum(t.rows for t in own), upto[-1])
+        for p in probabilities if upto[-1] else ():
+            at = bisect.bisect_left(upto, rank_of(p, upto[-1]))
+            targets[c, p] = (i, own[at].range, rank_of(p, upto[-1]) - (upto[at] - own[at].n))
+    if not targets:
+        return {c: (*sizes[c], None) for c in columns}
+    wanted = functools.reduce(
+        Column.__or__, [(F.col("column") == i) & (F.col("range") == r) for i, r in {t[:2] for t in targets.values()}]
+    )
+    upto = F.sum("times").over(
+        Window.partitionBy("column", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    hit = functools.reduce(
+        Column.__or__,
+        [
+            (F.col("column") == i) & (F.col("range") == r) & F.lit(k).between(F.col("upto") - F.col("times") + 1, F.col("upto"))
+            for i, r, k in set(targets.values())
+        ],
+    )
+    found = ranges.where(valid & wanted).withColumn("upto", upto).where(hit).collect()
 
+    def value(i: int, r: int, k: int) -> float:
+        return next(f.value for f in found if (f.column, f.range) == (i, r) and f.upto - f.times < k <= f.upto)
 
-def _exact_from_stats(
-    df: DataFrame,
-    column: str,
-    n: int,
-    distinct: int,
-    probabilities: Sequence[float],
-    max_collect: int,
-) -> list[float] | None:
-    if n == 0:
-        return None
-    v = valid_value(F.col(f"`{column}`"))
-    if distinct <= max_collect // 2:
-        grouped = (
-            df.select(v.alias("v")).where(F.col("v").isNotNull()).groupBy("v").count()
-            .limit(max_collect + 1).collect()
-        )
-        if len(grouped) <= max_collect:
-            values = [(r["v"], r["count"]) for r in grouped]
-            return _walk(values, [rank_of(p, n) for p in probabilities])
-    narrowed = df.select(F.col(f"`{column}`"))
-    targets = [(column, rank_of(p, n)) for p in probabilities]
-    got = exact_order_statistics(narrowed, targets, {column: n}, max_collect=max_collect)
-    return [got[t] for t in targets]
+    return {
+        c: (*sizes[c], [value(*targets[c, p]) for p in probabilities] if sizes[c][1] else None) for c in columns
+    }
 
 
 def column_quartiles(
@@ -204,9 +122,6 @@ def column_quartiles(
     """(rows, n, quantiles) of one column; the quantiles are None when n is 0.
 
     ``rows`` counts all rows of ``df`` and ``n`` the non-null, non-NaN values.
-    For exact quantiles, a column with few distinct values (by an approximate
-    count) is grouped by value and decided from the counts directly; otherwise
-    the sketch-bracketed selection takes over.
     """
     v = valid_value(F.col(f"`{column}`"))
     if relative_error != 0.0:
@@ -219,9 +134,7 @@ def column_quartiles(
         row = df.agg(*aggs).collect()[0]
         n = int(row["n"])
         return int(row["rows"]), n, [float(x) for x in row["q"]] if n else None
-    rows, stats = _column_stats(df, [column])
-    n, distinct = stats[column]
-    return rows, n, _exact_from_stats(df, column, n, distinct, probabilities, max_collect)
+    return exact_quantiles(df, [column], probabilities, max_collect)[column]
 
 
 def quartiles(
@@ -233,8 +146,7 @@ def quartiles(
     """(column, n, [q1, q3]) per column: exact when ``relative_error`` is 0.
 
     An error of 0.5 or more admits any value, and the range extremes are used,
-    which is what a sketch of that accuracy returns. Exact quartiles share one
-    statistics pass over all columns.
+    which is what a sketch of that accuracy returns.
     """
     if relative_error != 0.0:
         aggs = []
@@ -252,11 +164,8 @@ def quartiles(
             n = int(row[f"n{i}"])
             out.append((c, n, [float(x) for x in row[f"q{i}"]] if n else None))
         return out
-    _, stats = _column_stats(df, columns)
-    return [
-        (c, stats[c][0], _exact_from_stats(df, c, stats[c][0], stats[c][1], (0.25, 0.75), max_collect))
-        for c in columns
-    ]
+    found = exact_quantiles(df, columns, (0.25, 0.75), max_collect)
+    return [(c, *found[c][1:]) for c in columns]
 
 
 def quartiles_frame(

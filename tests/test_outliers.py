@@ -8,9 +8,10 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rentwise.operators import outliers
-from rentwise.operators.quantiles import column_quartiles, exact_order_statistics, rank_of
+from rentwise.operators.quantiles import column_quartiles, exact_quantiles, rank_of
 
 A = [1, 2, 3, 4, 5, 6, 7, 8, 100, 100]
 B = [10, 11, 12, 13, 14, 15, 16, 30, 31, 32]
@@ -65,17 +66,34 @@ def _brute(values, q):
     return vals[rank_of(q, len(vals)) - 1]
 
 
-def test_narrowing_selection_matches_sort(spark):
+def test_quantiles_of_many_values_match_sort(spark):
     rng = random.Random(7)
     values = [rng.choice([rng.gauss(0, 1), float(rng.randint(0, 50)), math.inf, -math.inf]) for _ in range(5000)]
     values += [None, float("nan")] * 20
-    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
-    n = sum(1 for v in values if v is not None and not math.isnan(v))
-    targets = [("x", rank_of(q, n)) for q in (0.001, 0.25, 0.5, 0.75, 1.0)]
-    # A tiny collect limit forces several narrowing rounds.
-    got = exact_order_statistics(df, targets, {"x": n}, accuracy=50, max_collect=20)
-    for q, t in zip((0.001, 0.25, 0.5, 0.75, 1.0), targets):
-        assert got[t] == _brute(values, q)
+    rows = [(v, None, 3.0 if i % 3 else float(i)) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "x double, empty double, `a.b` double").repartition(4)
+    wanted = (0.001, 0.25, 0.5, 0.75, 1.0)
+    # With a tiny limit on the driver, the values are searched in sorted ranges.
+    for max_collect in (20, 50_000):
+        got = exact_quantiles(df, ["x", "empty", "a.b"], wanted, max_collect)
+        assert got["x"] == (len(rows), 5000, [_brute(values, q) for q in wanted])
+        assert got["empty"] == (len(rows), 0, None)
+        assert got["a.b"] == (len(rows), len(rows), [_brute([r[2] for r in rows], q) for q in wanted])
+
+
+def test_exact_quartiles_read_the_input_once(spark, scratch):
+    path = f"{scratch}/values"
+    spark.range(20_000).selectExpr("id * 1.5 as x", "id % 7 as y").write.parquet(path)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    df = spark.read.parquet(path).select(F.col("x").cast("double"), F.col("y").cast("double"))
+    exact_quantiles(df.mapInArrow(count, df.schema), ["x", "y"], (0.25, 0.75), max_collect=100)
+    assert scanned.value == 20_000
 
 
 @settings(max_examples=15, deadline=None)
