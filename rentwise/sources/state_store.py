@@ -10,6 +10,8 @@ shared file system path.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -56,41 +58,60 @@ def write_state_version(state: DataFrame, root: str, partition_by: tuple[str, ..
     return back.select(*state.columns)
 
 
-def _month_dirs(spark: SparkSession, root: str, version: int) -> list[str]:
-    jvm, fs, _ = _fs_and_path(spark, root)
-    path = jvm.org.apache.hadoop.fs.Path(version_path(root, version))
-    return [
-        st.getPath().getName()
-        for st in fs.listStatus(path)
-        if st.isDirectory() and st.getPath().getName().startswith("month=")
-    ]
+# A month-scoped store: versions hold only the months they changed, and the manifest of a
+# version, written last, names the version that holds each month. An update thus reads one
+# manifest and the months it touches, however many versions there are. Versions that no
+# manifest in use names may be deleted at any time.
+MONTH_STATE = "state_key string, id string, fingerprint string, observed_at timestamp, month date"
+_MANIFEST = "month date, version bigint"
+
+
+def _months_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/version={version}"
+
+
+def _manifest_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/manifests/{version}"
 
 
-def read_month_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """Current state of a month-scoped store: each month from its latest committed version.
+def _manifest(spark: SparkSession, root: str, version: int) -> dict:
+    rows = spark.read.schema(_MANIFEST).parquet(_manifest_path(root, version)).collect()
+    return {r.month: r.version for r in rows}
 
-    Versions of this layout hold only the months they changed, so an update
-    rewrites the touched months and nothing else.
-    """
-    latest: dict[str, int] = {}
-    for v in committed_versions(spark, root):
-        for month_dir in _month_dirs(spark, root, v):
-            latest[month_dir] = v
-    if not latest:
+
+def has_months(spark: SparkSession, root: str, version: int) -> bool:
+    """Whether ``version`` of a month-scoped store is complete."""
+    jvm, fs, _ = _fs_and_path(spark, root)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(_manifest_path(root, version), "_SUCCESS"))
+
+
+def latest_months(spark: SparkSession, root: str) -> int | None:
+    """The latest complete version of a month-scoped store, or None when there is none."""
+    _, fs, path = _fs_and_path(spark, f"{root.rstrip('/')}/manifests")
+    if not fs.exists(path):
         return None
-    by_version: dict[int, list[str]] = {}
-    for month_dir, v in latest.items():
-        by_version.setdefault(v, []).append(f"{version_path(root, v)}/{month_dir}")
-    parts = [
-        spark.read.option("basePath", version_path(root, v)).parquet(*paths)
-        for v, paths in sorted(by_version.items())
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    versions = sorted((int(s.getPath().getName()) for s in fs.listStatus(path)), reverse=True)
+    return next((v for v in versions if has_months(spark, root, v)), None)
 
 
-def write_months(state: DataFrame, root: str, version: int) -> None:
-    """Write the months present in ``state`` as ``version`` of a month-scoped store."""
-    state.write.mode("overwrite").partitionBy("month").parquet(version_path(root, version))
+def read_months(spark: SparkSession, root: str, version: int, months: Collection | None = None) -> DataFrame:
+    """The state as of ``version``, of all months or only of ``months``."""
+    folders = [
+        f"{_months_path(root, held)}/month={month or '__HIVE_DEFAULT_PARTITION__'}"
+        for month, held in _manifest(spark, root, version).items()
+        if months is None or month in months
+    ]
+    state = spark.read.schema(MONTH_STATE).option("basePath", root)
+    columns = ["state_key", "month", "id", "fingerprint", "observed_at"]
+    return (state.parquet(*folders) if folders else spark.createDataFrame([], MONTH_STATE)).select(*columns)
+
+
+def write_months(state: DataFrame, root: str, version: int, base: int | None = None) -> None:
+    """Write the months present in ``state`` as ``version``; all others stay as in version ``base``."""
+    spark, target = state.sparkSession, _months_path(root, version)
+    state.write.mode("overwrite").partitionBy("month").parquet(target)
+    held = {} if base is None else _manifest(spark, root, base)
+    written = spark.read.schema(MONTH_STATE).parquet(target).select("month").distinct().collect()
+    held |= {r.month: version for r in written}
+    manifest = spark.createDataFrame(list(held.items()), _MANIFEST)
+    manifest.coalesce(1).write.mode("overwrite").parquet(_manifest_path(root, version))

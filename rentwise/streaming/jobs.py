@@ -22,8 +22,8 @@ from rentwise.functions.jsontext import fingerprint
 from rentwise.functions.months import state_key, utc_date, utc_month
 from rentwise.operators.listings import DELIVERY, decode_messages
 from rentwise.schemas import TOPIC_SCHEMA
-from rentwise.sources.state_store import committed_versions, read_month_state, write_months
-from rentwise.streaming import tracker
+from rentwise.sources.state_store import has_months, latest_months, read_months, write_months
+from rentwise.streaming import offsets, tracker
 from rentwise.streaming.closed_days import ClosedDays
 from rentwise.streaming.topic import (
     LATENESS_SECONDS,
@@ -135,21 +135,29 @@ def _stored_envelopes(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(root)
 
 
-def topic_copy_batch(root: str) -> Callable[[DataFrame, int], None]:
+def topic_copy_batch(root: str, ranges_root: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function storing the deliveries that no earlier micro-batch stored.
 
-    Comparing with the stored keys instead of a watermark loses no row, however
-    late. Each micro-batch has its own folder, which a replay writes again.
+    What is stored is known by ranges of offsets, kept per micro-batch under
+    ``ranges_root``, so no stored message is read again and no row is lost,
+    however late. Each micro-batch has its own folders, which a replay writes again.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(list(DELIVERY))
-        if batch_id > 0:
-            stored = _stored_envelopes(batch.sparkSession, root).where(F.col("batch") < batch_id)
-            new = new.join(stored.select(*DELIVERY), list(DELIVERY), "left_anti")
-        new.select(*TOPIC_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(root, f"batch={batch_id}")
-        )
+        spark = batch.sparkSession
+        new = batch.select(*TOPIC_SCHEMA.fieldNames()).dropDuplicates(list(DELIVERY)).persist()
+        try:
+            ranges = offsets.ranges_of(new)
+            target = os.path.join(root, f"batch={batch_id}")
+            if batch_id == 0:
+                new.write.mode("overwrite").parquet(target)
+            else:
+                stored = spark.read.schema(offsets.RANGES).parquet(os.path.join(ranges_root, str(batch_id - 1)))
+                offsets.not_in_ranges(new, stored).write.mode("overwrite").parquet(target)
+                ranges = ranges.unionByName(stored)
+            offsets.merge_ranges(ranges).write.mode("overwrite").parquet(os.path.join(ranges_root, str(batch_id)))
+        finally:
+            new.unpersist()
 
     return apply
 
@@ -158,7 +166,7 @@ def run_topic_copy(spark: SparkSession, source: TopicSource, paths: ConsumerPath
     """Distinct envelopes of the topic, persisted as Parquet; returns the persisted rows."""
     root = paths.out("envelopes")
     q = (
-        source.read(spark).writeStream.foreachBatch(topic_copy_batch(root))
+        source.read(spark).writeStream.foreachBatch(topic_copy_batch(root, paths.out("envelope_ranges")))
         .option("checkpointLocation", paths.checkpoint("envelopes"))
         .trigger(availableNow=True)
         .start()
@@ -300,14 +308,14 @@ def state_upsert_batch(state_root: str) -> Callable[[DataFrame, int], None]:
     by event time: a new key is inserted, an existing key takes a newer
     observation's fingerprint and time and keeps its month, and a late row never
     overwrites a newer one, so the result does not depend on batch boundaries.
-    Only the months the batch touches are rewritten, as version ``batch id + 1``;
-    a replayed batch finds its version committed and writes nothing, so the
-    store is exactly-once.
+    Only the months the batch touches are read and rewritten, as version
+    ``batch id + 1``, on top of the version before; a replayed batch finds its
+    version committed and writes nothing, so the store is exactly-once.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id + 1 in committed_versions(spark, state_root):
+        if has_months(spark, state_root, batch_id + 1):
             return
         order = F.struct("timestamp", "partition", "offset")
         last = (
@@ -319,11 +327,8 @@ def state_upsert_batch(state_root: str) -> Callable[[DataFrame, int], None]:
         ).persist()
         try:
             months = [r[0] for r in last.select("month").distinct().collect()]
-            if not months:
-                return
-            current = read_month_state(spark, state_root)
             cols = ["month", "id", "fingerprint", "observed_at"]
-            base = (last.limit(0) if current is None else current).select(*cols).where(F.col("month").isin(months))
+            base = read_months(spark, state_root, batch_id, months).select(*cols)
             merged = (
                 base.withColumn("_p", F.lit(0))
                 .unionByName(last.select(*cols).withColumn("_p", F.lit(1)))
@@ -335,7 +340,7 @@ def state_upsert_batch(state_root: str) -> Callable[[DataFrame, int], None]:
             new_months = merged.select(
                 state_key(F.col("month"), F.col("id")).alias("state_key"), "month", "id", "v.*"
             )
-            write_months(new_months, state_root, batch_id + 1)
+            write_months(new_months, state_root, batch_id + 1, batch_id)
         finally:
             last.unpersist()
 
@@ -353,9 +358,8 @@ def run_state_upsert(
 
     An empty store is first seeded with ``initial_state`` as version 0.
     """
-    if not committed_versions(spark, state_root):
-        write_months(initial_state.select("state_key", "month", "id", "fingerprint", "observed_at"),
-                     state_root, 0)
+    if latest_months(spark, state_root) is None:
+        write_months(initial_state.select("state_key", "month", "id", "fingerprint", "observed_at"), state_root, 0)
     decoded = decoded_stream(source.read(spark)).where(F.col("valid"))
     q = (
         decoded.select("month", "id", "timestamp", "partition", "offset", "price")
@@ -365,6 +369,4 @@ def run_state_upsert(
         .start()
     )
     _await([q])
-    return read_month_state(spark, state_root).select(
-        "state_key", "month", "id", "fingerprint", "observed_at"
-    )
+    return read_months(spark, state_root, latest_months(spark, state_root))

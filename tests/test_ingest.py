@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import os
 
@@ -130,3 +131,17 @@ def test_landing_replaces_only_its_keys(spark, scratch):
     assert bytes(objects["apartment_ratings/a.csv"].content) == b"new"
     assert bytes(objects["apartment_ratings/b"].content) == b"\xef\xbb\xbfbom"
     assert objects["apartment_ratings/b"].length == 6
+
+
+def test_repeated_downloads_land_once(spark, scratch):
+    # Made-up downloads: one stored twice, and two of the same URL and time that differ.
+    a, b = "https://data.example.com/a.csv", "https://data.example.com/b.csv?v=2"
+    rows = [(a, T0, 200, "x", b"same"), (a, T0, 200, "x", b"same"), (b, T0, 200, "x", b"1"), (b, T0, 200, "x", b"2")]
+    downloads = spark.createDataFrame(
+        rows, "url string, fetched_at timestamp, http_status int, content_type string, body binary"
+    )
+    landed = {r.object_key: r for r in ingest.run_ingest(_catalog(spark), downloads, f"{scratch}/raw").collect()}
+    smaller = min((b"1", b"2"), key=lambda body: hashlib.sha256(body).hexdigest())
+    assert {k: bytes(r.content) for k, r in landed.items()} == {
+        "apartment_ratings/a.csv": b"same", "apartment_ratings/b": smaller
+    }

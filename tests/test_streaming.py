@@ -14,7 +14,8 @@ import timeline
 from rentwise.operators import listings as L
 from rentwise.operators import tracking as T
 from rentwise.schemas import TOPIC_SCHEMA
-from rentwise.streaming import jobs
+from rentwise.sources import state_store
+from rentwise.streaming import jobs, offsets
 
 
 @pytest.fixture
@@ -87,3 +88,44 @@ def test_state_upsert_stream(spark, feed, scratch):
     for off, ts, id_, price in timeline.EVENTS:
         last[(dt.date(ts.year, ts.month, 1), id_)] = brute.fingerprint(id_, price)
     assert state == {**last, (dt.date(2023, 9, 1), "Z"): "kept"}
+
+
+def test_copied_topic_keeps_ranges_not_keys(spark, scratch):
+    # Made-up deliveries: out of order, with gaps, sent again, over two partitions and past a block of offsets.
+    source, paths = os.path.join(scratch, "topic"), jobs.ConsumerPaths(f"{scratch}/out", f"{scratch}/cp")
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    sent = [
+        [(0, o) for o in range(65_500, 65_600)] + [(1, 5)],
+        [(0, o) for o in range(65_590, 65_650)] + [(1, 3), (1, 3), (1, 7)],
+        [(0, 65_500), (0, 10), (1, 4), (1, 5), (1, 6), (1, 2**40)],
+        [(1, 8), (0, 10)],
+    ]
+    for keys in sent:
+        rows = [(None, b"x", "rent", p, o, at, 0) for p, o in keys]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        copied = jobs.run_topic_copy(spark, jobs.TopicSource(source), paths)
+    got = [(r.partition, r.offset) for r in copied.collect()]
+    assert sorted(got) == sorted({k for keys in sent for k in keys})
+    ranges = spark.read.schema(offsets.RANGES).parquet(f"{paths.out('envelope_ranges')}/3").collect()
+    assert sorted((r.partition, r.first, r.last) for r in ranges) == [
+        (0, 10, 10), (0, 65_500, 65_649), (1, 3, 8), (1, 2**40, 2**40)
+    ]
+
+
+def test_state_months_come_from_their_latest_version(spark, scratch):
+    def state(*rows):
+        rows = [(f"{m}-{i}", i, f, None, m and dt.date(2024, m, 1)) for m, i, f in rows]
+        return spark.createDataFrame(rows, state_store.MONTH_STATE)
+
+    def read(version, months=None):
+        return sorted((r.id, r.fingerprint) for r in state_store.read_months(spark, root, version, months).collect())
+
+    root = os.path.join(scratch, "months")
+    assert state_store.latest_months(spark, root) is None
+    state_store.write_months(state((1, "a", "old"), (2, "b", "kept"), (None, "n", "no month")), root, 0)
+    state_store.write_months(state((1, "a", "new"), (3, "c", "added")), root, 1, 0)
+    state_store.write_months(state(), root, 2, 1)
+    assert state_store.latest_months(spark, root) == 2
+    assert read(0) == [("a", "old"), ("b", "kept"), ("n", "no month")]
+    assert read(2) == [("a", "new"), ("b", "kept"), ("c", "added"), ("n", "no month")]
+    assert read(2, [dt.date(2024, 3, 1), dt.date(2024, 4, 1)]) == [("c", "added")]
