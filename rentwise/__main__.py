@@ -67,6 +67,13 @@ def _parser() -> argparse.ArgumentParser:
     rc.add_argument("--as-of", required=True)
     rc.add_argument("--state-root", required=True)
     rc.add_argument("--updates", required=True)
+    wh = sub.add_parser("warehouse", help="load topic messages into the table of listing versions")
+    wh.add_argument("--messages", required=True)
+    wh.add_argument("--warehouse", required=True)
+    br = sub.add_parser("building-register", help="current score and change of every building")
+    br.add_argument("--input", required=True)
+    br.add_argument("--input-format", default="csv")
+    br.add_argument("--output", required=True)
     return p
 
 
@@ -121,6 +128,16 @@ def main(argv: list[str] | None = None) -> None:
             state = spark.read.parquet(args.state)
         as_of = dt.datetime.fromisoformat(args.as_of.replace("Z", "+00:00"))
         run_price_recheck(state, spark.read.parquet(args.refreshes), as_of, args.state_root, args.updates)
+    elif args.job == "warehouse":
+        from rentwise.plans.warehouse import load_listings
+
+        load_listings(spark.read.parquet(args.messages), args.warehouse)
+    elif args.job == "building-register":
+        from rentwise.plans.buildings import run_building_register
+        from rentwise.sources.ratings_csv import scan_csv
+
+        read = spark.read.format(args.input_format).load
+        run_building_register(scan_csv(spark, args.input) if args.input_format == "csv" else read(args.input), args.output)
 
 
 if __name__ == "__main__":
