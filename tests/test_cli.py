@@ -70,3 +70,14 @@ def test_downloads_and_consumer_cli(spark, sf001, scratch):
           "--checkpoints", os.path.join(scratch, "cp")])
     archived = spark.read.parquet(os.path.join(scratch, "out", "archive")).count()
     assert archived == spark.read.parquet(topic).count()
+
+
+def test_warehouse_and_building_register_cli(spark, sf001, scratch):
+    main(["warehouse", "--messages", f"{sf001}/rent_messages.parquet", "--warehouse", f"{scratch}/warehouse"])
+    assert spark.read.parquet(f"{scratch}/warehouse/versions/v00000001").count() > 0
+    main([
+        "building-register", "--input", f"{sf001}/building_evaluations.parquet", "--input-format", "parquet",
+        "--output", f"{scratch}/register",
+    ])
+    register = spark.read.parquet(f"{scratch}/register")
+    assert register.count() == register.select("RSN").distinct().count() > 0
