@@ -34,9 +34,11 @@ from rentwise.workspace import materialize
 
 GROUPS = 128
 FANOUT = 8
+#: Pairs of branches compared at a time. Each may lead to ``FANOUT`` squared further ones.
+PORTION = 1 << 12
 #: Tasks that share the rows of one group when they learn its smallest id.
 SHARES = 16
-_PAIRS = "a long, b long, one long, other long, highest double"
+_PAIRS = "a long, b long, one long, other long, highest double, cell long"
 
 
 def shingle_sets(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +165,7 @@ def similar_points(
     first, second = (x.ravel() for x in np.meshgrid(np.arange(FANOUT), np.arange(FANOUT), indexing="ij"))
     while work:
         level, a, b = work.pop()
-        if len(a) > 1 << 14:
+        if len(a) > PORTION:
             half = len(a) // 2
             work += [(level, a[:half], b[:half]), (level, a[half:], b[half:])]
             continue
@@ -189,13 +191,13 @@ def similar_points(
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar, by their shingles."""
+    """The pairs whose sets are similar, by their shingles, each once."""
     joined = pairs
     for side in ("a", "b"):
         joined = joined.join(sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
     sizes = F.size("shingles_a") + F.size("shingles_b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return joined.where((100 + percent) * shared >= percent * sizes).select("a", "b")
+    return joined.where((100 + percent) * shared >= percent * sizes).select("a", "b").distinct()
 
 
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -288,6 +290,7 @@ def _compared(
         edges = np.append(0, np.cumsum(sizes)).astype(np.int32)
         counts = count_vectors(owner, hashes, len(block)).astype("<u4")
         return [
+            _set_ids(owner, hashes, sizes),
             pa.array([narrow(row, 4) for row in counts], pa.binary()),
             pa.array([row.tobytes() for row in bit_patterns(owner, hashes, len(block))], pa.binary()),
             pa.ListArray.from_arrays(edges, hashes.astype(np.int64)),
@@ -295,35 +298,44 @@ def _compared(
 
     # One text stands for all texts with the same set.
     wanted = described.join(cells.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    marked = described.select("doc_id", "set_id").distinct().join(wanted, ["doc_id", "set_id"])
+    # Repeated rows go while they lie together by id, so that the larger sets don't have to move.
+    chosen = wanted.withColumnRenamed("set_id", "wanted").join(texts, "doc_id").dropDuplicates(["doc_id", "wanted", "text"])
     sets = textarrays.map_texts(
-        marked.join(texts, "doc_id").select("set_id", "text"),
+        chosen.select("wanted", "text"),
         "text",
         collect_sets,
-        "counts binary, pattern binary, shingles array<long>",
+        "set_id long, counts binary, pattern binary, shingles array<long>",
     )
-    sets = materialize(sets.dropDuplicates(["set_id"]), "compared-sets")
+    # An id may come with several texts, of which only some have the set.
+    sets = materialize(sets.where("set_id = wanted").drop("wanted"), "compared-sets")
     return described, cells, sets, parts
 
 
 def _search(percent: int, best_only: bool):
-    """Finds pairs between the components of a part's cells: all, or the best one of every component."""
+    """Finds pairs between the components of a part's cells: all, or the best one of every component.
+
+    With the best ones come the sets of all pairs, cell by cell, as rows that
+    have only ``a`` and ``cell``: no other set can be in a pair later.
+    """
 
     def work(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["cell", "n_shingles", "set_id"])
         counts = np.stack([widen(c, 4) for c in rows["counts"]]).astype(np.int32)
         patterns = np.stack([np.frombuffer(p, np.uint8) for p in rows["pattern"]])
         component, ids = rows["component"].to_numpy(), rows["set_id"].to_numpy()
-        a, b, highest = similar_points(rows["cell"].to_numpy(), counts, patterns, component, percent)
+        cell = rows["cell"].to_numpy()
+        a, b, highest = similar_points(cell, counts, patterns, component, percent)
         pairs = pd.DataFrame(
             {
                 "a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b]),
                 "one": np.minimum(component[a], component[b]), "other": np.maximum(component[a], component[b]),
-                "highest": highest,
+                "highest": highest, "cell": cell[a],
             }
         ).sort_values(["highest", "a", "b"], ascending=[False, True, True])
         if best_only:
-            return best_of_each(pairs)
+            paired = np.unique(np.concatenate([a, b]))
+            ends = pd.DataFrame({"a": ids[paired], "cell": cell[paired]})
+            return pd.concat([best_of_each(pairs).astype({"b": "Int64", "one": "Int64", "other": "Int64"}), ends])[list(pairs)]
         return pairs.drop_duplicates(["a", "b"])
 
     return work
@@ -400,8 +412,10 @@ def group_similar(
     spokes = materialize(_possible(spokes, sets, percent), "pairs")
     links = materialize(_verified(spokes, sets, percent), "links")
     labels = connected_components(links)
+    all_sets = sets
 
     def verified_between(labels: DataFrame, best_only: bool) -> DataFrame:
+        nonlocal cells, sets
         points = (
             cells.select("cell", "set_id")
             .join(labels.withColumnRenamed("item", "set_id"), "set_id", "left")
@@ -413,8 +427,15 @@ def group_similar(
         )
         part = F.pmod(F.hash("cell"), F.lit(parts))
         pairs = points.withColumn("part", part).groupBy("part").applyInPandas(_search(percent, best_only), _PAIRS)
-        pairs = (best_pairs(pairs) if best_only else pairs).select("a", "b").distinct()
-        return _verified(pairs, sets, percent)
+        if best_only:
+            # Components only grow, so later searches need no set that is in no pair now.
+            found = materialize(pairs, "candidates")
+            cells = found.where("b is null").select("cell", F.col("a").alias("set_id"))
+            if sets is all_sets:
+                paired = materialize(cells.select("set_id").distinct(), "paired-sets")
+                sets = materialize(sets.join(paired, "set_id", "left_semi"), "compared-sets")
+            pairs = best_pairs(found.where("b is not null"))
+        return _verified(pairs.select("a", "b").distinct(), sets, percent)
 
     labels = join_components(links, labels, verified_between)
     labels = labels.withColumnRenamed("item", "set_id")
