@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from rentwise.plans.ratings import clean_and_write
 from rentwise.schemas import CLEAN_RATINGS_SCHEMA
 from rentwise.sources.ratings_csv import read_ratings_csv, write_csv
 
@@ -34,6 +35,19 @@ def test_single_headerless_file(spark, scratch):
     assert read_ratings_csv(spark, out, header=False).count() == 5
 
 
+def test_records_of_a_single_file_can_be_read_side_by_side(spark, scratch):
+    # Made-up values with line breaks, which keep a CSV file from being split.
+    rows = [(str(i), "R", "1990", "T", "W", f"A\n{i}\r\n,\"", 1, 2, 3.0, 4.0, 5.0) for i in range(6)]
+    raw = spark.createDataFrame(rows, CLEAN_RATINGS_SCHEMA).repartition(3)
+    for header in (False, True):
+        out = os.path.join(scratch, f"one-{header}")
+        written = clean_and_write(raw, out, 0.5, header, single_file=True).written
+        assert len([f for f in os.listdir(out) if f.startswith("part-")]) == 1
+        assert len(written.inputFiles()) > 1
+        assert sorted(map(tuple, written.collect())) == rows
+        assert sorted(map(tuple, read_ratings_csv(spark, out, header=header).collect())) == rows
+
+
 def test_cleaning_job_from_headed_csv(spark, sf001, scratch):
     from rentwise.plans.ratings import run_ratings_clean
 
