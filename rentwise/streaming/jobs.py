@@ -72,6 +72,12 @@ def archive_rows(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("valid")).select(*ARCHIVE_COLUMNS)
 
 
+def quarantine_stream(envelopes: DataFrame) -> DataFrame:
+    """Distinct deliveries that cannot be decoded. Only they are held against each other, not the whole topic."""
+    invalid = decode_messages(watermarked(envelopes)).where(~F.col("valid"))
+    return quarantine_rows(invalid.dropDuplicatesWithinWatermark(list(DELIVERY)))
+
+
 def quarantine_rows(decoded: DataFrame) -> DataFrame:
     return decoded.where(~F.col("valid")).select(
         *DELIVERY, F.col("timestamp").alias("observed_at"), "key", "value", "reason"
@@ -89,7 +95,8 @@ def first_seen_stream(envelopes: DataFrame, lateness_seconds: int = LATENESS_SEC
     decoded = decode_messages(watermarked(envelopes, delay))
     return (
         decoded.where(F.col("valid"))
-        .withColumn("month", utc_month(F.col("timestamp")))
+        # The rest of the message would travel along, since rows are dropped whole.
+        .select(utc_month(F.col("timestamp")).alias("month"), "id", "timestamp")
         .dropDuplicatesWithinWatermark(["month", "id"])
         .select("month", "id")
     )
@@ -233,7 +240,7 @@ def run_archive(spark: SparkSession, source: TopicSource, paths: ConsumerPaths)
     qs = [
         _start(archive_rows(decoded_stream(source.read(spark))), paths.out("archive"),
                paths.checkpoint("archive"), partition_by=("month",)),
-        _start(quarantine_rows(decoded_stream(source.read(spark))), paths.out("quarantine"),
+        _start(quarantine_stream(source.read(spark)), paths.out("quarantine"),
                paths.checkpoint("quarantine")),
     ]
     _await(qs)
@@ -271,7 +278,7 @@ def start_consumer(
     what is available and stop.
     """
     return [
-        _start(quarantine_rows(decoded_stream(source.read(spark))), paths.out("quarantine"),
+        _start(quarantine_stream(source.read(spark)), paths.out("quarantine"),
                paths.checkpoint("quarantine"), continuous=continuous),
         _start(archive_rows(decoded_stream(source.read(spark))), paths.out("archive"),
                paths.checkpoint("archive"), partition_by=("month",), continuous=continuous),

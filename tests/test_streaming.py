@@ -129,3 +129,13 @@ def test_state_months_come_from_their_latest_version(spark, scratch):
     assert read(0) == [("a", "old"), ("b", "kept"), ("n", "no month")]
     assert read(2) == [("a", "new"), ("b", "kept"), ("c", "added"), ("n", "no month")]
     assert read(2, [dt.date(2024, 3, 1), dt.date(2024, 4, 1)]) == [("c", "added")]
+
+
+def test_quarantine_holds_no_valid_message_against_others(spark, feed):
+    source, _, deliver, n = feed
+    deliver(0, n)
+    found = jobs.quarantine_stream(source.read(spark)).writeStream.format("memory").queryName("set_aside")
+    query = found.trigger(availableNow=True).start()
+    query.awaitTermination()
+    compared = sum(p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.stateOperators)
+    assert 0 < compared == spark.table("set_aside").count()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -80,4 +81,6 @@ _SCHEMA = pa.schema([
 
 
 def write_file(rows: list[dict], path: str) -> None:
+    # A stream reads files by their time, so two of one moment could arrive in either order.
+    time.sleep(0.02)
     pq.write_table(pa.Table.from_pylist(rows, schema=_SCHEMA), path)
