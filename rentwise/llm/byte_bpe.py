@@ -22,6 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentwise.llm.textarrays import gather
+
 #: How the vocabulary expects texts to be cut.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -42,14 +44,6 @@ def read_ranks(ranks_file: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def gather(values: np.ndarray, edges: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen slices of ``values`` one after the other, and the edges between them."""
-    lengths = np.diff(edges)[chosen]
-    ends = np.append(0, np.cumsum(lengths))
-    places = np.arange(ends[-1]) + np.repeat(edges[:-1][chosen] - ends[:-1], lengths)
-    return values[places], ends
-
-
 def _squeeze(values: np.ndarray, size: int) -> bytes:
     """Numbers below 256 ** ``size``, byte by byte and compressed, behind their count."""
     planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :size].T).tobytes()

@@ -46,23 +46,23 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity:
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
-    end = end_id.to_bytes(4, "little")
 
     def work(batches) -> Iterator[pa.RecordBatch]:
         encoder = word_tokens(definition.value)
         codec = pa.Codec("zstd", compression_level=1)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoder.encode(text.as_py()) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    packed = codec.compress(narrow(np.frombuffer(part, "<u4"), 4), asbytes=True)
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), row, packed))
-                    row += 1
-            columns = zip(*rows) if rows else [[] for _ in _PIECES]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, _PIECES.values())], list(_PIECES))
+            doc_ids = batch.column("doc_id").to_pylist()
+            for first, ids, edges in encoder.encode(batch.column("text"), end_id):
+                rows = []
+                for doc_id, begin, stop in zip(doc_ids[first:], edges[:-1].tolist(), edges[1:].tolist()):
+                    for piece, at in enumerate(range(begin, stop, capacity)):
+                        part = ids[at : min(at + capacity, stop)]
+                        packed = codec.compress(narrow(part, 4), asbytes=True)
+                        rows.append((doc_id, piece, at - begin, len(part), zlib.crc32(part), row, packed))
+                        row += 1
+                columns = [pa.array(c, k) for c, k in zip(zip(*rows), _PIECES.values())]
+                yield pa.RecordBatch.from_arrays(columns, list(_PIECES))
 
     return documents.select("doc_id", "text").mapInArrow(
         work, "doc_id long, piece int, start long, length long, ids_crc32 long, row long, packed_ids binary"

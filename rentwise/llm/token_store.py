@@ -125,15 +125,15 @@ _SHARD_SCHEMA = (
 )
 
 
-def _shard(before: int, doc_ids: list[int], texts: list[bytes], tokens: int) -> pa.RecordBatch:
-    ids = np.frombuffer(b"".join(texts), "<u4")
+def _shard(before: int, doc_ids: list[int], texts: list[np.ndarray], tokens: int) -> pa.RecordBatch:
+    ids = np.concatenate(texts)
     symbols, rules = compress(ids, tokens)
     lengths = rule_lengths(rules, tokens)
     width = np.append(np.ones(tokens, dtype=np.int64), lengths)[symbols]
     jumps = (np.cumsum(width) - width)[::STRIDE]
     row = [
         TaskContext.get().partitionId(), before, len(ids), tokens, np.array(doc_ids, "<i8").tobytes(),
-        np.array([len(t) // 4 for t in texts], "<u4").tobytes(), symbols.tobytes(), rules.tobytes(),
+        np.array([len(t) for t in texts], "<u4").tobytes(), symbols.tobytes(), rules.tobytes(),
         lengths.astype("<u4").tobytes(), jumps.astype("<u4").tobytes(),
     ]
     return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, _SHARD.values())], list(_SHARD))
@@ -151,20 +151,21 @@ def write_tokens(
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
-    end = end_id.to_bytes(4, "little")
 
     def work(batches) -> Iterator[pa.RecordBatch]:
         encoder = word_tokens(definition.value)
         tokens = max(encoder.tokenizer.get_vocab_size(with_added_tokens=True), end_id + 1)
         before, size, doc_ids, texts = 0, 0, [], []
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                doc_ids.append(doc_id)
-                texts.append(encoder.encode(text.as_py()) + end)
-                size += len(texts[-1]) // 4
-                if size >= shard_tokens:
-                    yield _shard(before, doc_ids, texts, tokens)
-                    before, size, doc_ids, texts = before + size, 0, [], []
+            rows = batch.column("doc_id").to_pylist()
+            for first, ids, edges in encoder.encode(batch.column("text"), end_id):
+                for doc_id, start, stop in zip(rows[first:], edges[:-1].tolist(), edges[1:].tolist()):
+                    doc_ids.append(doc_id)
+                    texts.append(ids[start:stop])
+                    size += stop - start
+                    if size >= shard_tokens:
+                        yield _shard(before, doc_ids, texts, tokens)
+                        before, size, doc_ids, texts = before + size, 0, [], []
         if doc_ids:
             yield _shard(before, doc_ids, texts, tokens)
 
