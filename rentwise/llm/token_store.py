@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentwise.llm.textarrays import gather
 from rentwise.llm.word_tokens import word_tokens
 
 SYMBOLS = 1 << 16
@@ -29,10 +30,9 @@ STRIDE = 1024
 _BUCKET_BITS = 20
 
 
-def _frequent_pairs(pairs: np.ndarray, bucket: np.ndarray, least: int, most: int) -> np.ndarray:
+def _frequent_pairs(pairs: np.ndarray, least: int, most: int) -> np.ndarray:
     """Up to ``most`` pairs that occur ``least`` times or more, the most frequent first."""
-    heavy = np.bincount(bucket, minlength=1 << _BUCKET_BITS) >= least
-    found, times = np.unique(pairs[heavy[bucket]], return_counts=True)
+    found, times = np.unique(pairs, return_counts=True)
     found, times = found[times >= least], times[times >= least]
     return found[np.argsort(-times, kind="stable")[:most]]
 
@@ -51,8 +51,7 @@ def compress(ids: np.ndarray, tokens: int, rounds: int = 4, least: int = 24) ->
         if len(symbols) < 2 or room <= 0:
             break
         pairs = (symbols[:-1] << np.uint32(16)) | symbols[1:]
-        bucket = (pairs * np.uint32(0x9E3779B1)) >> np.uint32(32 - _BUCKET_BITS)
-        chosen = _frequent_pairs(pairs, bucket, least, room)
+        chosen = _frequent_pairs(pairs, least, room)
         if not len(chosen):
             break
         # One pair per bucket, the most frequent one; the others wait for the next round.
@@ -63,7 +62,9 @@ def compress(ids: np.ndarray, tokens: int, rounds: int = 4, least: int = 24) ->
         symbol = np.zeros(1 << _BUCKET_BITS, dtype=np.uint32)
         wanted[place] = chosen
         symbol[place] = tokens + len(rules) + np.arange(len(chosen), dtype=np.uint32)
-        at = np.flatnonzero((wanted[bucket] == pairs) & (symbol[bucket] > 0))
+        bucket = (pairs * np.uint32(0x9E3779B1)) >> np.uint32(32 - _BUCKET_BITS)
+        at = np.flatnonzero(wanted[bucket] == pairs)
+        at = at[symbol[bucket[at]] > 0]
         # Where such pairs overlap, every other one is replaced, from the left.
         heads = np.append(True, np.diff(at) > 1)
         within = np.arange(len(at)) - np.flatnonzero(heads)[np.cumsum(heads) - 1]
@@ -87,19 +88,27 @@ def rule_lengths(rules: np.ndarray, tokens: int) -> np.ndarray:
         lengths[tokens:] = better
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray, tokens: int) -> np.ndarray:
-    """The token ids that ``symbols`` stand for."""
-    ids = symbols.astype(np.int64)
-    while True:
+def _replace_rules(symbols: np.ndarray, rules: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids that ``symbols`` stand for, and the edges between those of each symbol."""
+    ids, edges = symbols.astype(np.int64), np.arange(len(symbols) + 1)
+    while True:  # one pass per level of the grammar
         replaced = ids >= tokens
         if not replaced.any():
-            return ids.astype("<u4")
-        at = np.arange(len(ids)) + np.cumsum(replaced) - replaced
-        longer = np.empty(len(ids) + int(replaced.sum()), dtype=np.int64)
-        longer[at] = ids
+            return ids.astype("<u4"), edges
+        at = np.arange(len(ids) + 1) + np.append(0, np.cumsum(replaced))
+        longer = np.empty(at[-1], dtype=np.int64)
+        longer[at[:-1]] = ids
         pairs = rules[ids[replaced] - tokens]
-        longer[at[replaced]], longer[at[replaced] + 1] = pairs[:, 0], pairs[:, 1]
-        ids = longer
+        places = at[:-1][replaced]
+        longer[places], longer[places + 1] = pairs[:, 0], pairs[:, 1]
+        ids, edges = longer, at[edges]
+
+
+def expand(symbols: np.ndarray, rules: np.ndarray, tokens: int) -> np.ndarray:
+    """The token ids that ``symbols`` stand for."""
+    # Every symbol of the grammar is expanded once, then copied to where it stands.
+    ids, edges = _replace_rules(np.arange(tokens + len(rules)), rules, tokens)
+    return gather(ids, edges, symbols)[0]
 
 
 def read_stretch(shard: dict, start: int, count: int) -> np.ndarray:

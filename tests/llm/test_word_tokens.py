@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rentwise.llm import token_store
 from rentwise.llm.word_tokens import WordTokens
 
 
@@ -41,3 +42,11 @@ def test_a_word_is_kept_once_whatever_its_case_and_marks(definition):
     coder = WordTokens(definition)
     _encode(coder, ["Rent, rent! RENT? (rent)", "rent."])
     assert sorted(coder.known.to_pylist()) == sorted(["rent", ",", "!", "?", "(", ")", "."])
+
+
+def test_repeated_ids_are_restored_from_rules_of_rules():
+    dice = np.random.default_rng(3)
+    ids = np.concatenate([np.tile(np.arange(40), 60), np.zeros(101, int), dice.integers(0, 50, 3000)]).astype("<u4")
+    symbols, rules = token_store.compress(ids, tokens=50)
+    assert (rules >= 50).any() and len(symbols) < len(ids) / 2 + 3000
+    assert np.array_equal(token_store.expand(symbols, rules, 50), ids)
