@@ -7,7 +7,8 @@ similarity without looking at a shingle. Points lie in trees whose nodes keep
 the largest count per group of all points below, so one sum can rule out two
 whole branches. Pairs that survive are held against a second bound, from short
 bit patterns of the sets, while their cell is at hand. What then is left is
-nearly always similar and is verified on the full sets.
+nearly always similar and is verified on the full sets, which only now are made
+again from the texts: most texts are in no such pair, and theirs never move.
 
 Trees are kept small by dealing the points into cells first. Similar texts of
 about ``n`` shingles differ in a limited number ``d`` of them, so if the
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from rentwise.llm import textarrays
 from rentwise.llm.components import connected_components, join_components
-from rentwise.llm.parity import bit_patterns, highest_similarity
+from rentwise.llm.parity import FittedPatterns, fitted_patterns
 from rentwise.llm.textarrays import TextBlock, narrow, widen
 from rentwise.workspace import materialize
 
@@ -137,7 +138,7 @@ def count_vectors(owner: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarr
 
 
 def similar_points(
-    cells: np.ndarray, counts: np.ndarray, patterns: np.ndarray, components: np.ndarray, percent: int
+    cells: np.ndarray, counts: np.ndarray, patterns: FittedPatterns, components: np.ndarray, percent: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of points of one cell that may be similar and lie in different components, and their highest similarity.
 
@@ -178,7 +179,7 @@ def similar_points(
         a, b = a[keep], b[keep]
         if level == 0:
             a, b = a[a != b], b[a != b]
-            highest = highest_similarity(patterns[a], patterns[b], size[a] + size[b])
+            highest = patterns.highest_similarity(a, b, size[a] + size[b])
             keep = highest >= percent / 100 - 1e-9
             found.append((a[keep], b[keep], highest[keep]))
         elif len(a):
@@ -190,6 +191,28 @@ def similar_points(
     return tuple(np.concatenate(f) for f in zip(*found))
 
 
+def _full_sets(set_ids: DataFrame, sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The shingles of the sets named, from one text of each."""
+
+    def work(block: TextBlock) -> list:
+        owner, hashes = shingle_sets(block, width)
+        sizes = np.bincount(owner, minlength=len(block))
+        edges = np.append(0, np.cumsum(sizes)).astype(np.int32)
+        return [_set_ids(owner, hashes, sizes), pa.ListArray.from_arrays(edges, hashes.astype(np.int64))]
+
+    wanted = sets.select("set_id", "doc_id").join(set_ids.distinct(), "set_id").withColumnRenamed("set_id", "wanted")
+    # Repeated rows go while they lie together by id.
+    chosen = wanted.join(texts, "doc_id").dropDuplicates(["doc_id", "wanted", "text"])
+    full = textarrays.map_texts(chosen.select("wanted", "text"), "text", work, "set_id long, shingles array<long>")
+    # An id may come with several texts, of which only some have the set.
+    return materialize(full.where("set_id = wanted").drop("wanted"), "compared-sets")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The ids of all sets in pairs."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar, by their shingles, each once."""
     joined = pairs
@@ -201,18 +224,19 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that the bit patterns of their sets don't rule out. Patterns are short, so few shingles need to travel."""
+    """The pairs that the bit patterns of their sets don't rule out."""
 
     def work(batches):
         for rows in batches:
             if len(rows):
-                a, b = (np.stack([np.frombuffer(p, np.uint8) for p in rows[c]]) for c in ("pattern_a", "pattern_b"))
-                highest = highest_similarity(a, b, (rows["size_a"] + rows["size_b"]).to_numpy())
+                patterns = FittedPatterns([*rows["pattern_a"], *rows["pattern_b"]])
+                first = np.arange(len(rows))
+                highest = patterns.highest_similarity(first, first + len(rows), (rows["size_a"] + rows["size_b"]).to_numpy())
                 yield rows.loc[highest >= percent / 100 - 1e-9, ["a", "b"]]
 
     for side in ("a", "b"):
         short = sets.select(
-            F.col("set_id").alias(side), F.col("pattern").alias(f"pattern_{side}"), F.size("shingles").alias(f"size_{side}")
+            F.col("set_id").alias(side), F.col("pattern").alias(f"pattern_{side}"), F.col("n_shingles").alias(f"size_{side}")
         )
         pairs = pairs.join(short, side)
     return pairs.mapInPandas(work, "a long, b long")
@@ -220,8 +244,11 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _compared(
     documents: DataFrame, id_column: str, text_column: str, width: int, percent: int, parts: int | None
-) -> tuple[DataFrame, DataFrame, DataFrame, int]:
-    """The set of every text, the cells where different sets meet, the sets that do, and the number of parts."""
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, int]:
+    """The texts, the set of each, the cells where different sets meet, a sketch of those that do, and the number of parts.
+
+    A sketch is what the search needs of a set: its size, counts and pattern.
+    """
     spark = documents.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
@@ -229,9 +256,17 @@ def _compared(
     def describe(block: TextBlock) -> list:
         owner, hashes = shingle_sets(block, width)
         sizes = np.bincount(owner, minlength=len(block))
-        return [sizes, _set_ids(owner, hashes, sizes)]
+        counts = count_vectors(owner, hashes, len(block)).astype("<u4")
+        return [
+            sizes,
+            _set_ids(owner, hashes, sizes),
+            pa.array([narrow(row, 4) for row in counts], pa.binary()),
+            pa.array(fitted_patterns(owner, hashes, sizes), pa.binary()),
+        ]
 
-    described = materialize(textarrays.map_texts(texts, "text", describe, "n_shingles long, set_id long"), "sets")
+    described = materialize(
+        textarrays.map_texts(texts, "text", describe, "n_shingles long, set_id long, counts binary, pattern binary"), "sets"
+    )
 
     def deal(batches):
         for batch in batches:
@@ -284,31 +319,14 @@ def _compared(
         dealt.groupBy("part").applyInPandas(meet, "cell long, set_id long, hub long"), "similarity-cells"
     )
 
-    def collect_sets(block: TextBlock) -> list:
-        owner, hashes = shingle_sets(block, width)
-        sizes = np.bincount(owner, minlength=len(block))
-        edges = np.append(0, np.cumsum(sizes)).astype(np.int32)
-        counts = count_vectors(owner, hashes, len(block)).astype("<u4")
-        return [
-            _set_ids(owner, hashes, sizes),
-            pa.array([narrow(row, 4) for row in counts], pa.binary()),
-            pa.array([row.tobytes() for row in bit_patterns(owner, hashes, len(block))], pa.binary()),
-            pa.ListArray.from_arrays(edges, hashes.astype(np.int64)),
-        ]
-
     # One text stands for all texts with the same set.
-    wanted = described.join(cells.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    # Repeated rows go while they lie together by id, so that the larger sets don't have to move.
-    chosen = wanted.withColumnRenamed("set_id", "wanted").join(texts, "doc_id").dropDuplicates(["doc_id", "wanted", "text"])
-    sets = textarrays.map_texts(
-        chosen.select("wanted", "text"),
-        "text",
-        collect_sets,
-        "set_id long, counts binary, pattern binary, shingles array<long>",
+    sketches = (
+        described.where("doc_id is not null")
+        .join(cells.select("set_id").distinct(), "set_id", "left_semi")
+        .groupBy("set_id")
+        .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "counts", "pattern")))
     )
-    # An id may come with several texts, of which only some have the set.
-    sets = materialize(sets.where("set_id = wanted").drop("wanted"), "compared-sets")
-    return described, cells, sets, parts
+    return texts, described, cells, materialize(sketches, "sketches"), parts
 
 
 def _search(percent: int, best_only: bool):
@@ -321,7 +339,7 @@ def _search(percent: int, best_only: bool):
     def work(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["cell", "n_shingles", "set_id"])
         counts = np.stack([widen(c, 4) for c in rows["counts"]]).astype(np.int32)
-        patterns = np.stack([np.frombuffer(p, np.uint8) for p in rows["pattern"]])
+        patterns = FittedPatterns(rows["pattern"].tolist())
         component, ids = rows["component"].to_numpy(), rows["set_id"].to_numpy()
         cell = rows["cell"].to_numpy()
         a, b, highest = similar_points(cell, counts, patterns, component, percent)
@@ -371,11 +389,9 @@ def link_similar(
     empty. The links of a group may grow with the square of its different sets.
     Arguments are those of ``group_similar``.
     """
-    described, cells, sets, parts = _compared(documents, id_column, text_column, width, percent, parts)
+    texts, described, cells, sketches, parts = _compared(documents, id_column, text_column, width, percent, parts)
     # Every set is a component of its own, so that no pair is left out.
-    points = cells.select("cell", "set_id", F.col("set_id").alias("component")).join(
-        sets.select("set_id", "counts", "pattern", F.size("shingles").alias("n_shingles")), "set_id"
-    )
+    points = cells.select("cell", "set_id", F.col("set_id").alias("component")).join(sketches.drop("doc_id"), "set_id")
     pairs = (
         points.withColumn("part", F.pmod(F.hash("cell"), F.lit(parts)))
         .groupBy("part")
@@ -383,6 +399,8 @@ def link_similar(
         .select("a", "b")
         .distinct()
     )
+    pairs = materialize(pairs, "pairs")
+    sets = _full_sets(_ends(pairs), sketches, texts, width)
     members = described.select(F.col("doc_id").alias(id_column), "n_shingles", "set_id")
     return members, materialize(_verified(pairs, sets, percent), "all-links")
 
@@ -407,12 +425,12 @@ def group_similar(
     ``parts`` sets how many parts the exchange of cells has; a task holds one
     part. It defaults to the session's number of shuffle partitions.
     """
-    described, cells, sets, parts = _compared(documents, id_column, text_column, width, percent, parts)
+    texts, described, cells, sketches, parts = _compared(documents, id_column, text_column, width, percent, parts)
     spokes = cells.where("hub <> set_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-    spokes = materialize(_possible(spokes, sets, percent), "pairs")
-    links = materialize(_verified(spokes, sets, percent), "links")
+    spokes = materialize(_possible(spokes, sketches, percent), "pairs")
+    links = materialize(_verified(spokes, _full_sets(_ends(spokes), sketches, texts, width), percent), "links")
     labels = connected_components(links)
-    all_sets = sets
+    sets = None
 
     def verified_between(labels: DataFrame, best_only: bool) -> DataFrame:
         nonlocal cells, sets
@@ -422,18 +440,15 @@ def group_similar(
             .withColumn("component", F.coalesce("component", "set_id"))
         )
         mixed = points.groupBy("cell").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-        points = points.join(mixed.where("_low <> _high").select("cell"), "cell").join(
-            sets.select("set_id", "counts", "pattern", F.size("shingles").alias("n_shingles")), "set_id"
-        )
+        points = points.join(mixed.where("_low <> _high").select("cell"), "cell").join(sketches.drop("doc_id"), "set_id")
         part = F.pmod(F.hash("cell"), F.lit(parts))
         pairs = points.withColumn("part", part).groupBy("part").applyInPandas(_search(percent, best_only), _PAIRS)
         if best_only:
             # Components only grow, so later searches need no set that is in no pair now.
             found = materialize(pairs, "candidates")
             cells = found.where("b is null").select("cell", F.col("a").alias("set_id"))
-            if sets is all_sets:
-                paired = materialize(cells.select("set_id").distinct(), "paired-sets")
-                sets = materialize(sets.join(paired, "set_id", "left_semi"), "compared-sets")
+            if sets is None:
+                sets = _full_sets(cells.select("set_id"), sketches, texts, width)
             pairs = best_pairs(found.where("b is not null"))
         return _verified(pairs.select("a", "b").distinct(), sets, percent)
 

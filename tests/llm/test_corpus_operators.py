@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rentwise.llm import byte_bpe, language_filters, line_rules, packing, page_text, quality_model, queries
 from rentwise.llm import repeated_spans, similar_texts, token_store, vector_search
+from rentwise.workspace import materialize
 
 _random = random.Random(3)
 _WORDS = ["rent", "house", "Été", "the", "of", "straße", "a", "big,", "12", "don't", "日本", "garden", "near", "x1", " y"]
@@ -99,6 +100,23 @@ def test_all_links_of_a_group_are_found(spark):
     assert found == expected and len(expected) > len(sets)
 
 
+def test_only_sets_in_possible_pairs_are_written_in_full(spark, monkeypatch):
+    shared = " ".join(f"s{i}" for i in range(500))
+    texts = {i: " ".join(f"w{i}-{j}" for j in range(2000)) + " " + shared for i in range(20)}
+    texts[20] = texts[7] + " end"
+    written = []
+
+    def recorded(table, purpose):
+        written.append(materialize(table, purpose))
+        return written[-1]
+
+    monkeypatch.setattr(similar_texts, "materialize", recorded)
+    found = similar_texts.group_similar(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: 7 if i == 20 else i for i in texts}
+    full = [table.select("set_id") for table in written if "shingles" in table.columns]
+    assert sum(table.distinct().count() for table in full) == 2
+
+
 def test_byte_ids_equal_the_library_and_decode(documents, tokenizers):
     import tiktoken
 

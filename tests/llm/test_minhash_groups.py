@@ -84,3 +84,19 @@ def test_bit_patterns_never_rule_out_a_link():
             highest = parity.highest_similarity(a[None], b[None], np.array([2 * size]))[0]
             assert highest >= shared / (2 * size - shared)
             assert size > 100 or highest < shared / (2 * size - shared) + 0.1
+
+
+def test_fitted_patterns_tell_large_sets_apart():
+    numbers = np.random.default_rng(6)
+    sizes = np.array([1, 900, 1024, 1025, 5000, 40000])
+    for size in sizes:
+        for other in sizes:
+            hashes = numbers.integers(0, 1 << 63, size + other).astype(np.uint64)
+            for shared in {0, min(size, other) * 9 // 10, min(size, other)}:
+                both = np.concatenate([hashes[:size], hashes[size - shared : size + other - shared]])
+                owner = np.repeat([0, 1], [size, other])
+                patterns = parity.FittedPatterns(parity.fitted_patterns(owner, both, np.array([size, other])))
+                highest = patterns.highest_similarity(np.array([0]), np.array([1]), np.array([size + other]))[0]
+                assert highest >= shared / (size + other - shared)
+                # Sets of very different sizes are ruled out by these alone.
+                assert shared or max(size, other) > 1.25 * min(size, other) or highest < 0.7
