@@ -39,6 +39,8 @@ FANOUT = 8
 PORTION = 1 << 12
 #: Tasks that share the rows of one group when they learn its smallest id.
 SHARES = 16
+#: Bits that mark the ids of wanted texts: 2 MB, whatever the number of texts.
+MARKS = 1 << 24
 _PAIRS = "a long, b long, one long, other long, highest double, cell long"
 
 
@@ -191,6 +193,21 @@ def similar_points(
     return tuple(np.concatenate(f) for f in zip(*found))
 
 
+def _likely_texts(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose ``doc_id`` is among ``ids``, and the few whose id has the same mark as one of those.
+
+    The marks go to all tasks that read texts. So a join by id that follows
+    doesn't move every text to find the few that are wanted.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    bucket, bit = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
+    marked = ids.select(bucket.alias("_bucket"), bit.alias("_bit")).repartition("_bucket")
+    marked = marked.groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))
+    is_marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), F.pmod(bit, F.lit(8)).cast("int")) == 1
+    return texts.join(F.broadcast(marked), (bucket == F.col("_bucket")) & is_marked, "left_semi")
+
+
 def _full_sets(set_ids: DataFrame, sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The shingles of the sets named, from one text of each."""
 
@@ -201,8 +218,9 @@ def _full_sets(set_ids: DataFrame, sets: DataFrame, texts: DataFrame, width: int
         return [_set_ids(owner, hashes, sizes), pa.ListArray.from_arrays(edges, hashes.astype(np.int64))]
 
     wanted = sets.select("set_id", "doc_id").join(set_ids.distinct(), "set_id").withColumnRenamed("set_id", "wanted")
+    wanted = materialize(wanted, "wanted-texts")
     # Repeated rows go while they lie together by id.
-    chosen = wanted.join(texts, "doc_id").dropDuplicates(["doc_id", "wanted", "text"])
+    chosen = wanted.join(_likely_texts(texts, wanted), "doc_id").dropDuplicates(["doc_id", "wanted", "text"])
     full = textarrays.map_texts(chosen.select("wanted", "text"), "text", work, "set_id long, shingles array<long>")
     # An id may come with several texts, of which only some have the set.
     return materialize(full.where("set_id = wanted").drop("wanted"), "compared-sets")

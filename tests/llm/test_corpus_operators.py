@@ -117,6 +117,41 @@ def test_only_sets_in_possible_pairs_are_written_in_full(spark, monkeypatch):
     assert sum(table.distinct().count() for table in full) == 2
 
 
+def _shuffled_rows(plan) -> list[int]:
+    """Rows that each exchange below an executed plan node wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _shuffled_rows(plan.plan())
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if kind == "ShuffleExchangeExec" else []
+    children = plan.children()
+    return own + [n for i in range(children.size()) for n in _shuffled_rows(children.apply(i))]
+
+
+def test_texts_in_no_possible_pair_are_not_shuffled(spark, monkeypatch):
+    texts = {i: " ".join(f"w{i}-{j}" for j in range(40)) for i in range(2000)}
+    texts[2000] = texts[7] + " end"
+    moved = []
+
+    def recorded(table, purpose):
+        if purpose == "compared-sets":
+            table.collect()
+            moved.extend(_shuffled_rows(table._jdf.queryExecution().executedPlan()))
+        return materialize(table, purpose)
+
+    monkeypatch.setattr(similar_texts, "materialize", recorded)
+    # Tables of any size are joined as large ones are.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = similar_texts.group_similar(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+        assert {r.doc_id: r.component_id for r in found.collect()} == {i: 7 if i == 2000 else i for i in texts}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert moved and max(moved) < 20
+
+
 def test_byte_ids_equal_the_library_and_decode(documents, tokenizers):
     import tiktoken
 
